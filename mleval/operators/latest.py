@@ -36,9 +36,12 @@ def latest_run_state(run_log: DataFrame) -> DataFrame:
         F.col("status").alias("s"),
         *[F.col(c).alias(f"p_{c}") for c in RUN_FIELDS],
     )
+    first = F.col("logged_at")
+    if "first_logged_at" in run_log.columns:
+        first = F.coalesce(F.col("first_logged_at"), first)
     agg = run_log.groupBy("run_id").agg(
         F.max(state).alias("__st"),
-        F.min("logged_at").alias("first_logged_at"),
+        F.min(first).alias("first_logged_at"),
         F.max("logged_at").alias("last_logged_at"),
     )
     return agg.select(

@@ -30,7 +30,7 @@ from mleval.functions.keys import parse_metric_key
 
 RUNS_SCHEMA = (
     "run_id STRING, project STRING, name STRING, sweep_id STRING, candidate INT, fold INT, "
-    "tags ARRAY<STRING>, notes STRING, status STRING, logged_at TIMESTAMP"
+    "tags ARRAY<STRING>, notes STRING, status STRING, logged_at TIMESTAMP, first_logged_at TIMESTAMP"
 )
 METRICS_SCHEMA = (
     "run_id STRING, key STRING, norm_key STRING, prefix STRING, metric STRING, label DOUBLE, "

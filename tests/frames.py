@@ -36,7 +36,7 @@ def _norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
-        return float(v)
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -57,6 +57,8 @@ def _sort_key(row):
             out.append((2, ""))
         elif isinstance(v, float):
             out.append((1, f"{v:.6g}"))
+        elif isinstance(v, int):
+            out.append((1, f"{v:020d}" if v >= 0 else f"-{-v:020d}"))
         else:
             out.append((1, str(v)))
     return out
@@ -67,7 +69,12 @@ def _close(a, b, rel, abs_tol):
         return a is None and b is None
     if a == "NaN" or b == "NaN":
         return a == b
-    if isinstance(a, float) and isinstance(b, float):
+    if isinstance(a, bool) or isinstance(b, bool):
+        return a == b
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        if isinstance(a, int) and isinstance(b, int):
+            return a == b
+        a, b = float(a), float(b)
         if math.isinf(a) or math.isinf(b):
             return a == b
         return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
@@ -86,7 +93,7 @@ def assert_rows_match(actual_cols, actual, expected_cols, expected, rel=1e-7, ab
         keyf = lambda r: _sort_key([r[i] for i in idx])
     else:
         # sort on non-float columns first, so float noise cannot reorder rows
-        idx = [i for i, v in enumerate(a[0] if a else []) if not isinstance(v, float)]
+        idx = [i for i, v in enumerate(a[0] if a else []) if not isinstance(v, float) or v == "NaN"]
         keyf = lambda r: _sort_key([r[i] for i in idx] + list(r))
     a.sort(key=keyf)
     e.sort(key=keyf)

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mleval.functions.columns import ratio
+from mleval.operators.materialize import materialize
 from mleval.operators.prefix import running_totals_desc
 
 
@@ -53,11 +54,13 @@ def threshold_curve(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per (group, threshold): own counts, running totals and group totals.
 
     Columns: by..., score, pos, neg, n, cum_pos, cum_neg, cum_n, tot_pos, tot_neg, tot_n.
+    The per-score table is read by three branches of the plan, so it is
+    materialised once.
     """
-    return running_totals_desc(counts, by, "score", ["pos", "neg", "n"])
+    return running_totals_desc(materialize(counts), by, "score", ["pos", "neg", "n"])
 
 
-def _roc_term(c: DataFrame | None = None):
+def _roc_term():
     # Trapezoid between the previous point and this one:
     # d(FPR) * (TPR + TPR_prev) / 2 = neg * (2 * cum_pos - pos) / (2 * P * N)
     return F.col("neg") * (2.0 * F.col("cum_pos") - F.col("pos"))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from mleval.functions.columns import NAN, ratio
 from mleval.operators.joins import join_on
+from mleval.operators.materialize import materialize
 
 METRICS = (
     "f1",
@@ -133,7 +134,8 @@ def multiclass_metrics(
             df.withColumn("__all", F.lit(0)), ["__all"], label, prediction, probability, weight, beta, eps
         )
         return overall.drop("__all"), per_class.drop("__all")
-    cm = confusion(df, by, label, prediction, probability, weight, eps)
+    # The confusion matrix (classes^2 rows per group) feeds three branches.
+    cm = materialize(confusion(df, by, label, prediction, probability, weight, eps))
     stats = class_stats(cm, by, beta)
     share = F.col("n") / F.col("total")
     overall = stats.groupBy(*by).agg(

@@ -13,8 +13,10 @@ mean of its per-row score over all rows of the group.
 * recallAtK: H(k) / r
 * ndcgAtK: sum_{j<=k} hit(j) / log(j + 1) over sum_{j<=min(r,k)} 1 / log(j + 1)
 
-Per-row scores are single higher-order array expressions (`aggregate`), so
-the whole computation is one projection and one grouped average.
+Per row, the relevant set and the 0/1 hit vector are computed once; a single
+`aggregate` scan over the hit vector then yields every metric at every
+cut-off, so the computation is two projections and one grouped average, and
+several cut-offs cost one scan.
 """
 
 from __future__ import annotations
@@ -27,32 +29,28 @@ from pyspark.sql import functions as F
 METRICS = ("meanAveragePrecision", "meanAveragePrecisionAtK", "precisionAtK", "ndcgAtK", "recallAtK")
 
 
-def _ap_sum(items: Column, relevant: Column) -> Column:
-    """sum_j hit(j) * H(j) / j over the items array."""
-    start = F.struct(F.lit(0).alias("j"), F.lit(0).alias("h"), F.lit(0.0).alias("s"))
-
-    def step(acc, x):
-        hit = F.when(F.array_contains(relevant, x), 1).otherwise(0)
-        j = acc["j"] + 1
-        h = acc["h"] + hit
-        return F.struct(j.alias("j"), h.alias("h"), (acc["s"] + hit * h / j).alias("s"))
-
-    return F.aggregate(items, start, step)["s"]
-
-
-def _hits(items: Column, relevant: Column) -> Column:
-    return F.size(F.filter(items, lambda x: F.array_contains(relevant, x)))
-
-
-def _dcg(items: Column, relevant: Column) -> Column:
-    start = F.struct(F.lit(0).alias("j"), F.lit(0.0).alias("d"))
+def _scan(hits: Column, ks: Sequence[int]) -> Column:
+    """One pass over a row's 0/1 hit vector: the whole-list AP sum and, for
+    every cut-off k, the AP sum, the hit count and the DCG up to k."""
+    fields = [F.lit(0).alias("j"), F.lit(0).alias("h"), F.lit(0.0).alias("ap")]
+    for k in ks:
+        fields += [F.lit(0.0).alias(f"ap{k}"), F.lit(0).alias(f"h{k}"), F.lit(0.0).alias(f"d{k}")]
 
     def step(acc, x):
         j = acc["j"] + 1
-        gain = F.when(F.array_contains(relevant, x), 1.0 / F.log(j + 1.0)).otherwise(0.0)
-        return F.struct(j.alias("j"), (acc["d"] + gain).alias("d"))
+        h = acc["h"] + x
+        gain = x * h / j
+        out = [j.alias("j"), h.alias("h"), (acc["ap"] + gain).alias("ap")]
+        for k in ks:
+            inside = j <= k
+            out += [
+                (acc[f"ap{k}"] + F.when(inside, gain).otherwise(0.0)).alias(f"ap{k}"),
+                F.when(inside, h).otherwise(acc[f"h{k}"]).alias(f"h{k}"),
+                (acc[f"d{k}"] + F.when(inside, x / F.log(j + 1.0)).otherwise(0.0)).alias(f"d{k}"),
+            ]
+        return F.struct(*out)
 
-    return F.aggregate(items, start, step)["d"]
+    return F.aggregate(hits, F.struct(*fields), step)
 
 
 def _ideal_dcg(m: Column) -> Column:
@@ -61,21 +59,32 @@ def _ideal_dcg(m: Column) -> Column:
     return F.when(m <= 0, F.lit(0.0)).otherwise(total)
 
 
-def row_scores(label: str, prediction: str, k: int) -> dict[str, Column]:
-    """Per-row scores at cut-off k (all 0 when there are no relevant items)."""
+def with_scan(df: DataFrame, label: str, prediction: str, ks: Sequence[int], keep: Sequence[str]) -> DataFrame:
+    """Rows with `r` (distinct relevant items) and `__s` (the scan struct).
+
+    The relevant set and the hit vector are computed once per row in a first
+    projection, so the per-position lambdas never recompute them."""
     relevant = F.array_distinct(F.col(label))
-    pred = F.col(prediction)
-    r = F.size(relevant)
-    top = F.slice(pred, 1, k)
-    hits_k = _hits(top, relevant)
-    zero = F.lit(0.0)
+    first = df.select(
+        *keep,
+        F.size(relevant).alias("r"),
+        F.transform(F.col(prediction), lambda x: F.when(F.array_contains(relevant, x), 1).otherwise(0)).alias("__hits"),
+    )
+    return first.select(*keep, "r", _scan(F.col("__hits"), ks).alias("__s"))
+
+
+def scores_at(k: int) -> dict[str, Column]:
+    """Per-row scores at cut-off k from a `with_scan` row (0 when r = 0)."""
+    r = F.col("r")
+    s = F.col("__s")
     nonempty = r > 0
+    zero = F.lit(0.0)
     return {
-        "meanAveragePrecision": F.when(nonempty, _ap_sum(pred, relevant) / r).otherwise(zero),
-        "meanAveragePrecisionAtK": F.when(nonempty, _ap_sum(top, relevant) / F.least(r, F.lit(k))).otherwise(zero),
-        "precisionAtK": F.when(nonempty, hits_k / float(k)).otherwise(zero),
-        "ndcgAtK": F.when(nonempty, _dcg(top, relevant) / _ideal_dcg(F.least(r, F.lit(k)))).otherwise(zero),
-        "recallAtK": F.when(nonempty, hits_k / r).otherwise(zero),
+        "meanAveragePrecision": F.when(nonempty, s["ap"] / r).otherwise(zero),
+        "meanAveragePrecisionAtK": F.when(nonempty, s[f"ap{k}"] / F.least(r, F.lit(k))).otherwise(zero),
+        "precisionAtK": F.when(nonempty, s[f"h{k}"] / float(k)).otherwise(zero),
+        "ndcgAtK": F.when(nonempty, s[f"d{k}"] / _ideal_dcg(F.least(r, F.lit(k)))).otherwise(zero),
+        "recallAtK": F.when(nonempty, s[f"h{k}"] / r).otherwise(zero),
     }
 
 
@@ -87,8 +96,8 @@ def ranking_metrics(
     k: int = 10,
 ) -> DataFrame:
     """(by..., rows, and one column per ranking metric) at cut-off k."""
-    scores = row_scores(label, prediction, k)
-    return df.groupBy(*by).agg(
+    scores = scores_at(k)
+    return with_scan(df, label, prediction, [k], list(by)).groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.avg(c).alias(name) for name, c in scores.items()],
     )
@@ -105,14 +114,14 @@ def ranking_k_sweep(
     aggregation for all cut-offs, then unpivoted to one row per k."""
     aggs = []
     for k in ks:
-        s = row_scores(label, prediction, k)
+        s = scores_at(k)
         aggs += [
             F.avg(s["meanAveragePrecisionAtK"]).alias(f"map_{k}"),
             F.avg(s["precisionAtK"]).alias(f"p_{k}"),
             F.avg(s["recallAtK"]).alias(f"r_{k}"),
             F.avg(s["ndcgAtK"]).alias(f"n_{k}"),
         ]
-    wide = df.groupBy(*by).agg(*aggs)
+    wide = with_scan(df, label, prediction, list(ks), list(by)).groupBy(*by).agg(*aggs)
     per_k = F.explode(
         F.array(
             *[

@@ -78,14 +78,16 @@ def valid_condition(spec: ScoredTable) -> Column:
 
 def valid_rows(df: DataFrame, spec: ScoredTable, columns: list[str] | None = None, non_negative_weight: bool = False) -> DataFrame:
     """Usable rows, one per id. Only the needed columns are read, and the
-    validity filter runs before the de-duplication shuffle."""
+    validity filter runs before the de-duplication shuffle. Copies of an id
+    are exact, so a hash `distinct` over the projected columns (id included)
+    keeps one per id."""
     cond = valid_condition(spec)
     if non_negative_weight:
         cond = cond & F.coalesce(F.col("weight") >= 0, F.lit(True))
     cols = columns or df.columns
     if spec.id_col not in cols:
         cols = [spec.id_col, *cols]
-    return df.filter(cond).select(*cols).dropDuplicates([spec.id_col])
+    return df.filter(cond).select(*cols).distinct()
 
 
 def rejected_rows(df: DataFrame, spec: ScoredTable, include_weight: bool = False) -> DataFrame:

@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mleval.functions.columns import NAN, ratio
-from mleval.operators.joins import join_on
 from mleval.operators.materialize import materialize
 
 METRICS = (
@@ -83,24 +82,50 @@ def confusion(
 
 
 def class_stats(cm: DataFrame, by: Sequence[str], beta: float = 1.0) -> DataFrame:
-    """Per (group, true class): n, tp, fp, the group total and the per-class rates."""
+    """Per (group, true class): n, tp, fp, the group total and the per-class rates.
+
+    Each confusion-matrix cell (l, p, w) is exploded into a record for its
+    true class l (n += w, tp += w when l = p, plus its log-loss sums) and one
+    for its predicted class p (predicted += w), so a single aggregation gives
+    every per-class count without joining the two sides."""
     by = list(by)
-    true_side = cm.groupBy(*by, "label").agg(
-        F.sum("weight").alias("n"),
-        F.sum(F.when(F.col("label") == F.col("prediction"), F.col("weight")).otherwise(0.0)).alias("tp"),
-        F.sum("rows").alias("support_rows"),
-        F.sum(F.when(F.col("label") == F.col("prediction"), F.col("rows")).otherwise(0)).alias("tp_rows"),
-    )
-    pred_side = cm.groupBy(*by, F.col("prediction").alias("label")).agg(
-        F.sum("weight").alias("predicted"),
-        F.sum("rows").alias("predicted_rows"),
+    same = F.col("label") == F.col("prediction")
+    records = F.array(
+        F.struct(
+            F.col("label").alias("cls"),
+            F.col("weight").alias("n"),
+            F.when(same, F.col("weight")).otherwise(0.0).alias("tp"),
+            F.lit(0.0).alias("predicted"),
+            F.col("rows").alias("support_rows"),
+            F.when(same, F.col("rows")).otherwise(0).alias("tp_rows"),
+            F.lit(0).cast("long").alias("predicted_rows"),
+            F.col("loss_sum").alias("loss_sum"),
+            F.col("loss_weight").alias("loss_weight"),
+        ),
+        F.struct(
+            F.col("prediction").alias("cls"),
+            F.lit(0.0).alias("n"),
+            F.lit(0.0).alias("tp"),
+            F.col("weight").alias("predicted"),
+            F.lit(0).cast("long").alias("support_rows"),
+            F.lit(0).cast("long").alias("tp_rows"),
+            F.col("rows").alias("predicted_rows"),
+            F.lit(None).cast("double").alias("loss_sum"),
+            F.lit(0.0).alias("loss_weight"),
+        ),
     )
-    stats = join_on(true_side, pred_side, [*by, "label"], "left").filter(F.col("n") > 0)
+    exploded = cm.select(*by, F.explode(records).alias("__r")).select(*by, "__r.*")
+    sums = ["n", "tp", "predicted", "support_rows", "tp_rows", "predicted_rows", "loss_sum", "loss_weight"]
+    per = exploded.groupBy(*by, F.col("cls").alias("label")).agg(*[F.sum(c).alias(c) for c in sums])
     group = Window.partitionBy(*by)
-    stats = stats.withColumn("total", F.sum("n").over(group))
-    fp = F.coalesce(F.col("predicted"), F.lit(0.0)) - F.col("tp")
-    fp_rows = F.coalesce(F.col("predicted_rows"), F.lit(0)) - F.col("tp_rows")
-    stats = stats.withColumn("fp", fp).withColumn("fp_rows", fp_rows)
+    stats = per.select(
+        "*",
+        F.sum("n").over(group).alias("total"),
+        F.sum("support_rows").over(group).alias("group_rows"),
+        F.sum("loss_sum").over(group).alias("group_loss"),
+        F.sum("loss_weight").over(group).alias("group_loss_weight"),
+    ).filter(F.col("n") > 0)
+    stats = stats.withColumn("fp", F.col("predicted") - F.col("tp")).withColumn("fp_rows", F.col("predicted_rows") - F.col("tp_rows"))
     precision = ratio(F.col("tp"), F.col("tp") + F.col("fp"), 0.0)
     recall = F.col("tp") / F.col("n")
     stats = stats.withColumn("precision", precision).withColumn("recall", recall)
@@ -135,8 +160,9 @@ def multiclass_metrics(
         )
         return overall.drop("__all"), per_class.drop("__all")
     # The confusion matrix (classes^2 rows per group) feeds three branches.
-    cm = materialize(confusion(df, by, label, prediction, probability, weight, eps))
-    stats = class_stats(cm, by, beta)
+    cm = confusion(df, by, label, prediction, probability, weight, eps)
+    # The per-class table feeds both outputs, so it is materialised once.
+    stats = materialize(class_stats(cm, by, beta))
     share = F.col("n") / F.col("total")
     overall = stats.groupBy(*by).agg(
         F.sum(share * F.col("f1")).alias("f1"),
@@ -146,18 +172,15 @@ def multiclass_metrics(
         F.sum(share * F.col("fpr")).alias("weightedFalsePositiveRate"),
         F.sum(share * F.col("f_beta")).alias("weightedFMeasure"),
         F.first("total").alias("weight_sum"),
+        F.first("group_rows").alias("rows"),
+        F.first("group_loss").alias("__loss"),
+        F.first("group_loss_weight").alias("__loss_w"),
     )
     overall = overall.withColumn("weightedTruePositiveRate", F.col("weightedRecall"))
     overall = overall.withColumn("hammingLoss", 1.0 - F.col("accuracy"))
-    loss = cm.groupBy(*by).agg(
-        F.sum("loss_sum").alias("__loss"),
-        F.sum("loss_weight").alias("__loss_w"),
-        F.sum("rows").alias("rows"),
-    )
-    loss = loss.withColumn(
+    overall = overall.withColumn(
         "logLoss", F.when(F.col("__loss_w") > 0, F.col("__loss") / F.col("__loss_w")).otherwise(F.lit(None).cast("double"))
-    )
-    overall = join_on(overall, loss.select(*by, "rows", "logLoss"), by)
+    ).drop("__loss", "__loss_w")
     per_class = stats.select(
         *by,
         "label",

@@ -17,6 +17,10 @@ Totals are prefix-summed level by level: small aggregated tables carry the
 offset of every bucket, and each window only ever orders the rows of one
 bucket. Every window partition is bounded by a constant, whatever the data
 size or skew, and all joins are on keys that split a hot group.
+
+When no group has more than `max_window_rows` distinct scores (checked with
+one small aggregation over the input), a single window per group already
+meets the same bound and is used instead: fewer stages, same guarantee.
 """
 
 from __future__ import annotations
@@ -31,6 +35,16 @@ from mleval.operators.joins import join_on
 
 _LEVEL1_SHIFT = 44
 _LEVEL2_SHIFT = 22
+# Largest window partition any plan here may create (rows of one group or bucket).
+MAX_WINDOW_ROWS = 1 << 22
+
+
+def largest_group(df: DataFrame, by: Sequence[str]) -> int:
+    """Rows of the largest group (one small aggregation, collected)."""
+    if not by:
+        return df.count()
+    row = df.groupBy(*by).count().agg(F.max("count")).first()
+    return int(row[0] or 0)
 
 
 def running_totals_desc(
@@ -38,15 +52,29 @@ def running_totals_desc(
     by: Sequence[str],
     score: str,
     values: Sequence[str],
+    max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
     """Add `cum_<v>` (sum of v over rows of the group with score >= this row's)
     and `tot_<v>` (sum of v over the group) for each value column.
 
     `df` must hold at most one row per (by, score); aggregate ties first.
-    Scores must not be null or NaN.
+    Scores must not be null or NaN. `df` is read more than once, so pass a
+    materialised table.
     """
     by = list(by)
     values = list(values)
+    if by and largest_group(df, by) <= max_window_rows:
+        w = Window.partitionBy(*by).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, 0)
+        wg = Window.partitionBy(*by)
+        return df.select(
+            *df.columns,
+            *[F.sum(v).over(w).alias(f"cum_{v}") for v in values],
+            *[F.sum(v).over(wg).alias(f"tot_{v}") for v in values],
+        )
+    return _leveled(df, by, score, values)
+
+
+def _leveled(df: DataFrame, by: list[str], score: str, values: list[str]) -> DataFrame:
     keyed = (
         df.withColumn("__u", order_key(score))
         .withColumn("__b1", F.shiftright("__u", _LEVEL1_SHIFT))

@@ -21,8 +21,8 @@ def brute(rows):
     return out
 
 
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_running_totals_match_brute_force(spark, partitions):
+@pytest.mark.parametrize("partitions,window_limit", [(1, 0), (7, 0), (3, 1 << 22)])
+def test_running_totals_match_brute_force(spark, partitions, window_limit):
     rng = random.Random(partitions)
     scores = set()
     rows = []
@@ -45,7 +45,8 @@ def test_running_totals_match_brute_force(spark, partitions):
             scores.add((g, s))
             rows.append((g, s, float(rng.randrange(1, 5))))
     df = spark.createDataFrame(rows, "g string, score double, v double").repartition(partitions)
-    got = {(r.g, r.score): (r.cum_v, r.tot_v) for r in running_totals_desc(df, ["g"], "score", ["v"]).collect()}
+    out = running_totals_desc(df, ["g"], "score", ["v"], max_window_rows=window_limit)
+    got = {(r.g, r.score): (r.cum_v, r.tot_v) for r in out.collect()}
     expected = brute(rows)
     totals = {}
     for g, _, v in rows:

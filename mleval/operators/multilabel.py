@@ -19,20 +19,21 @@ prediction lacks l. precisionByLabel = tp / (tp + fp), 0 if never predicted;
 recallByLabel = tp / (tp + fn); f1MeasureByLabel is their harmonic mean, 0 when
 both are 0.
 
-Row-level terms are higher-order array expressions evaluated in the JVM; the
-per-tag counts explode the (small) arrays and aggregate with map-side partial
-aggregation, so a hot group never lands on one task.
+Row-level terms are higher-order array expressions evaluated in the JVM. The
+rows are read once: each is exploded into a row record and one record per
+array element, and one aggregation with map-side partial aggregation sums
+them, so a hot group never lands on one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mleval.functions.columns import NAN, ratio
-from mleval.operators.joins import join_on
+from mleval.operators.materialize import materialize
 
 METRICS = (
     "subsetAccuracy",
@@ -73,77 +74,73 @@ def multilabel_metrics(
     label: str = "label",
     prediction: str = "prediction",
 ) -> tuple[DataFrame, DataFrame]:
-    """Returns (overall, per_label) for valid rows (both arrays non-null)."""
+    """Returns (overall, per_label) for valid rows (both arrays non-null).
+
+    One pass: every row is exploded into one row record (its example-based
+    terms) plus one record per predicted element (tp or fp) and per true
+    element (fn, occurrence), and a single grouped aggregation sums them. The
+    aggregated table (groups x tags) is materialised and both outputs are
+    derived from it."""
     by = list(by)
     if not by:
         overall, per_label = multilabel_metrics(df.withColumn("__all", F.lit(0)), ["__all"], label, prediction)
         return overall.drop("__all"), per_label.drop("__all")
-    y = F.size(label)
-    p = F.size(prediction)
-    i = multiset_intersection_size(label, prediction)
-    rows = df.select(
-        *by,
-        F.col(label).alias("__l"),
-        F.col(prediction).alias("__p"),
-        y.alias("__y"),
-        p.alias("__ps"),
-        i.alias("__i"),
-    )
-    Y, P, I = F.col("__y"), F.col("__ps"), F.col("__i")
-    overall = rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg((F.col("__l") == F.col("__p")).cast("double")).alias("subsetAccuracy"),
-        F.avg(_nan_div(I, Y + P - I)).alias("accuracy"),
-        F.sum(Y + P - 2 * I).alias("__ham"),
-        F.avg(ratio(I, P, 0.0)).alias("precision"),
-        F.avg(_nan_div(I, Y)).alias("recall"),
-        F.avg(_nan_div(2 * I, Y + P)).alias("f1Measure"),
-        F.sum(I).alias("__si"),
-        F.sum(Y).alias("__sy"),
-        F.sum(P).alias("__sp"),
-    )
-
-    # Per-tag counts: one exploded row per array element occurrence.
-    pred_side = (
-        rows.select(*by, F.explode("__p").alias("label"), "__l")
-        .groupBy(*by, "label")
-        .agg(
-            F.sum(F.when(F.array_contains("__l", F.col("label")), 1).otherwise(0)).cast("long").alias("tp"),
-            F.sum(F.when(F.array_contains("__l", F.col("label")), 0).otherwise(1)).cast("long").alias("fp"),
+    lab, pred = F.col(label), F.col(prediction)
+    y, p = F.size(lab), F.size(pred)
+    i = multiset_intersection_size(lab, pred)
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    dzero = F.lit(0.0)
+
+    def record(kind, cls, rows, subset, acc, prec, rec, f1, yy, pp, ii, tp, fp, fn, occ):
+        return F.struct(
+            F.lit(kind).alias("kind"), cls.cast("double").alias("cls"), rows.alias("rows"),
+            subset.alias("subset"), acc.alias("acc"), prec.alias("prec"), rec.alias("rec"), f1.alias("f1"),
+            yy.cast("long").alias("y"), pp.cast("long").alias("p"), ii.cast("long").alias("i"),
+            tp.alias("tp"), fp.alias("fp"), fn.alias("fn"), occ.alias("occ"),
         )
+
+    row_record = record(
+        0, F.lit(None), one,
+        (lab == pred).cast("double"), _nan_div(i, y + p - i), ratio(i, p, 0.0), _nan_div(i, y), _nan_div(2 * i, y + p),
+        y, p, i, zero, zero, zero, zero,
     )
-    true_side = (
-        rows.select(*by, F.explode("__l").alias("label"), "__p")
-        .groupBy(*by, "label")
-        .agg(F.sum(F.when(F.array_contains("__p", F.col("label")), 0).otherwise(1)).cast("long").alias("fn"))
-    )
-    per_label = join_on(true_side, pred_side, [*by, "label"], "left")
-    per_label = per_label.select(
+
+    def pred_record(e):
+        hit = F.array_contains(lab, e)
+        return record(1, e, zero, dzero, dzero, dzero, dzero, dzero, zero, zero, zero,
+                      F.when(hit, one).otherwise(zero), F.when(hit, zero).otherwise(one), zero, zero)
+
+    def true_record(e):
+        missed = ~F.array_contains(pred, e)
+        return record(1, e, zero, dzero, dzero, dzero, dzero, dzero, zero, zero, zero,
+                      zero, zero, F.when(missed, one).otherwise(zero), one)
+
+    records = F.concat(F.array(row_record), F.transform(pred, pred_record), F.transform(lab, true_record))
+    exploded = df.select(*by, F.explode(records).alias("__r")).select(*by, "__r.*")
+    sums = ["rows", "subset", "acc", "prec", "rec", "f1", "y", "p", "i", "tp", "fp", "fn", "occ"]
+    agg = exploded.groupBy(*by, "kind", "cls").agg(*[F.sum(c).alias(c) for c in sums])
+    is_tag = (F.col("kind") == 1) & (F.col("occ") > 0)
+    agg = agg.withColumn("__nlabels", F.sum(F.when(is_tag, 1).otherwise(0)).over(Window.partitionBy(*by)))
+    agg = materialize(agg)
+
+    n = F.col("rows").cast("double")
+    overall = agg.filter(F.col("kind") == 0).select(
         *by,
-        "label",
-        F.coalesce("tp", F.lit(0).cast("long")).alias("tp"),
-        F.coalesce("fp", F.lit(0).cast("long")).alias("fp"),
-        "fn",
+        "rows",
+        (F.col("subset") / n).alias("subsetAccuracy"),
+        (F.col("acc") / n).alias("accuracy"),
+        _nan_div(F.col("y") + F.col("p") - 2 * F.col("i"), F.col("rows") * F.col("__nlabels")).alias("hammingLoss"),
+        (F.col("prec") / n).alias("precision"),
+        (F.col("rec") / n).alias("recall"),
+        (F.col("f1") / n).alias("f1Measure"),
+        _nan_div(F.col("i"), F.col("p")).alias("microPrecision"),
+        _nan_div(F.col("i"), F.col("y")).alias("microRecall"),
+        _nan_div(2 * F.col("i"), F.col("y") + F.col("p")).alias("microF1Measure"),
     )
+    per_label = agg.filter(is_tag).select(*by, F.col("cls").alias("label"), "tp", "fp", "fn")
     prec = ratio(F.col("tp"), F.col("tp") + F.col("fp"), 0.0)
     rec = _nan_div(F.col("tp"), F.col("tp") + F.col("fn"))
     per_label = per_label.withColumn("precisionByLabel", prec).withColumn("recallByLabel", rec)
     pl, rl = F.col("precisionByLabel"), F.col("recallByLabel")
     per_label = per_label.withColumn("f1MeasureByLabel", ratio(2.0 * pl * rl, pl + rl, 0.0))
-
-    distinct_labels = true_side.groupBy(*by).agg(F.count(F.lit(1)).alias("__nlabels"))
-    overall = join_on(overall, distinct_labels, by, "left").withColumn("__nlabels", F.coalesce("__nlabels", F.lit(0)))
-    overall = overall.select(
-        *by,
-        "rows",
-        "subsetAccuracy",
-        "accuracy",
-        _nan_div(F.col("__ham"), F.col("rows") * F.col("__nlabels")).alias("hammingLoss"),
-        "precision",
-        "recall",
-        "f1Measure",
-        _nan_div(F.col("__si"), F.col("__sp")).alias("microPrecision"),
-        _nan_div(F.col("__si"), F.col("__sy")).alias("microRecall"),
-        _nan_div(2 * F.col("__si"), F.col("__sy") + F.col("__sp")).alias("microF1Measure"),
-    )
     return overall, per_label

@@ -110,10 +110,10 @@ def evaluate(
         wide = wide.withColumnRenamed("area_under_roc", "areaUnderROC").withColumnRenamed("area_under_pr", "areaUnderPR")
         return _long(wide, by, ("areaUnderROC", "areaUnderPR"), prefix)
     if family == "ranking":
-        wide = ranking.ranking_metrics(df, by, label, prediction, k)
-        metrics = _long(wide, by, ranking.METRICS, prefix)
-        cutoff = wide.select(*by, F.lit("k").alias("key"), F.lit("k").alias("metric"), F.lit(None).cast("double").alias("label"), F.lit(float(k)).alias("value"))
-        return metrics.unionByName(cutoff)
+        # The cut-off is one more entry of the same unpivot, under the bare key 'k'.
+        wide = ranking.ranking_metrics(df, by, label, prediction, k).withColumn("k", F.lit(float(k)))
+        out = _long(wide, by, (*ranking.METRICS, "k"), prefix)
+        return out.withColumn("key", F.when(F.col("metric") == "k", F.lit("k")).otherwise(F.col("key")))
     if family == "multiclass":
         overall, per_label = multiclass.multiclass_metrics(df, by, label, prediction, probability, weight, beta, eps)
         names = [m for m in multiclass.METRICS if m not in multiclass.PER_LABEL]

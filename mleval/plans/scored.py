@@ -82,7 +82,7 @@ def track_suite(
     spec = FAMILY_TABLES[family]
     store = TrackingStore(spark, tracking_root)
     raw = read_table(spark, data_dir, spec.name)
-    store.quarantine(rejected_rows(raw, spec))
+    rejected = rejected_rows(raw, spec).withColumn("quarantined_at", F.current_timestamp())
 
     cols = ["run_id", "label", spec.prediction]
     if family == "multiclass":
@@ -95,9 +95,12 @@ def track_suite(
         kwargs.setdefault("probability", "probability")
     metrics = evaluate(valid, family, ["run_id"], "eval/", **kwargs)
 
+    # Quarantine and metric batches are independent jobs: write them together.
     batch = new_batch_id()
-    store.log_metrics(metrics.select("run_id", "key", "value"), batch_id=batch)
-    result = spark.read.parquet(store.path("metrics", f"batch={batch}"))
+    _, metrics_path = store.append_many(
+        [("quarantine", rejected), ("metrics", store.metric_rows(metrics.select("run_id", "key", "value")))], batch
+    )
+    result = spark.read.parquet(metrics_path)
 
     settings = evaluator_settings(family, **({"k": options["k"]} if "k" in options else {}))
     runs = result.select("run_id").distinct()

@@ -14,6 +14,7 @@ bounded by the size of the grid, not by the data.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 from dataclasses import dataclass
@@ -43,6 +44,10 @@ FOLDS = (0, 1, 2)
 PROJECT = "ridge-line-selection"
 REFIT_NOTES = "model fit on all usable rows with the best hyperparameters found through cross-validation"
 SUITE = regression.METRICS
+RUN_SCHEMA = (
+    "run_id STRING, project STRING, name STRING, sweep_id STRING, candidate INT, fold INT, "
+    "tags ARRAY<STRING>, notes STRING, status STRING"
+)
 
 
 def _base36(n: int, width: int = 8) -> str:
@@ -158,20 +163,30 @@ def ridge_line_cross_validation(
         wide = regression.regression_metrics(scored, ["fold", "candidate"], label=label, prediction="prediction")
         wide = join_on(wide, F.broadcast(ids), ["fold", "candidate"], "inner")
 
-        batch = new_batch_id()
-        running = [(run_ids[p], project, f"RidgeLineRegression-c{p[1]}-f{p[0]}", sweep_id, p[1], p[0], [], None, "running") for p in pending]
-        run_schema = "run_id STRING, project STRING, name STRING, sweep_id STRING, candidate INT, fold INT, tags ARRAY<STRING>, notes STRING, status STRING"
-        store.log_runs(spark.createDataFrame(running, run_schema), batch_id=batch + "-start")
+        started_at = dt.datetime.now(dt.timezone.utc)
         params = []
         for r in coef_rows:
             rid = run_ids[(r["fold"], r["candidate"])]
             model = RidgeLineModel(inputCol=x, labelCol=label, regParam=r["reg_param"], slope=r["slope"], intercept=r["intercept"])
             params += [(rid, k.replace("RidgeLineModel", "RidgeLineRegression"), v) for _, k, v in _model_params(rid, model)]
             params += [(rid, "CrossValidator.fold", json.dumps(r["fold"])), (rid, "CrossValidator.candidate", json.dumps(r["candidate"]))]
-        store.log_params(spark.createDataFrame(params, "run_id STRING, key STRING, value_json STRING"), batch_id=batch)
-        store.log_metrics(_suite_long(wide, ["run_id"], "eval/"), batch_id=batch)
-        finished = [(rid, project, name, sid, c, f, t, n, "finished") for rid, project, name, sid, c, f, t, n, _ in running]
-        store.log_runs(spark.createDataFrame(finished, run_schema), batch_id=batch + "-end")
+        metrics_rows = store.metric_rows(_suite_long(wide, ["run_id"], "eval/"))
+        # Params and metrics are independent batches, written concurrently; the
+        # finished states follow only once both are stored, so a resumed sweep
+        # never trusts a run whose results are missing.
+        store.append_many(
+            [
+                ("params", store.param_rows(spark.createDataFrame(params, "run_id STRING, key STRING, value_json STRING"))),
+                ("metrics", metrics_rows),
+            ]
+        )
+        finished_at = dt.datetime.now(dt.timezone.utc)
+        states = []
+        for f, c in pending:
+            name = f"RidgeLineRegression-c{c}-f{f}"
+            states.append((run_ids[(f, c)], project, name, sweep_id, c, f, [], None, "running", started_at))
+            states.append((run_ids[(f, c)], project, name, sweep_id, c, f, [], None, "finished", finished_at))
+        store.log_runs(spark.createDataFrame(states, RUN_SCHEMA + ", logged_at TIMESTAMP"))
 
     # Score matrix of the whole sweep, from the tracked fold runs.
     metrics = store.metrics().join(F.broadcast(ids), "run_id", "inner")
@@ -209,24 +224,29 @@ def ridge_line_cross_validation(
         [(c, float(reg_params[c]), means[c], stds[c], c == best) for c in range(len(reg_params))],
         "candidate INT, reg_param DOUBLE, mean_rmse DOUBLE, std_rmse DOUBLE, is_best BOOLEAN",
     )
-    store.append("cv_summary", summary.withColumn("sweep_id", F.lit(sweep_id)).withColumn("metric", F.lit("rmse")))
-
     # Refit the winner on all usable rows, tracked as the best run.
     best_run = derived_id(sweep_id, "refit")
+    refit_started = dt.datetime.now(dt.timezone.utc)
     estimator = RidgeLineRegression(inputCol=x, labelCol=label, regParam=float(reg_params[best]))
     best_model = estimator.fit(rows)
     fitted = best_model.transform(rows)
     refit_wide = regression.regression_metrics(fitted.withColumn("__all", F.lit(0)), ["__all"], label=label, prediction="prediction").drop("__all")
     refit_row = refit_wide.first()
-    run_schema = "run_id STRING, project STRING, name STRING, sweep_id STRING, candidate INT, tags ARRAY<STRING>, notes STRING, status STRING"
-    batch = new_batch_id()
-    store.log_runs(spark.createDataFrame([(best_run, project, "RidgeLineRegression-best", sweep_id, best, ["best"], REFIT_NOTES, "running")], run_schema), batch_id=batch + "-start")
-    store.log_params(spark.createDataFrame(_model_params(best_run, best_model), "run_id STRING, key STRING, value_json STRING"), batch_id=batch)
     refit_metrics = [(best_run, f"train/{m}", float(refit_row[m]) if refit_row[m] is not None else None) for m in SUITE]
     refit_metrics += [(best_run, f"cv/mean_rmse:{c}", means[c]) for c in range(len(reg_params))]
     refit_metrics += [(best_run, f"cv/std_rmse:{c}", stds[c]) for c in range(len(reg_params))]
-    store.log_metrics(spark.createDataFrame(refit_metrics, "run_id STRING, key STRING, value DOUBLE"), batch_id=batch)
-    store.log_runs(spark.createDataFrame([(best_run, project, "RidgeLineRegression-best", sweep_id, best, ["best"], REFIT_NOTES, "finished")], run_schema), batch_id=batch + "-end")
+    store.append_many(
+        [
+            ("params", store.param_rows(spark.createDataFrame(_model_params(best_run, best_model), "run_id STRING, key STRING, value_json STRING"))),
+            ("metrics", store.metric_rows(spark.createDataFrame(refit_metrics, "run_id STRING, key STRING, value DOUBLE"))),
+            ("cv_summary", summary.withColumn("sweep_id", F.lit(sweep_id)).withColumn("metric", F.lit("rmse"))),
+        ]
+    )
+    refit_states = [
+        (best_run, project, "RidgeLineRegression-best", sweep_id, best, None, ["best"], REFIT_NOTES, status, at)
+        for status, at in (("running", refit_started), ("finished", dt.datetime.now(dt.timezone.utc)))
+    ]
+    store.log_runs(spark.createDataFrame(refit_states, RUN_SCHEMA + ", logged_at TIMESTAMP"))
 
     sub_models = None
     if collect_sub_models:

@@ -99,14 +99,26 @@ class TrackingStore:
                 raise
             return self.spark.createDataFrame([], schema)
 
-    # -- typed writers -----------------------------------------------------
-    def log_metrics(self, rows: DataFrame, logged_at=None, batch_id: str | None = None) -> str:
-        """rows: run_id, key, value and optionally step. Keys are parsed into
-        prefix, metric and label, and normalised (labels written as doubles)."""
+    def append_many(self, writes: list[tuple[str, DataFrame]], batch_id: str | None = None) -> list[str]:
+        """Write several independent batches at once: each is its own Spark
+        job, submitted from its own driver thread so they run concurrently."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        from pyspark import inheritable_thread_target
+
+        batch_id = batch_id or new_batch_id()
+        with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+            futures = [pool.submit(inheritable_thread_target(self.spark)(self.append), table, df, batch_id) for table, df in writes]
+            return [f.result() for f in futures]
+
+    # -- typed rows --------------------------------------------------------
+    @staticmethod
+    def metric_rows(rows: DataFrame, logged_at=None) -> DataFrame:
+        """run_id, key, value (and optional step) as metrics-table rows."""
         if "step" not in rows.columns:
             rows = rows.withColumn("step", F.lit(None).cast("long"))
         parsed = parse_metric_key(F.col("key"))
-        out = rows.select(
+        return rows.select(
             F.col("run_id").cast("string"),
             F.col("key").cast("string"),
             parsed["norm_key"].alias("norm_key"),
@@ -117,11 +129,11 @@ class TrackingStore:
             F.col("value").cast("double"),
             _stamp(logged_at).alias("logged_at"),
         )
-        return self.append("metrics", out, batch_id)
 
-    def log_params(self, rows: DataFrame, logged_at=None, batch_id: str | None = None) -> str:
-        """rows: run_id, key ('<StageClass>.<param>'), value_json."""
-        out = rows.select(
+    @staticmethod
+    def param_rows(rows: DataFrame, logged_at=None) -> DataFrame:
+        """run_id, key, value_json as params-table rows."""
+        return rows.select(
             F.col("run_id").cast("string"),
             F.col("key").cast("string"),
             F.substring_index("key", ".", 1).alias("stage_class"),
@@ -129,10 +141,10 @@ class TrackingStore:
             F.col("value_json").cast("string"),
             _stamp(logged_at).alias("logged_at"),
         )
-        return self.append("params", out, batch_id)
 
-    def log_runs(self, rows: DataFrame, logged_at=None, batch_id: str | None = None) -> str:
-        """rows: any subset of the runs columns; run_id and status required."""
+    @staticmethod
+    def run_rows(rows: DataFrame, logged_at=None) -> DataFrame:
+        """Any subset of the runs columns (run_id and status required) as runs-table rows."""
         cols = []
         for spec in RUNS_SCHEMA.split(", "):
             name, typ = spec.split(" ", 1)
@@ -143,7 +155,21 @@ class TrackingStore:
             else:
                 value = F.lit(None)
             cols.append(value.cast(typ).alias(name))
-        return self.append("runs", rows.select(*cols), batch_id)
+        return rows.select(*cols)
+
+    # -- typed writers -----------------------------------------------------
+    def log_metrics(self, rows: DataFrame, logged_at=None, batch_id: str | None = None) -> str:
+        """rows: run_id, key, value and optionally step. Keys are parsed into
+        prefix, metric and label, and normalised (labels written as doubles)."""
+        return self.append("metrics", self.metric_rows(rows, logged_at), batch_id)
+
+    def log_params(self, rows: DataFrame, logged_at=None, batch_id: str | None = None) -> str:
+        """rows: run_id, key ('<StageClass>.<param>'), value_json."""
+        return self.append("params", self.param_rows(rows, logged_at), batch_id)
+
+    def log_runs(self, rows: DataFrame, logged_at=None, batch_id: str | None = None) -> str:
+        """rows: any subset of the runs columns; run_id and status required."""
+        return self.append("runs", self.run_rows(rows, logged_at), batch_id)
 
     def log_artifacts(self, rows: DataFrame, logged_at=None, batch_id: str | None = None) -> str:
         cols = []

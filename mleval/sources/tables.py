@@ -94,12 +94,8 @@ def rejected_rows(df: DataFrame, spec: ScoredTable, include_weight: bool = False
     """Rows the suite rejects, one per distinct row, with their reasons."""
     reasons = spec.audit_reasons() if include_weight else spec.reasons()
     tags = F.array_compact(F.array(*[F.when(c, F.lit(r)) for r, c in reasons]))
-    return (
-        df.withColumn("reasons", tags)
-        .filter(F.size("reasons") > 0)
-        .dropDuplicates([spec.id_col])
-        .withColumn("source_table", F.lit(spec.name))
-    )
+    # copies of an id are exact, so a hash distinct keeps one per id
+    return df.withColumn("reasons", tags).filter(F.size("reasons") > 0).distinct().withColumn("source_table", F.lit(spec.name))
 
 
 def weight_or_one(weight: str = "weight") -> Column:

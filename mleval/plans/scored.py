@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mleval.functions.columns import utc_day
 from mleval.operators import binary, multiclass, multilabel, ranking, regression
+from mleval.operators.labels import discover_labels
 from mleval.operators.multilabel import multiset_intersection_size
 from mleval.operators.suite import (
     DEFAULT_OBJECTIVE,
@@ -308,8 +309,7 @@ def per_label_metric_expansion(spark: SparkSession, data_dir: str, labels=(0.0,
 
 def label_discovery_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-null true classes per run of mc_scores."""
-    rows = read_table(spark, data_dir, "mc_scores").select("run_id", "label").filter(F.col("label").isNotNull())
-    return rows.distinct()
+    return discover_labels(read_table(spark, data_dir, "mc_scores"), "label", ["run_id"])
 
 
 # ---------------------------------------------------------------------------
@@ -334,8 +334,7 @@ def multilabel_per_label_metrics(spark: SparkSession, data_dir: str) -> DataFram
 
 def label_discovery_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct elements of the true tag arrays per run of ml_scores."""
-    rows = read_table(spark, data_dir, "ml_scores").select("run_id", F.explode("label").alias("label"))
-    return rows.distinct()
+    return discover_labels(read_table(spark, data_dir, "ml_scores"), "label", ["run_id"])
 
 
 def ranking_metrics_k_sweep(spark: SparkSession, data_dir: str, ks=(1, 3, 5, 10, 20)) -> DataFrame:

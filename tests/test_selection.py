@@ -96,3 +96,25 @@ def test_hash_folds_are_stable_and_cover_all_rows(spark, sf001):
     assert sorted(a.collect()) == sorted(b.repartition(5).collect())
     assert a.select("row_id").distinct().count() == a.count()
     assert {r.fold for r in a.select("fold").distinct().collect()} == {0, 1, 2}
+
+
+def test_train_validation_split_for_any_estimator(spark, line_rows):
+    from mleval.plans.models import train_validation_split_estimator
+
+    data = VectorAssembler(inputCols=["x"], outputCol="features").transform(line_rows)
+    lr = LinearRegression(solver="normal")
+    from pyspark.ml.tuning import ParamGridBuilder
+
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.0, 1e6]).build()
+    suite, best = train_validation_split_estimator(spark, data, lr, grid, "regression", key="row_id")
+    assert best == 0
+    assert {r.candidate for r in suite.collect()} == {0, 1}
+
+
+def test_discover_labels_scalar_and_array(spark):
+    from mleval.operators.labels import discover_labels
+
+    scalar = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("a", None), ("b", float("nan"))], "g string, label double")
+    assert sorted((r.g, str(r.label)) for r in discover_labels(scalar, "label", ["g"]).collect()) == [("a", "1.0"), ("b", "nan")]
+    arrays = spark.createDataFrame([("a", [1.0, 2.0]), ("a", [2.0]), ("a", None), ("a", [])], "g string, label array<double>")
+    assert sorted(r.label for r in discover_labels(arrays, "label", ["g"]).collect()) == [1.0, 2.0]

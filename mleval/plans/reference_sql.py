@@ -2,8 +2,8 @@
 
 Each file states in plain SQL (DuckDB dialect, input tables as views under
 their own names) what a job returns, independently of how the Spark job
-computes it. Tests run both and compare. Streaming jobs end in the same
-state as their batch counterparts and share their reference SQL.
+computes it. Tests run both and compare. Jobs with the same result as another
+job share its reference SQL.
 """
 
 from __future__ import annotations
@@ -12,10 +12,13 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
-# Streaming jobs whose final state equals a batch job's result.
+# Jobs whose result equals another job's: streaming jobs end in their batch
+# counterpart's state; Spark's CrossValidator with normal equations fits the
+# same ridge lines as the closed-form sweep.
 SAME_RESULT_AS = {
     "metric_stream_ingest": "metric_history_ingest",
     "run_status_stream_upsert": "run_registry_upsert",
+    "suite_evaluator_cross_validation": "cross_validation_sweep",
 }
 
 

@@ -142,8 +142,8 @@ def ridge_line_cross_validation(
     run_ids = {(f, c): derived_id(sweep_id, c, f) for f, c in pairs}
     done = {
         (r["fold"], r["candidate"])
-        for r in store.runs()
-        .filter((F.col("sweep_id") == sweep_id) & (F.col("status") == "finished") & F.col("fold").isNotNull())
+        for r in store.runs(F.col("sweep_id") == sweep_id)
+        .filter((F.col("status") == "finished") & F.col("fold").isNotNull())
         .select("fold", "candidate")
         .collect()
     }
@@ -189,7 +189,7 @@ def ridge_line_cross_validation(
         store.log_runs(spark.createDataFrame(states, RUN_SCHEMA + ", logged_at TIMESTAMP"))
 
     # Score matrix of the whole sweep, from the tracked fold runs.
-    metrics = store.metrics().join(F.broadcast(ids), "run_id", "inner")
+    metrics = store.metrics(F.col("run_id").isin(*run_ids.values())).join(F.broadcast(ids), "run_id", "inner")
     keys = [f"eval/{m}" for m in (*SUITE, "rows")]
     pick = lambda k: F.max(F.when(F.col("key") == k, F.struct("logged_at", "value")))
     matrix = metrics.filter(F.col("key").isin(*keys)).groupBy("fold", "candidate").agg(*[pick(k).alias(k.split("/")[1]) for k in keys])
@@ -250,7 +250,7 @@ def ridge_line_cross_validation(
 
     sub_models = None
     if collect_sub_models:
-        params = store.params().filter(F.col("run_id").isin(*run_ids.values())).collect()
+        params = store.params(F.col("run_id").isin(*run_ids.values())).collect()
         by_run: dict[str, dict] = {}
         for p in params:
             by_run.setdefault(p["run_id"], {})[p["param"]] = json.loads(p["value_json"]) if p["value_json"] else None

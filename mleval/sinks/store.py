@@ -84,6 +84,10 @@ class TrackingStore:
         """Write one batch of rows; returns the batch folder."""
         batch_id = batch_id or new_batch_id()
         target = self.path(table, f"batch={batch_id}")
+        if "run_id" in df.columns:
+            # Rows of a run sit together inside each file, so the per-file
+            # min/max statistics let run_id filters skip row groups.
+            df = df.sortWithinPartitions("run_id")
         df.write.mode("overwrite").parquet(target)
         return target
 
@@ -190,18 +194,25 @@ class TrackingStore:
         return target
 
     # -- reduced views -----------------------------------------------------
-    def metrics(self) -> DataFrame:
-        return self.read("metrics").distinct()
-
-    def runs(self) -> DataFrame:
+    # Each view takes an optional filter that is applied to the raw batches
+    # before any reduction, so it reaches the Parquet scan (pushed-down
+    # predicates, row-group pruning) and only the matching runs are reduced.
+    # Filter on run-level columns (run_id, sweep_id): every row of a run carries them.
+    def metrics(self, where: Column | None = None) -> DataFrame:
+        rows = self.read("metrics")
+        return (rows if where is None else rows.filter(where)).distinct()
+
+    def runs(self, where: Column | None = None) -> DataFrame:
         from mleval.operators.latest import latest_run_state
 
-        return latest_run_state(self.read("runs"))
+        rows = self.read("runs")
+        return latest_run_state(rows if where is None else rows.filter(where))
 
-    def params(self) -> DataFrame:
+    def params(self, where: Column | None = None) -> DataFrame:
         from mleval.operators.latest import latest_param_values
 
-        return latest_param_values(self.read("params"))
+        rows = self.read("params")
+        return latest_param_values(rows if where is None else rows.filter(where))
 
     def runs_with_tag(self, tag: str) -> DataFrame:
         return self.runs().filter(F.array_contains(F.coalesce("tags", F.array().cast("array<string>")), tag))

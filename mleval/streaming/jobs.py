@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from mleval.functions.columns import is_number
 from mleval.operators.binary import areas_from_curve, threshold_curve
@@ -84,9 +85,10 @@ def _run(spark: SparkSession, df: DataFrame, mode: str, handler, checkpoint: str
 
 
 def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All `batch=<id>` folders under `folder`, with `batch` as a column."""
     try:
-        return spark.read.parquet(f"{folder}/batch=*")
-    except Exception:
+        return spark.read.option("basePath", folder).parquet(f"{folder}/batch=*")
+    except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
@@ -102,9 +104,7 @@ def metric_stream_ingest(spark: SparkSession, data_dir: str, tracking_root: str
         parsed_metric_rows(batch).write.mode("overwrite").parquet(store.path("metrics", f"batch=stream-{tag}-{epoch}"))
 
     _run(spark, source, "append", handle, f"{job}/checkpoint")
-    rows = _read_batches(spark, store.path("metrics"), "run_id STRING")
-    if "batch" not in rows.columns:
-        return rows
+    rows = _read_batches(spark, store.path("metrics"), "run_id STRING, batch STRING")
     return rows.filter(F.col("batch").startswith(f"stream-{tag}-")).drop("batch")
 
 

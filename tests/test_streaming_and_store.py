@@ -116,3 +116,11 @@ def test_tracked_suite_records_metrics_params_and_quarantine(spark, sf001, track
     assert params and all(p.value_json == '"rmse"' for p in params)
     quarantined = spark.read.parquet(store.path("quarantine"))
     assert quarantined.filter(F.array_contains("reasons", "null_label")).count() > 0
+
+
+def test_stream_ingest_returns_only_its_own_batches(spark, sf001, tracking_root):
+    # other metric batches already in the same store must not leak into the result
+    scored.regression_suite_tracked(spark, sf001, tracking_root)
+    logs.metric_history_ingest(spark, sf001, tracking_root)
+    streamed = jobs.metric_stream_ingest(spark, sf001, tracking_root=tracking_root)
+    assert streamed.count() == spark.read.parquet(f"{sf001}/metric_log.parquet").distinct().count()

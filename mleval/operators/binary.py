@@ -43,6 +43,9 @@ def score_counts(
     rows per distinct score. A row is positive when label > 0.5."""
     w = F.lit(1.0) if weight is None else F.col(weight).cast("double")
     positive = F.col(label) > 0.5
+    if weight is not None:
+        # zero-weight rows add nothing and must not become thresholds
+        df = df.filter(w > 0)
     return df.groupBy(*by, F.col(score).alias("score")).agg(
         F.sum(F.when(positive, w).otherwise(0.0)).alias("pos"),
         F.sum(F.when(positive, 0.0).otherwise(w)).alias("neg"),

@@ -53,7 +53,7 @@ def row_log_loss(label: str, probability: str, eps: float = 1e-15):
 
     `probability` is an array of doubles indexed by class id from 0.
     """
-    q = F.try_element_at(F.col(probability), F.col(label).cast("int") + 1)
+    q = F.try_element_at(F.col(probability), F.col(label).try_cast("int") + 1)
     clipped = F.least(F.greatest(q, F.lit(eps)), F.lit(1.0 - eps))
     return F.when(q.isNull(), F.lit(None).cast("double")).otherwise(-F.log(clipped))
 

@@ -204,3 +204,17 @@ def test_suite_keys_and_cutoff_row(rank):
     keys = {r.key for r in long}
     assert "k" in keys and "eval/ndcgAtK" in keys
     assert [r.value for r in long if r.key == "k"] == [3.0]
+
+
+def test_zero_weights_add_nothing(binr, spark):
+    zero = spark.createDataFrame([(1.0, 0.95, 0.0, 1), (0.0, 0.05, 0.0, 1)], "label double, score double, w double, g int")
+    base = binr.select("label", "score", "w", "g")
+    a = one(binary.binary_areas(base.unionByName(zero), ["g"], weight="w"))
+    b = one(binary.binary_areas(base, ["g"], weight="w"))
+    assert approx(a.area_under_roc, b.area_under_roc, 1e-12) and approx(a.area_under_pr, b.area_under_pr, 1e-12)
+
+
+def test_log_loss_ignores_out_of_range_class(spark):
+    df = spark.createDataFrame([(0.0, 0.0, [0.9, 0.1]), (3e10, 0.0, [0.5, 0.5])], "label double, prediction double, probability array<double>")
+    r = one(multiclass.multiclass_metrics(df, probability="probability")[0])
+    assert approx(r.logLoss, -math.log(0.9))

@@ -116,8 +116,11 @@ def ingest_metric_rows(store: TrackingStore, rows: DataFrame, batch_id: str | No
     """Append rows (metric_log columns) that the metrics table does not hold
     yet; running again over rows already loaded adds nothing."""
     keys = ["run_id", "key", "step", "value", "logged_at"]
-    existing = store.read("metrics").select(*keys)
-    fresh = join_on(rows.select(*keys).distinct(), existing.distinct(), keys, "left_anti")
+    incoming = rows.select(*keys).distinct()
+    # Only stored rows of the incoming runs can match: a semi-join on run_id
+    # shrinks the stored side before the wide anti-join.
+    existing = store.read("metrics").select(*keys).join(incoming.select("run_id").distinct(), "run_id", "left_semi")
+    fresh = join_on(incoming, existing.distinct(), keys, "left_anti")
     batch_id = batch_id or new_batch_id()
     target = store.path("metrics", f"batch={batch_id}")
     parsed_metric_rows(fresh).write.mode("overwrite").parquet(target)

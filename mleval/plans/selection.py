@@ -1,6 +1,6 @@
 """Model selection jobs on train_rows.
 
-The reference workflow is k-fold cross-validation of a one-feature ridge line
+The standard workflow is k-fold cross-validation of a one-feature ridge line
 (`label` on `x`) over a regParam grid, with one tracked run per (fold,
 candidate), the best candidate refit on all usable rows in a run tagged
 `best`, and the returned model scoring new rows.

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mleval.functions.columns import is_number
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -101,10 +100,3 @@ def rejected_rows(df: DataFrame, spec: ScoredTable, include_weight: bool = False
 def weight_or_one(weight: str = "weight") -> Column:
     """Null weight means 1."""
     return F.coalesce(F.col(weight).cast("double"), F.lit(1.0))
-
-
-def numbers_only(*cols: str) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & is_number(c)
-    return cond

@@ -446,15 +446,16 @@ def cross_validation_per_category(spark: SparkSession, data_dir: str) -> DataFra
     rows = usable_rows(read_table(spark, data_dir, "train_rows"), columns=("row_id", "category", "x", "label", "fold"))
     moments = fold_moments(rows, ["category"], FOLDS)
     lines = fold_lines(moments, ["category"], REG_PARAMS)
+    # Every (category, candidate) gets a row; only folds with rows on both
+    # sides count, and a category without such folds has folds = 0 and null scores.
     both = (F.col("train_n") > 0) & (F.col("hold_n") > 0)
-    lines = lines.filter(both)
     agg = lines.groupBy("category", "candidate", "reg_param").agg(
-        F.count(F.lit(1)).alias("folds"),
-        F.count("hold_rmse").alias("__scored"),
-        F.avg("hold_rmse").alias("__mean"),
-        F.stddev_pop("hold_rmse").alias("__std"),
+        F.sum(F.when(both, 1).otherwise(0)).cast("long").alias("folds"),
+        F.sum(F.when(both & F.col("hold_rmse").isNotNull(), 1).otherwise(0)).alias("__scored"),
+        F.avg(F.when(both, F.col("hold_rmse"))).alias("__mean"),
+        F.stddev_pop(F.when(both, F.col("hold_rmse"))).alias("__std"),
     )
-    complete = F.col("__scored") == F.col("folds")
+    complete = (F.col("folds") > 0) & (F.col("__scored") == F.col("folds"))
     agg = agg.select(
         "category", "candidate", "reg_param", "folds",
         F.when(complete, F.col("__mean")).alias("mean_rmse"),

@@ -19,23 +19,24 @@ hold AS (
     GROUP BY c.category, folds.f
 ),
 lines AS (
-    SELECT fit.category, fit.f, candidate, reg_param, slope, my - slope * mx AS intercept FROM (
+    SELECT fit.category, fit.f, candidate, reg_param, slope, my - slope * mx AS intercept,
+           fit.n_train > 0 AND hold.n_hold > 0 AS usable
+    FROM (
         SELECT fit.*, candidate, reg_param, CASE WHEN vx > 0 AND sy > 0 THEN cxy / vx / (1 + reg_param / sy) END AS slope
         FROM fit CROSS JOIN cands
     ) fit JOIN hold ON hold.category IS NOT DISTINCT FROM fit.category AND hold.f = fit.f
-    WHERE fit.n_train > 0 AND hold.n_hold > 0
 ),
 scores AS (
-    SELECT l.category, l.f, l.candidate, l.reg_param,
+    SELECT l.category, l.f, l.candidate, l.reg_param, l.usable,
            sqrt(avg((u.label - (l.intercept + l.slope * u.x)) * (u.label - (l.intercept + l.slope * u.x)))) AS rmse,
            bool_and(l.slope IS NOT NULL) AS fitted
-    FROM lines l JOIN u ON u.category IS NOT DISTINCT FROM l.category AND u.fold = l.f
-    GROUP BY l.category, l.f, l.candidate, l.reg_param
+    FROM lines l LEFT JOIN u ON u.category IS NOT DISTINCT FROM l.category AND u.fold = l.f
+    GROUP BY l.category, l.f, l.candidate, l.reg_param, l.usable
 ),
 summ AS (
-    SELECT category, candidate, reg_param, count(*) AS folds,
-           CASE WHEN bool_and(fitted) THEN avg(rmse) END AS mean_rmse,
-           CASE WHEN bool_and(fitted) THEN stddev_pop(rmse) END AS std_rmse
+    SELECT category, candidate, reg_param, count(*) FILTER (WHERE usable) AS folds,
+           CASE WHEN count(*) FILTER (WHERE usable) > 0 AND bool_and(fitted) FILTER (WHERE usable) THEN avg(rmse) FILTER (WHERE usable) END AS mean_rmse,
+           CASE WHEN count(*) FILTER (WHERE usable) > 0 AND bool_and(fitted) FILTER (WHERE usable) THEN stddev_pop(rmse) FILTER (WHERE usable) END AS std_rmse
     FROM scores GROUP BY category, candidate, reg_param
 ),
 best AS (

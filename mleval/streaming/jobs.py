@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the tracking logs and scored tables.
 
-Each job reads a table as an unbounded file stream (oldest files first, one
-file per micro-batch), keeps its progress in a checkpoint under the tracking
+Each job reads a table as an unbounded file stream (oldest files first, up to
+`FILES_PER_BATCH` files per micro-batch), keeps its progress in a checkpoint under the tracking
 root, and writes every micro-batch into its own folder named after the epoch.
 A replayed epoch after a failure overwrites its own folder, so the sinks are
 exactly-once; restarting from the checkpoint continues where the last run
@@ -38,6 +38,9 @@ from mleval.sinks.store import TrackingStore
 from mleval.sources.tables import table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Every job's result is independent of how files are grouped into micro-batches
+# (de-duplication and latest-state rules are order-free), so batches can be large.
+FILES_PER_BATCH = 32
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
@@ -48,7 +51,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """`<data_dir>/<name>.parquet` as a file stream, oldest files first.
 
     The table may be one Parquet file or a folder of part files that grows

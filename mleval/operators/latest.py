@@ -96,3 +96,14 @@ def latest_metric_value(metric_log: DataFrame, keys: list[str] | None = None, sk
     pick = F.struct(F.col("logged_at").alias("t"), F.col("value").alias("v"))
     agg = rows.groupBy("run_id", "key").agg(F.max(pick).alias("__m"))
     return agg.select("run_id", "key", F.col("__m.v").alias("value"), F.col("__m.t").alias("logged_at"))
+
+
+def metrics_wide(metric_log: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """One row per run that logged any of the keys, one column per key
+    (`columns` maps key -> column name) holding the value with the greatest
+    logged_at, ties to the largest value; null where a key was not logged.
+    A single grouped aggregation with conditional maxima, no pivot pass."""
+    rows = metric_log.filter(F.col("key").isin(*columns))
+    pick = lambda key: F.max(F.when(F.col("key") == key, F.struct(F.col("logged_at").alias("t"), F.col("value").alias("v"))))
+    agg = rows.groupBy("run_id").agg(*[pick(k).alias(f"__{i}") for i, k in enumerate(columns)])
+    return agg.select("run_id", *[F.col(f"__{i}.v").alias(name) for i, name in enumerate(columns.values())])

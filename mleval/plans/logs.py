@@ -25,6 +25,7 @@ from mleval.operators.latest import (
     latest_metric_value,
     latest_param_values,
     latest_run_state,
+    metrics_wide,
 )
 from mleval.sinks.store import TrackingStore, new_batch_id
 from mleval.sources.tables import read_table
@@ -167,10 +168,7 @@ def run_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_runs_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per run with its latest logged eval/ regression metrics as columns."""
     metrics = ("rmse", "mse", "r2", "mae", "var")
-    rows = read_table(spark, data_dir, "metric_log").filter(F.col("key").isin(*[f"eval/{m}" for m in metrics]))
-    pick = lambda m: F.max(F.when(F.col("key") == f"eval/{m}", F.struct(F.col("logged_at").alias("t"), F.col("value").alias("v"))))
-    agg = rows.groupBy("run_id").agg(*[pick(m).alias(f"__{m}") for m in metrics])
-    return agg.select("run_id", *[F.col(f"__{m}.v").alias(m) for m in metrics])
+    return metrics_wide(read_table(spark, data_dir, "metric_log"), {f"eval/{m}": m for m in metrics})
 
 
 # ---------------------------------------------------------------------------

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from mleval.functions.columns import NAN, ratio
 from mleval.operators.materialize import materialize
 
+# Metric names of the multiclass family, as Spark ML's evaluator names them.
 METRICS = (
     "f1",
     "accuracy",
@@ -45,6 +46,7 @@ METRICS = (
     "logLoss",
     "hammingLoss",
 )
+# The per-label ones among them.
 PER_LABEL = ("truePositiveRateByLabel", "falsePositiveRateByLabel", "precisionByLabel", "recallByLabel", "fMeasureByLabel")
 
 

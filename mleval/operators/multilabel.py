@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from mleval.functions.columns import NAN, ratio
 from mleval.operators.materialize import materialize
 
+# Metric names of the multilabel family, as Spark ML's evaluator names them.
 METRICS = (
     "subsetAccuracy",
     "accuracy",
@@ -49,6 +50,7 @@ METRICS = (
     "microRecall",
     "microF1Measure",
 )
+# The per-label ones among them.
 PER_LABEL = ("precisionByLabel", "recallByLabel", "f1MeasureByLabel")
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from mleval.functions.columns import NAN, NEG_INF
 from mleval.operators.joins import join_on
 
+# Metric names of the regression family, as Spark ML's evaluator names them.
 METRICS = ("rmse", "mse", "r2", "mae", "var")
 
 

@@ -26,6 +26,7 @@ from mleval.sinks.store import TrackingStore, new_batch_id, settings_rows
 from mleval.sources.tables import (
     FAMILY_TABLES,
     SCORED_TABLES,
+    negative_weight_rows,
     read_table,
     rejected_rows,
     valid_rows,
@@ -160,8 +161,7 @@ def regression_metrics_weighted(spark: SparkSession, data_dir: str, tracking_roo
     quarantined, a null weight counts as 1."""
     spec = SCORED_TABLES["reg_scores"]
     raw = read_table(spark, data_dir, "reg_scores")
-    negative = raw.filter(F.col("weight") < 0).dropDuplicates([spec.id_col]).withColumn("reasons", F.array(F.lit("negative_weight")))
-    TrackingStore(spark, tracking_root).quarantine(negative.withColumn("source_table", F.lit(spec.name)))
+    TrackingStore(spark, tracking_root).quarantine(negative_weight_rows(raw, spec))
     rows = valid_rows(raw, spec, ["run_id", "label", "prediction", "weight"], non_negative_weight=True)
     rows = rows.withColumn("weight", weight_or_one())
     out = regression.regression_metrics(rows, ["run_id"], weight="weight")
@@ -201,8 +201,7 @@ def binary_auc_weighted(spark: SparkSession, data_dir: str, tracking_root: str |
     rows add nothing."""
     spec = SCORED_TABLES["bin_scores"]
     raw = read_table(spark, data_dir, "bin_scores")
-    negative = raw.filter(F.col("weight") < 0).dropDuplicates([spec.id_col]).withColumn("reasons", F.array(F.lit("negative_weight")))
-    TrackingStore(spark, tracking_root).quarantine(negative.withColumn("source_table", F.lit(spec.name)))
+    TrackingStore(spark, tracking_root).quarantine(negative_weight_rows(raw, spec))
     rows = valid_rows(raw, spec, ["run_id", "label", "score", "weight"], non_negative_weight=True)
     rows = rows.withColumn("weight", weight_or_one()).filter(F.col("weight") > 0)
     out = binary.binary_areas(rows, ["run_id"], weight="weight")
@@ -292,8 +291,7 @@ def multiclass_suite_weighted(spark: SparkSession, data_dir: str, tracking_root:
     """Weighted multiclass suite per run; negative weights quarantined, null weights count as 1."""
     spec = SCORED_TABLES["mc_scores"]
     raw = read_table(spark, data_dir, "mc_scores")
-    negative = raw.filter(F.col("weight") < 0).dropDuplicates([spec.id_col]).withColumn("reasons", F.array(F.lit("negative_weight")))
-    TrackingStore(spark, tracking_root).quarantine(negative.withColumn("source_table", F.lit(spec.name)))
+    TrackingStore(spark, tracking_root).quarantine(negative_weight_rows(raw, spec))
     rows = valid_rows(raw, spec, ["run_id", "label", "prediction", "probability", "weight"], non_negative_weight=True)
     rows = rows.withColumn("weight", weight_or_one())
     return evaluate(rows, "multiclass", ["run_id"], probability="probability", weight="weight").select(*SUITE_COLUMNS)

@@ -90,11 +90,26 @@ def valid_rows(df: DataFrame, spec: ScoredTable, columns: list[str] | None = Non
 
 
 def rejected_rows(df: DataFrame, spec: ScoredTable, include_weight: bool = False) -> DataFrame:
-    """Rows the suite rejects, one per distinct row, with their reasons."""
+    """Rows the suite rejects, one per distinct row, with their reasons.
+
+    Only the identifying and evaluated columns are kept (id, run, label,
+    prediction or score, and weight when weights are checked), so the scan
+    reads the same narrow set of columns as the evaluation instead of the
+    whole table."""
     reasons = spec.audit_reasons() if include_weight else spec.reasons()
     tags = F.array_compact(F.array(*[F.when(c, F.lit(r)) for r, c in reasons]))
+    cols = [spec.id_col, "run_id", "label", spec.prediction] + (["weight"] if include_weight and spec.weighted else [])
     # copies of an id are exact, so a hash distinct keeps one per id
-    return df.withColumn("reasons", tags).filter(F.size("reasons") > 0).distinct().withColumn("source_table", F.lit(spec.name))
+    rejected = df.select(*cols, tags.alias("reasons")).filter(F.size("reasons") > 0).distinct()
+    return rejected.withColumn("source_table", F.lit(spec.name))
+
+
+def negative_weight_rows(df: DataFrame, spec: ScoredTable) -> DataFrame:
+    """Rows a weighted evaluation rejects for a negative weight, narrow as in
+    `rejected_rows`."""
+    cols = [spec.id_col, "run_id", "label", spec.prediction, "weight"]
+    rows = df.filter(F.col("weight") < 0).select(*cols).distinct()
+    return rows.withColumn("reasons", F.array(F.lit("negative_weight"))).withColumn("source_table", F.lit(spec.name))
 
 
 def weight_or_one(weight: str = "weight") -> Column:

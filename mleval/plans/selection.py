@@ -84,8 +84,9 @@ def usable_rows(train_rows: DataFrame, folds=FOLDS, columns=("row_id", "x", "lab
 def rejected_training_rows(train_rows: DataFrame, folds=FOLDS, require=("x", "label")) -> DataFrame:
     reasons = [F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in require]
     reasons.append(F.when(~F.coalesce(F.col("fold").isin(*folds), F.lit(False)), F.lit("fold_outside_range")))
-    tagged = train_rows.withColumn("reasons", F.array_compact(F.array(*reasons)))
-    return tagged.filter(F.size("reasons") > 0).dropDuplicates(["row_id"]).withColumn("source_table", F.lit("train_rows"))
+    # the columns the sweep reads, so both passes scan the same narrow set
+    tagged = train_rows.select("row_id", *require, "fold", F.array_compact(F.array(*reasons)).alias("reasons"))
+    return tagged.filter(F.size("reasons") > 0).distinct().withColumn("source_table", F.lit("train_rows"))
 
 
 # ---------------------------------------------------------------------------
@@ -271,12 +272,20 @@ def ridge_line_cross_validation(
 
 def run_ridge_sweep(spark: SparkSession, data_dir: str, tracking_root: str | None = None, collect_sub_models: bool = False) -> SweepResult:
     """Quarantine unusable train_rows and run the tracked ridge-line sweep."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark import inheritable_thread_target
+
     store = TrackingStore(spark, tracking_root)
     raw = read_table(spark, data_dir, "train_rows")
-    store.quarantine(rejected_training_rows(raw))
     rows = usable_rows(raw)
     sweep = sweep_id_for(data_dir, REG_PARAMS, FOLDS)
-    return ridge_line_cross_validation(spark, rows, sweep, store, collect_sub_models=collect_sub_models)
+    # The quarantine write is an independent job: run it beside the sweep.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        quarantined = pool.submit(inheritable_thread_target(spark)(store.quarantine), rejected_training_rows(raw))
+        result = ridge_line_cross_validation(spark, rows, sweep, store, collect_sub_models=collect_sub_models)
+        quarantined.result()
+    return result
 
 
 def cross_validation_sweep(spark: SparkSession, data_dir: str, tracking_root: str | None = None) -> DataFrame:

@@ -14,7 +14,8 @@ are safe) and re-writing a batch id after a failure replaces it instead of
 adding a copy. Readers reduce the appended batches: the latest state of a run,
 the latest value of a param, distinct metric rows. The root comes from the
 caller, from `spark.mleval.trackingRoot`, or from the cluster's shared
-`spark.checkpoint.dir`; a machine-local folder is never chosen on a cluster.
+`spark.checkpoint.dir`; only a local-mode session without either gets a
+fresh temporary folder, and a cluster never does.
 """
 
 from __future__ import annotations
@@ -56,6 +57,15 @@ def resolve_root(spark: SparkSession, root: str | None = None) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None)
     if shared:
         return f"{shared.rstrip('/')}/mleval-tracking"
+    master = spark.conf.get("spark.master", "")
+    if master.startswith("local"):
+        # A single-machine session has no shared folder to name; keep its
+        # tracking tables in one fresh folder for the life of the session.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="mleval-tracking-")
+        spark.conf.set("spark.mleval.trackingRoot", root)
+        return root
     raise ValueError(
         "No tracking root: pass one, or set spark.mleval.trackingRoot or spark.checkpoint.dir to a shared folder"
     )

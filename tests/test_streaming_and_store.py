@@ -4,6 +4,7 @@ files; tracking tables round-trip and merge idempotently."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import math
 import shutil
 from pathlib import Path
@@ -124,3 +125,32 @@ def test_stream_ingest_returns_only_its_own_batches(spark, sf001, tracking_root)
     logs.metric_history_ingest(spark, sf001, tracking_root)
     streamed = jobs.metric_stream_ingest(spark, sf001, tracking_root=tracking_root)
     assert streamed.count() == spark.read.parquet(f"{sf001}/metric_log.parquet").distinct().count()
+
+
+class _Conf:
+    def __init__(self, values):
+        self.values = dict(values)
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+    def set(self, key, value):
+        self.values[key] = value
+
+
+class _Session:
+    def __init__(self, values):
+        self.conf = _Conf(values)
+
+
+def test_tracking_root_resolution():
+    from mleval.sinks.store import resolve_root
+
+    assert resolve_root(_Session({}), "s3a://b/t/") == "s3a://b/t"
+    assert resolve_root(_Session({"spark.mleval.trackingRoot": "hdfs:///t"})) == "hdfs:///t"
+    assert resolve_root(_Session({"spark.checkpoint.dir": "hdfs:///ck/"})) == "hdfs:///ck/mleval-tracking"
+    local = _Session({"spark.master": "local[2]"})
+    first = resolve_root(local)
+    assert os.path.isdir(first) and resolve_root(local) == first  # one folder per session
+    with pytest.raises(ValueError):
+        resolve_root(_Session({"spark.master": "yarn"}))

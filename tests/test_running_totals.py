@@ -107,3 +107,20 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     plan = _plan_text(scored.regression_metrics_daily(spark, sf001))
     assert "ReadSchema: struct<pred_id:bigint,run_id:string,label:double,prediction:double,scored_at:timestamp>" in plan
     assert "PushedFilters: [IsNotNull(label), IsNotNull(prediction)" in plan
+
+
+def test_binned_query_within_bound_on_tables(spark, sf001):
+    from mleval.plans import scored
+
+    exact = {r.run_id: r for r in binary.binary_areas(scored.valid_binary_rows(spark, sf001), ["run_id"]).collect()}
+    binned = {r.run_id: r for r in scored.binary_auc_binned(spark, sf001).collect()}
+    assert exact.keys() == binned.keys()
+    for run, e in exact.items():
+        share = e.pos_weight / e.rows
+        m = min(share, 1 - share)
+        if m == 0:
+            assert (binned[run].area_under_roc, binned[run].area_under_pr) == (e.area_under_roc, e.area_under_pr)
+            continue
+        assert abs(binned[run].area_under_roc - e.area_under_roc) <= 1 / (1000 * m), run
+        assert abs(binned[run].area_under_pr - e.area_under_pr) <= 2 / (1000 * m), run
+        assert binned[run].rows == e.rows

@@ -10,9 +10,9 @@ stopped. Jobs run with `availableNow` and return the resulting table.
 * metric_stream_ingest: re-sent metric rows are dropped across batches by
   streaming de-duplication (state keyed by the whole row, no time limit, so
   late rows are never dropped), keys are parsed, rows appended to `metrics`.
-* run_status_stream_upsert: each batch appends its rows' latest state per run
-  to `runs`; the runs view reduces all batches with the same latest-state
-  rule, so a late row older than the stored state never wins.
+* run_status_stream_upsert: each batch upserts its rows' latest state per run
+  into the store's `runs` table; the runs view reduces all batches with the
+  same latest-state rule, so a late row older than the stored state never wins.
 * regression_metrics_stream / binary_auc_stream: ids delivered twice are
   dropped across batches, running sums per run (or per run and score) are
   streaming aggregates in update mode; the final metrics are computed from
@@ -112,20 +112,22 @@ def metric_stream_ingest(spark: SparkSession, data_dir: str, tracking_root: str
 
 
 def run_status_stream_upsert(spark: SparkSession, data_dir: str, tracking_root: str | None = None) -> DataFrame:
-    """Maintain the runs table from run_log read as a stream: each batch
-    upserts the latest state of its runs; the table view keeps, per run, the
-    latest state over everything merged so far."""
+    """Maintain the runs table from run_log read as a stream: each micro-batch
+    upserts the latest state of its runs into the store's runs table; the
+    table's view keeps, per run, the latest state over everything merged, so
+    a late row older than the stored state never wins."""
     store = TrackingStore(spark, tracking_root)
     job = _job_dir(store, "run_status_stream_upsert", data_dir)
-    sink = f"{job}/runs"
+    tag = job.rsplit("/", 1)[-1]
     source = stream_table(spark, data_dir, "run_log")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        reduced = latest_run_state(batch).withColumn("logged_at", F.col("last_logged_at")).drop("last_logged_at")
-        reduced.write.mode("overwrite").parquet(f"{sink}/batch={epoch}")
+        reduced = latest_run_state(batch).withColumnRenamed("last_logged_at", "logged_at")
+        store.append("runs", store.run_rows(reduced), f"stream-{tag}-{epoch}")
 
     _run(spark, source, "append", handle, f"{job}/checkpoint")
-    merged = latest_run_state(_read_batches(spark, sink, "run_id STRING"))
+    rows = _read_batches(spark, store.path("runs"), "run_id STRING, batch STRING")
+    merged = latest_run_state(rows.filter(F.col("batch").startswith(f"stream-{tag}-")))
     return merged.select(*RUN_COLUMNS)
 
 

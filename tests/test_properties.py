@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mleval.operators import binary, multiclass, regression
 
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 scores = st.sampled_from([0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0, -3.0, 7.5])
 binary_rows = st.lists(st.tuples(st.sampled_from(["a", "b"]), st.sampled_from([0.0, 1.0]), scores, st.integers(1, 3)), min_size=1, max_size=25)

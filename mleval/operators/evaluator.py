@@ -78,8 +78,7 @@ class SuiteEvaluator(Evaluator):
 
                 dataset = dataset.withColumn(prob, vector_to_array(prob))
             kwargs["probability"] = prob
-        rows = dataset.withColumn("__run", F.lit(self._get(self.runId) or ""))
-        return evaluate(rows, family, ["__run"], self._get(self.metricPrefix), **kwargs).drop("__run")
+        return evaluate(dataset, family, [], self._get(self.metricPrefix), **kwargs)
 
     def _evaluate(self, dataset: DataFrame) -> float:
         suite = self.suite(dataset)

@@ -63,7 +63,7 @@ def running_totals_desc(
     """
     by = list(by)
     values = list(values)
-    if by and largest_group(df, by) <= max_window_rows:
+    if largest_group(df, by) <= max_window_rows:
         w = Window.partitionBy(*by).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, 0)
         wg = Window.partitionBy(*by)
         return df.select(

@@ -81,15 +81,20 @@ def regression_metrics(
 
     w = F.col(weight).cast("double")
     if not by:
-        # One global group: give it a constant key so the mean can be joined back.
-        out = regression_metrics(df.withColumn("__all", F.lit(0)), ["__all"], label, prediction, weight, through_origin)
-        return out.drop("__all")
-    first = df.groupBy(*by).agg(
-        F.sum(w).alias("__w"),
-        F.sum(w * y).alias("__wy"),
-    )
-    first = first.filter(F.col("__w") > 0).withColumn("__ybar", F.col("__wy") / F.col("__w")).drop("__wy")
-    joined = join_on(df, first, by)
+        # One global group: its weighted mean is a single row, used as a literal.
+        total = df.agg(F.sum(w).alias("w"), F.sum(w * y).alias("wy")).first()
+        if not total["w"]:
+            return df.sparkSession.createDataFrame(
+                [], "rows BIGINT, weight_sum DOUBLE, rmse DOUBLE, mse DOUBLE, r2 DOUBLE, mae DOUBLE, var DOUBLE"
+            )
+        joined = df.withColumn("__ybar", F.lit(total["wy"] / total["w"])).withColumn("__w", F.lit(total["w"]))
+    else:
+        first = df.groupBy(*by).agg(
+            F.sum(w).alias("__w"),
+            F.sum(w * y).alias("__wy"),
+        )
+        first = first.filter(F.col("__w") > 0).withColumn("__ybar", F.col("__wy") / F.col("__w")).drop("__wy")
+        joined = join_on(df, first, by)
     ybar = F.col("__ybar")
     agg = joined.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),

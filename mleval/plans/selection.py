@@ -438,14 +438,14 @@ def train_validation_split_sweep(spark: SparkSession, data_dir: str, train_ratio
     lines = fold_lines(moments, [], REG_PARAMS)
     scored = score_with_lines(rows, lines.select("fold", "candidate", "reg_param", "slope", "intercept"), [])
     out = regression.regression_metrics(scored, ["candidate", "reg_param"])
-    ranked = out.select("candidate", "reg_param", F.col("rmse").alias("validation_rmse"))
-    # The candidate table has one row per grid entry; pick the winner with a
-    # grouped min rather than an unpartitioned window.
-    best = ranked.filter(F.col("validation_rmse").isNotNull()).agg(F.min(F.struct("validation_rmse", "candidate")).alias("__b"))
-    best = best.select(F.col("__b.candidate").alias("__best"), F.lit(0).alias("__all"))
-    out = join_on(ranked.withColumn("__all", F.lit(0)), F.broadcast(best), ["__all"], "left")
-    is_best = F.coalesce(F.col("candidate") == F.col("__best"), F.lit(False))
-    return out.select("candidate", "reg_param", "validation_rmse", is_best.alias("is_best"))
+    # One row per grid entry: collect them and mark the winner on the driver.
+    cands = out.select("candidate", "reg_param", F.col("rmse").alias("validation_rmse")).collect()
+    usable = [r for r in cands if r.validation_rmse is not None and r.validation_rmse == r.validation_rmse]
+    best = min(usable, key=lambda r: (r.validation_rmse, r.candidate)).candidate if usable else None
+    return spark.createDataFrame(
+        [(r.candidate, r.reg_param, r.validation_rmse, r.candidate == best) for r in sorted(cands, key=lambda r: r.candidate)],
+        "candidate INT, reg_param DOUBLE, validation_rmse DOUBLE, is_best BOOLEAN",
+    )
 
 
 def cross_validation_per_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,3 +124,11 @@ def test_binned_query_within_bound_on_tables(spark, sf001):
         assert abs(binned[run].area_under_roc - e.area_under_roc) <= 1 / (1000 * m), run
         assert abs(binned[run].area_under_pr - e.area_under_pr) <= 2 / (1000 * m), run
         assert binned[run].rows == e.rows
+
+
+@pytest.mark.parametrize("window_limit", [0, 1 << 22])
+def test_ungrouped_running_totals(spark, window_limit):
+    rows = [(float(s), float(v)) for s, v in [(0.3, 1), (0.9, 2), (-1.0, 3), (0.3 + 1e-12, 4), (5e8, 5)]]
+    df = spark.createDataFrame(rows, "score double, v double")
+    got = {r.score: r.cum_v for r in running_totals_desc(df, [], "score", ["v"], max_window_rows=window_limit).collect()}
+    assert got == {s: sum(v2 for s2, v2 in rows if s2 >= s) for s, _ in rows}

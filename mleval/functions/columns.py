@@ -26,12 +26,6 @@ def ratio(num: Column, den: Column, when_zero: float | Column | None) -> Column:
     return F.when(den == 0, fallback).otherwise(num.cast("double") / den)
 
 
-def nan_ratio(num: Column, den: Column) -> Column:
-    """num / den where 0/0 is NaN and x/0 is +-Infinity, as in JVM double arithmetic."""
-    inf = F.when(num > 0, F.lit(float("inf"))).when(num < 0, F.lit(NEG_INF)).otherwise(F.lit(NAN))
-    return ratio(num, den, inf)
-
-
 def is_number(c: str | Column) -> Column:
     """True when a double is neither null nor NaN."""
     c = col(c)
@@ -75,8 +69,3 @@ def order_key(score: str | Column) -> Column:
     s = F.when(s == 0.0, F.lit(0.0)).otherwise(s)
     bits = F.java_method(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), s).cast("long")
     return F.when(bits < 0, bits.bitwiseXOR(F.lit(0x7FFFFFFFFFFFFFFF))).otherwise(bits)
-
-
-def label_text(label: str | Column) -> Column:
-    """A class label written as a double ('1.0'), as used in metric keys."""
-    return col(label).cast("double").cast("string")

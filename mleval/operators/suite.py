@@ -23,13 +23,6 @@ from mleval.functions.keys import metric_key
 from mleval.operators import binary, multiclass, multilabel, ranking, regression
 from mleval.operators.joins import join_on
 
-FAMILY_METRICS = {
-    "regression": regression.METRICS,
-    "binary": ("areaUnderROC", "areaUnderPR"),
-    "multiclass": multiclass.METRICS,
-    "multilabel": multilabel.METRICS,
-    "ranking": ranking.METRICS,
-}
 # Default objective of each evaluator family (what a bare `evaluate` returns).
 DEFAULT_OBJECTIVE = {
     "regression": "rmse",
@@ -62,10 +55,6 @@ def larger_is_better(metric: str) -> bool:
     return metric not in SMALLER_IS_BETTER
 
 
-def larger_is_better_col(metric: Column) -> Column:
-    return ~metric.isin(*SMALLER_IS_BETTER)
-
-
 def _long(wide: DataFrame, by: Sequence[str], metrics: Sequence[str], prefix: str, label_col: str | None = None) -> DataFrame:
     """Unpivot metric columns into (by..., key, metric, label, value)."""
     label = F.col(label_col).cast("double") if label_col else F.lit(None).cast("double")

@@ -118,3 +118,11 @@ def test_discover_labels_scalar_and_array(spark):
     assert sorted((r.g, str(r.label)) for r in discover_labels(scalar, "label", ["g"]).collect()) == [("a", "1.0"), ("b", "nan")]
     arrays = spark.createDataFrame([("a", [1.0, 2.0]), ("a", [2.0]), ("a", None), ("a", [])], "g string, label array<double>")
     assert sorted(r.label for r in discover_labels(arrays, "label", ["g"]).collect()) == [1.0, 2.0]
+
+
+def test_random_folds_cover_range(spark, line_rows):
+    from mleval.operators.selection import random_folds
+
+    folds = random_folds(line_rows.select("row_id"), k=4, seed=3)
+    values = {r.fold for r in folds.collect()}
+    assert values <= {0, 1, 2, 3} and len(values) > 1 and folds.count() == line_rows.count()

@@ -154,3 +154,10 @@ def test_tracking_root_resolution():
     assert os.path.isdir(first) and resolve_root(local) == first  # one folder per session
     with pytest.raises(ValueError):
         resolve_root(_Session({"spark.master": "yarn"}))
+
+
+def test_objective_per_run_from_suite(spark, sf001, tracking_root):
+    result = scored.regression_suite_tracked(spark, sf001, tracking_root)
+    objectives = scored.run_objectives(result, "regression").collect()
+    assert objectives and all(o.metric == "rmse" and o.larger_is_better is False for o in objectives)
+    assert len({o.run_id for o in objectives}) == len(objectives) == result.select("run_id").distinct().count()

@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mleval.llm.decontamination import benchmark_overlaps
+from mleval.llm.frames import shared_folder
+from mleval.llm.line_dedup import drop_common_lines
 from mleval.llm.near_duplicates import near_duplicates
+from mleval.llm.quality import FEATURES, quality_rules
+from mleval.llm.secrets import RULES, scan_versions
 from mleval.sources.tables import read_table
 
 
@@ -18,3 +23,46 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word
     shingles; the document with the smallest id of each group is kept."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, threshold_percent=85)
+
+
+def common_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the lines that three or more of them share, as counts
+    and a digest of the remaining text."""
+    cleaned = drop_common_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id",
+        F.col("lines_before").alias("n_lines"),
+        F.col("lines_dropped").alias("n_dropped"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"),
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, each taken as the only version of a file;
+    the ledger of this run starts empty."""
+    versions = read_table(spark, data_dir, "documents")
+    found = scan_versions(versions, shared_folder(spark, "secret-ledger"), path_col="doc_id")
+    count = lambda kind: F.size(F.filter("findings", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    spans = F.array_join(F.transform("findings", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *[count(rule.kind) for rule in RULES], F.sha2(spans.cast("binary"), 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality features of every document and whether to keep it; the host of
+    a document is its source."""
+    judged = quality_rules(read_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *FEATURES, "base_failed", "kept", "boilerplate_words")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which ones."""
+    found = benchmark_overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    items = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(items.cast("binary"), 256).alias("items_sha256"),
+        "contaminated",
+    )

@@ -7,15 +7,20 @@ returns one row per document or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mleval.llm import bpe, toxicity
 from mleval.llm.decontamination import benchmark_overlaps
 from mleval.llm.frames import shared_folder
 from mleval.llm.line_dedup import drop_common_lines
+from mleval.llm.main_text import extract_main_text
 from mleval.llm.near_duplicates import near_duplicates
 from mleval.llm.quality import FEATURES, quality_rules
 from mleval.llm.secrets import RULES, scan_versions
+from mleval.llm.token_files import read_token_files, write_token_files
 from mleval.sources.tables import read_table
 
 
@@ -66,3 +71,45 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items.cast("binary"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled
+    ones; the hash of the id sets the rest aside to measure the scores."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = toxicity.score(docs, toxicity.fit(docs, labels.filter(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")
+
+
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def tokenizer_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level BPE ids of every document and the text they decode to, as
+    digests."""
+    file = tokenizer_path("byte_bpe_50k.json")
+    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), file).drop("text")
+    decoded = bpe.decode(encoded, file)
+    return decoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def token_file_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files, read them back, and
+    report the place and a checksum of every document."""
+    folder = shared_folder(spark, "token-files")
+    write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_path("word_bpe_49k.json"), end_id=2)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

@@ -86,8 +86,8 @@ def quality_rules(
     host hold it and these are more than `line_share_percent` of the host's
     texts. Texts are counted by content, so exact copies count once and are
     left to de-duplication, and the document with the smallest id that holds a
-    line keeps it, so that one of a group of near copies always stays. Lines are equal if their words are, with A-Z
-    lower-cased.
+    line keeps it, so that one of a group of near copies always stays. Lines
+    are equal if their words are, with A-Z lower-cased.
 
     Returns one row per input row: the id; `n_words`, `word_chars` (code
     points in words), `n_symbols` (#*$%&|<>), `n_dup_lines` (lines with a word

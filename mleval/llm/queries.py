@@ -19,6 +19,7 @@ from mleval.llm.line_dedup import drop_common_lines
 from mleval.llm.main_text import extract_main_text
 from mleval.llm.near_duplicates import near_duplicates
 from mleval.llm.quality import FEATURES, quality_rules
+from mleval.llm.repeated_passages import remove_repeated_passages
 from mleval.llm.secrets import RULES, scan_versions
 from mleval.llm.token_files import read_token_files, write_token_files
 from mleval.sources.tables import read_table
@@ -113,3 +114,10 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     texts = extract_main_text(read_table(spark, data_dir, "pages"))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without runs of 35 words that occur more than once, as counts
+    and a digest of the remaining words."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

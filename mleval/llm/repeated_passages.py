@@ -1,9 +1,9 @@
 """Removing passages that repeat word for word, by prefix-partitioned suffix
 trees.
 
-A suffix is the text from some word on, read in blocks of words. Sorting
-suffixes lays out their tree: neighbours that agree for some length lie under
-one inner node of that depth. The sorted order is cut into groups of similar
+A suffix is the text from some word on. It is read at growing depths, and a
+hash stands for all its words up to there. Sorting suffixes lays out their
+tree: neighbours that agree to some depth lie under one inner node. The sorted order is cut into groups of similar
 size, each of which holds the suffixes below a few prefixes; where a prefix is
 frequent, longer ones divide it. Each group becomes a subtree of its own. Its
 inner nodes at the depth of a whole window are the repeated passages.
@@ -71,22 +71,27 @@ def _anchors(window: int, block: int):
 
 def _suffixes(window: int, block: int):
     """Suffixes whose window contains a recurring block: the text, the first
-    word, and the hashes of the window's blocks in reading order."""
-    offsets = [*range(0, window - block, block), window - block]
+    word, and the path in the tree, which is the hashes of the first block, of
+    two blocks and of the whole window."""
 
     def run(batches):
-        for batch in text_slices(batches):
+        # further copies of a text are left out; where ids are null they may stay, as copies repeat anyway
+        owners = (b.filter(pc.fill_null(pc.equal(b.column("doc_id"), b.column("owner")), True)) for b in batches)
+        for batch in text_slices(owners):
             words = split_words(batch.column("text"))
-            blocks, starts, least = _smallest_blocks(hash_words(words), words.first, window, block)
+            hashes = hash_words(words)
+            _, starts, least = _smallest_blocks(hashes, words.first, window, block)
             text = np.searchsorted(words.first, starts, side="right") - 1
             known = batch.column("anchors")
             borders = np.searchsorted(text, np.arange(batch.num_rows + 1))
             chosen = [np.isin(least[a:b], known[i].values.to_numpy().view(U)) for i, (a, b) in enumerate(zip(borders[:-1], borders[1:]))]
             own = np.concatenate(chosen) if chosen else np.zeros(0, bool)
             starts, text = starts[own], text[own]
-            path = np.stack([(blocks[starts + o] >> U(32)).astype(">u4") for o in offsets], axis=1)
+            path = np.empty(len(starts), dtype=[("one", ">u4"), ("two", ">u4"), ("all", ">u8")])
+            for part, depth, shift in (("one", block, 32), ("two", 2 * block, 32), ("all", window, 0)):
+                path[part] = window_hashes(hashes, depth)[starts] >> U(shift) if len(starts) else 0
             columns = [batch.column(c).to_numpy()[text] for c in TEXT]
-            binary = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * len(offsets)), len(starts), [None, pa.py_buffer(path.tobytes())])
+            binary = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(starts), [None, pa.py_buffer(path.tobytes())])
             arrays = [*map(pa.array, columns), pa.array((starts - words.first[text]).astype(np.int32)), binary.cast(pa.binary())]
             yield pa.RecordBatch.from_arrays(arrays, names=[*TEXT, "start", "path"])
 
@@ -155,15 +160,16 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     # a text that occurs several times is represented by the row with the smallest id
     unique = found.groupBy(*TEXT).agg(F.count("*").alias("copies"), F.min("doc_id").alias("owner"), F.first("anchors").alias("anchors"))
     unique = stored(unique, "texts")
-    places = unique.select(*TEXT, "owner", F.explode("anchors").alias("anchor"))
+    places = unique.select(*TEXT, F.explode("anchors").alias("anchor"))
     recurring = places.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    repeats = places.join(recurring, "anchor").groupBy(*TEXT, "owner").agg(F.collect_set("anchor").alias("anchors"))
+    repeats = places.join(recurring, "anchor").groupBy(*TEXT).agg(F.collect_set("anchor").alias("anchors"))
 
-    sources = texts.join(repeats, TEXT).filter(F.col("doc_id").eqNullSafe(F.col("owner"))).select(*TEXT, "text", "anchors")
+    # the texts are shuffled once for both joins
+    sources = texts.join(repeats, TEXT).join(unique.select(*TEXT, "owner"), TEXT)
     suffixes = sources.mapInArrow(_suffixes(window, block), "text1 long, text2 long, start int, path binary")
     subtrees = suffixes.repartitionByRange("path").sortWithinPartitions("path")
     nodes = subtrees.mapInArrow(_deep_nodes, "text1 long, text2 long, start int")
-    starts = stored(nodes.groupBy(*TEXT).agg(F.collect_set("start").alias("starts")), "repeated-runs")
+    starts = nodes.groupBy(*TEXT).agg(F.collect_set("start").alias("starts"))
 
     marks = unique.select(*TEXT, "copies").join(starts, TEXT, "left").filter("copies > 1 or starts is not null")
     marked = texts.join(marks, TEXT, "left").select("doc_id", "text", F.coalesce("copies", F.lit(1)).alias("copies"), "starts")

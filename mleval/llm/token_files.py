@@ -17,8 +17,11 @@ import os
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from tokenizers import Tokenizer
 
 from mleval.llm.pieces import PieceTable
 from mleval.llm.words import text_slices
@@ -59,6 +62,18 @@ def read_ids(levels: list[dict[str, bytes]], places: np.ndarray) -> np.ndarray:
     return out
 
 
+def encode_words(tokenizer, words: list[bytes]) -> list[list[int]]:
+    """Ids of each word. All words are encoded as one text, which is faster;
+    the offsets of the tokens tell whose they are."""
+    texts = [w.decode() for w in words]
+    encoding = tokenizer.encode(" ".join(texts), add_special_tokens=False)
+    begin = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    places = np.array(encoding.offsets, dtype=np.int64).reshape(-1, 2)[:, 0]
+    borders = np.searchsorted(places, begin)
+    ids = encoding.ids
+    return [ids[a:b] for a, b in zip(borders[:-1], borders[1:])]
+
+
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
@@ -73,15 +88,12 @@ def write_token_files(
         model = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary, which no data make larger
 
     def run(batches):
-        from pyspark import TaskContext
-        from tokenizers import Tokenizer
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer, shard, segment = Tokenizer.from_str(model.value), TaskContext.get().partitionId(), 0
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        table = PieceTable(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
-        names, sizes, waiting = [], [], []
+        table = PieceTable(lambda words: encode_words(tokenizer, words))
+        names, sizes, waiting, total = [], [], [], 0
 
         def flush():
             ids = np.concatenate(waiting)
@@ -90,24 +102,22 @@ def write_token_files(
             return pa.RecordBatch.from_pylist([row], schema=layout)
 
         for batch in text_slices(batches):
-            # bytes.split() knows ASCII white space only
-            texts = [[w.decode() for w in (t or "").encode().split()] for t in batch.column("text").to_pylist()]
+            texts = [(t or b"").split() for t in batch.column("text").cast(pa.binary()).to_pylist()]  # at ASCII white space
             ids, starts = table.encode_texts(texts)
             for name, a, b in zip(batch.column("doc_id").to_pylist(), starts[:-1], starts[1:]):
                 names.append(name)
                 sizes.append(int(b - a) + 1)
                 waiting.append(np.append(ids[a:b], np.uint32(end_id)))
-                if sum(sizes) >= SEGMENT_IDS:
+                total += sizes[-1]
+                if total >= SEGMENT_IDS:
                     yield flush()
-                    segment += 1
+                    segment, total = segment + 1, 0
         if names:
             yield flush()
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
     schema = f"shard int, segment int, ids long, levels {LEVELS}, doc_ids array<{kind}>, sizes array<long>"
-    from pyspark.sql.pandas.types import to_arrow_schema
-
     layout = to_arrow_schema(docs.sparkSession.createDataFrame([], schema).schema)
     texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(run, schema).write.parquet(folder)
 

@@ -24,7 +24,7 @@ from mleval.llm.frames import stored
 from mleval.llm.words import ALPHANUMERIC, U, hash_words, mix, split_words, text_slices
 
 #: Examples in a block of the index.
-BLOCK = 64
+BLOCK = 1024
 #: Lengths in bytes of the beginnings of words, and how many occurrences count.
 BEGINNINGS = range(3, 9)
 OCCURRENCES = 3
@@ -79,7 +79,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes, owners = [hash_words(found)], [text]
     for n in BEGINNINGS:
         longer = size > n
-        hashes.append(mix((lanes[longer] & U((1 << 8 * n) - 1)) + U(n) * U(0x9FB21C651E98DF25)))
+        hashes.append(mix((lanes[longer] & U((1 << 8 * n) - 1)) + U(n << 56)))
         owners.append(text[longer])
     return np.concatenate(hashes), np.concatenate(owners)
 

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mleval.functions.columns import ratio
+from mleval.operators.joins import join_on
 from mleval.operators.materialize import materialize
 from mleval.operators.prefix import running_totals_desc
 
@@ -146,16 +147,22 @@ def binned_areas(
 ) -> DataFrame:
     """Approximate ROC and PR areas from at most about `num_bins` thresholds.
 
-    Consecutive distinct scores in descending order are merged into bins of
-    about 1/num_bins of the group's rows: a score belongs to the bin in which
-    its first row falls. Each bin acts as one threshold (the running totals at
-    its last score). With no more distinct scores than bins the result is
-    exact. Bin totals per group are bounded by `num_bins`, so the window over
-    bins is small whatever the data size.
+    A group with at most `num_bins` distinct scores keeps them all, so its
+    areas are exact. In others, consecutive distinct scores in descending order
+    are merged into bins of about 1/num_bins of the group's rows; a score with
+    more rows than that is a bin of its own. Each bin acts as one threshold
+    (the running totals at its last score). Bin totals per group are bounded
+    by twice `num_bins`, so the window over bins is small whatever the data
+    size.
     """
     curve = threshold_curve(score_counts(df, by, label, score), by)
+    distinct = curve.groupBy(*by).agg(F.count("*").alias("__distinct"))
+    curve = join_on(curve, distinct, list(by), "inner")
     width = F.greatest(F.col("tot_n") / float(num_bins), F.lit(1.0))
-    binned = curve.withColumn("__bin", F.floor((F.col("cum_n") - F.col("n")) / width))
+    # lighter scores that start in the same stretch come before a heavy one, those after it start in a later stretch
+    merged = 2 * F.floor((F.col("cum_n") - F.col("n")) / width) + F.when(F.col("n") >= width, 1).otherwise(0)
+    few = F.col("__distinct") <= num_bins
+    binned = curve.withColumn("__bin", F.when(few, F.col("cum_n").cast("long")).otherwise(merged))
     bins = binned.groupBy(*by, "__bin").agg(
         F.max("cum_pos").alias("cum_pos"),
         F.max("cum_neg").alias("cum_neg"),

@@ -80,6 +80,17 @@ class SuiteEvaluator(Evaluator):
             kwargs["probability"] = prob
         return evaluate(dataset, family, [], self._get(self.metricPrefix), **kwargs)
 
+    def _settings_used(self) -> dict:
+        """The columns and options of this evaluator, by their Spark names."""
+        family = self._get(self.family)
+        prediction = "rawPredictionCol" if family == "binary" else "predictionCol"
+        used = {"metricName": self.objective_name(), "labelCol": self._get(self.labelCol), prediction: self._get(self.predictionCol)}
+        if self._get(self.weightCol):
+            used["weightCol"] = self._get(self.weightCol)
+        if family == "ranking":
+            used["k"] = self._get(self.k)
+        return used
+
     def _evaluate(self, dataset: DataFrame) -> float:
         suite = self.suite(dataset)
         run_id = self._get(self.runId)
@@ -90,7 +101,7 @@ class SuiteEvaluator(Evaluator):
             batch = new_batch_id()
             target = store.log_metrics(suite.withColumn("run_id", F.lit(run_id)).select("run_id", "key", "value"), batch_id=batch)
             suite = dataset.sparkSession.read.parquet(target).select("key", "metric", "label", "value")
-            settings = evaluator_settings(self._get(self.family), metricName=self.objective_name())
+            settings = evaluator_settings(self._get(self.family), **self._settings_used())
             runs = dataset.sparkSession.createDataFrame([(run_id,)], "run_id STRING")
             store.log_params(settings_rows(runs, settings), batch_id=batch)
         metric = self.objective_name()

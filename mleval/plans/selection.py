@@ -41,7 +41,6 @@ from mleval.sources.tables import read_table
 REG_PARAMS = (0.0, 1000.0, 10000.0)
 FOLDS = (0, 1, 2)
 PROJECT = "ridge-line-selection"
-REFIT_NOTES = "model fit on all usable rows with the best hyperparameters found through cross-validation"
 SUITE = regression.METRICS
 RUN_SCHEMA = (
     "run_id STRING, project STRING, name STRING, sweep_id STRING, candidate INT, fold INT, "
@@ -59,13 +58,27 @@ def _base36(n: int, width: int = 8) -> str:
 
 
 def derived_id(*parts) -> str:
-    """Stable 8-character base-36 id from the given parts."""
+    """Stable 25-character base-36 id from the given parts, a whole md5's worth
+    of bits, so that generated runs never share an id."""
     digest = hashlib.md5("|".join(str(p) for p in parts).encode()).hexdigest()
-    return _base36(int(digest[:12], 16))
+    return _base36(int(digest, 16), 25)
 
 
-def sweep_id_for(data_dir: str, reg_params, folds, x: str = "x", label: str = "label") -> str:
-    return "sw-" + derived_id("ridge-line", data_dir, tuple(reg_params), tuple(folds), x, label)
+def data_fingerprint(rows: DataFrame) -> str:
+    """Changes with any row's content, not with the order of the rows."""
+    row_hash = F.xxhash64(*rows.columns).cast("decimal(20,0)")
+    count, total = rows.agg(F.count("*"), F.sum(row_hash)).first()
+    return f"{count}:{total}"
+
+
+def refit_notes(candidate: int, metric: str, mean: float, folds) -> str:
+    """What the best run of a sweep is, for readers of the runs table."""
+    return f"candidate {candidate}, mean {metric} {mean:.6g} over {len(folds)} folds, refit on all folds"
+
+
+def sweep_id_for(data_dir: str, rows: DataFrame, reg_params, folds, x: str = "x", label: str = "label") -> str:
+    """Same id, and so a resumed sweep, only for the same data and grid."""
+    return "sw-" + derived_id("ridge-line", data_dir, data_fingerprint(rows), tuple(reg_params), tuple(folds), x, label)
 
 
 # ---------------------------------------------------------------------------
@@ -242,8 +255,9 @@ def ridge_line_cross_validation(
             ("cv_summary", summary.withColumn("sweep_id", F.lit(sweep_id)).withColumn("metric", F.lit("rmse"))),
         ]
     )
+    notes = refit_notes(best, "rmse", means[best], folds)
     refit_states = [
-        (best_run, project, "RidgeLineRegression-best", sweep_id, best, None, ["best"], REFIT_NOTES, status, at)
+        (best_run, project, "RidgeLineRegression-best", sweep_id, best, None, ["best"], notes, status, at)
         for status, at in (("running", refit_started), ("finished", dt.datetime.now(dt.timezone.utc)))
     ]
     store.log_runs(spark.createDataFrame(refit_states, RUN_SCHEMA + ", logged_at TIMESTAMP"))
@@ -278,7 +292,7 @@ def run_ridge_sweep(spark: SparkSession, data_dir: str, tracking_root: str | Non
     store = TrackingStore(spark, tracking_root)
     raw = read_table(spark, data_dir, "train_rows")
     rows = usable_rows(raw)
-    sweep = sweep_id_for(data_dir, REG_PARAMS, FOLDS)
+    sweep = sweep_id_for(data_dir, rows, REG_PARAMS, FOLDS)
     # The quarantine write is an independent job: run it beside the sweep.
     with ThreadPoolExecutor(max_workers=1) as pool:
         quarantined = pool.submit(inheritable_thread_target(spark)(store.quarantine), rejected_training_rows(raw))

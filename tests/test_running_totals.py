@@ -132,3 +132,17 @@ def test_ungrouped_running_totals(spark, window_limit):
     df = spark.createDataFrame(rows, "score double, v double")
     got = {r.score: r.cum_v for r in running_totals_desc(df, [], "score", ["v"], max_window_rows=window_limit).collect()}
     assert got == {s: sum(v2 for s2, v2 in rows if s2 >= s) for s, _ in rows}
+
+
+def test_binned_areas_keep_heavy_and_few_scores(spark):
+    two = spark.createDataFrame([("r", 1.0 if i < 250 else 0.0, 0.9 if i == 999 else 0.5) for i in range(1000)], "run_id string, label double, score double")
+    exact, binned = binary.binary_areas(two, ["run_id"]).first(), binary.binned_areas(two, ["run_id"]).first()
+    assert (binned.area_under_roc, binned.area_under_pr) == (exact.area_under_roc, exact.area_under_pr)
+
+    # 3,000 light scores around one that holds half of the rows
+    rows = [("r", float(i % 3 == 0), i / 3000) for i in range(3000)] + [("r", float(i % 2), 0.50001) for i in range(3000)]
+    heavy = spark.createDataFrame(rows, "run_id string, label double, score double")
+    exact, binned = binary.binary_areas(heavy, ["run_id"]).first(), binary.binned_areas(heavy, ["run_id"]).first()
+    share = sum(r[1] for r in rows) / len(rows)
+    bound = 1 / (1000 * min(share, 1 - share))
+    assert abs(binned.area_under_roc - exact.area_under_roc) <= bound and abs(binned.area_under_pr - exact.area_under_pr) <= 2 * bound

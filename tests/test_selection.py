@@ -126,3 +126,16 @@ def test_random_folds_cover_range(spark, line_rows):
     folds = random_folds(line_rows.select("row_id"), k=4, seed=3)
     values = {r.fold for r in folds.collect()}
     assert values <= {0, 1, 2, 3} and len(values) > 1 and folds.count() == line_rows.count()
+
+
+def test_sweep_on_changed_data_gets_new_scores(spark, tmp_path):
+    from mleval.plans.selection import run_ridge_sweep
+
+    def sweep(slope):
+        rows = [(i, float(i), slope * i + i % 5, i % 3) for i in range(90)]
+        spark.createDataFrame(rows, "row_id long, x double, label double, fold int").write.mode("overwrite").parquet(str(tmp_path / "train_rows.parquet"))
+        result = run_ridge_sweep(spark, str(tmp_path), str(tmp_path / "tracking"))
+        return result.sweep_id, [r["mean_rmse"] for r in result.summary.orderBy("candidate").collect()]
+
+    first, again, changed = sweep(2.0), sweep(2.0), sweep(50.0)
+    assert first == again and first[0] != changed[0] and first[1] != changed[1]

@@ -56,16 +56,3 @@ def hash_fold(c: str | Column, k: int) -> Column:
 def hash_fraction(c: str | Column) -> Column:
     """md5-based pseudo-uniform value in [0, 1) of a key."""
     return hash_unit(c) / F.lit(float(2**32))
-
-
-def order_key(score: str | Column) -> Column:
-    """Signed 64-bit integer that sorts exactly like the double `score`.
-
-    The IEEE-754 bit pattern of a non-negative double already sorts like the
-    value; for negative doubles the 63 low bits are flipped. -0.0 is folded
-    into 0.0 so that both land in the same group, as Spark's grouping does.
-    """
-    s = col(score)
-    s = F.when(s == 0.0, F.lit(0.0)).otherwise(s)
-    bits = F.java_method(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), s).cast("long")
-    return F.when(bits < 0, bits.bitwiseXOR(F.lit(0x7FFFFFFFFFFFFFFF))).otherwise(bits)

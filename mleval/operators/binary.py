@@ -28,8 +28,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mleval.functions.columns import ratio
-from mleval.operators.joins import join_on
-from mleval.operators.materialize import materialize
 from mleval.operators.prefix import running_totals_desc
 
 
@@ -58,10 +56,8 @@ def threshold_curve(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per (group, threshold): own counts, running totals and group totals.
 
     Columns: by..., score, pos, neg, n, cum_pos, cum_neg, cum_n, tot_pos, tot_neg, tot_n.
-    The per-score table is read by three branches of the plan, so it is
-    materialised once.
     """
-    return running_totals_desc(materialize(counts), by, "score", ["pos", "neg", "n"])
+    return running_totals_desc(counts, by, "score", ["pos", "neg", "n"])
 
 
 def _roc_term():
@@ -144,6 +140,7 @@ def binned_areas(
     label: str = "label",
     score: str = "score",
     num_bins: int = 1000,
+    weight: str | None = None,
 ) -> DataFrame:
     """Approximate ROC and PR areas from at most about `num_bins` thresholds.
 
@@ -155,13 +152,12 @@ def binned_areas(
     by twice `num_bins`, so the window over bins is small whatever the data
     size.
     """
-    curve = threshold_curve(score_counts(df, by, label, score), by)
-    distinct = curve.groupBy(*by).agg(F.count("*").alias("__distinct"))
-    curve = join_on(curve, distinct, list(by), "inner")
+    counts = score_counts(df, by, label, score, weight).withColumn("d", F.lit(1))
+    curve = running_totals_desc(counts, by, "score", ["pos", "neg", "n", "d"])
     width = F.greatest(F.col("tot_n") / float(num_bins), F.lit(1.0))
     # lighter scores that start in the same stretch come before a heavy one, those after it start in a later stretch
     merged = 2 * F.floor((F.col("cum_n") - F.col("n")) / width) + F.when(F.col("n") >= width, 1).otherwise(0)
-    few = F.col("__distinct") <= num_bins
+    few = F.col("tot_d") <= num_bins
     binned = curve.withColumn("__bin", F.when(few, F.col("cum_n").cast("long")).otherwise(merged))
     bins = binned.groupBy(*by, "__bin").agg(
         F.max("cum_pos").alias("cum_pos"),

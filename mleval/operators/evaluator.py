@@ -28,6 +28,11 @@ class SuiteEvaluator(Evaluator):
     probabilityCol: Param[str] = Param(Params._dummy(), "probabilityCol", "class probabilities (multiclass)", TypeConverters.toString)
     weightCol: Param[str] = Param(Params._dummy(), "weightCol", "weight column", TypeConverters.toString)
     k: Param[int] = Param(Params._dummy(), "k", "ranking cut-off", TypeConverters.toInt)
+    labelValues: Param[list[float]] = Param(Params._dummy(), "labelValues", "labels of the per-label metrics (default: those found)", TypeConverters.toListFloat)
+    beta: Param[float] = Param(Params._dummy(), "beta", "weight of recall in F-measures (multiclass)", TypeConverters.toFloat)
+    eps: Param[float] = Param(Params._dummy(), "eps", "smallest probability of the log loss (multiclass)", TypeConverters.toFloat)
+    throughOrigin: Param[bool] = Param(Params._dummy(), "throughOrigin", "r2 against zero (regression)", TypeConverters.toBoolean)
+    numBins: Param[int] = Param(Params._dummy(), "numBins", "thresholds of approximate areas, 0 for exact ones (binary)", TypeConverters.toInt)
     metricPrefix: Param[str] = Param(Params._dummy(), "metricPrefix", "prefix of recorded metric keys", TypeConverters.toString)
     runId: Param[str] = Param(Params._dummy(), "runId", "run to record metrics under", TypeConverters.toString)
     trackingRoot: Param[str] = Param(Params._dummy(), "trackingRoot", "tracking store root", TypeConverters.toString)
@@ -44,12 +49,20 @@ class SuiteEvaluator(Evaluator):
         probabilityCol=None,
         weightCol=None,
         k=10,
+        labelValues=None,
+        beta=1.0,
+        eps=1e-15,
+        throughOrigin=False,
+        numBins=0,
         metricPrefix="eval/",
         runId=None,
         trackingRoot=None,
     ):
         super().__init__()
-        self._setDefault(family="regression", labelCol="label", predictionCol="prediction", k=10, metricPrefix="eval/")
+        self._setDefault(
+            family="regression", labelCol="label", predictionCol="prediction", k=10,
+            beta=1.0, eps=1e-15, throughOrigin=False, numBins=0, metricPrefix="eval/",
+        )
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     def _get(self, p):
@@ -62,7 +75,16 @@ class SuiteEvaluator(Evaluator):
         """Every metric of the family over `dataset`, as long rows."""
         family = self._get(self.family)
         pred = self._get(self.predictionCol)
-        kwargs = dict(label=self._get(self.labelCol), weight=self._get(self.weightCol), k=self._get(self.k))
+        kwargs = dict(
+            label=self._get(self.labelCol),
+            weight=self._get(self.weightCol),
+            k=self._get(self.k),
+            labels=self._get(self.labelValues),
+            beta=self._get(self.beta),
+            eps=self._get(self.eps),
+            through_origin=self._get(self.throughOrigin),
+            num_bins=self._get(self.numBins),
+        )
         if family == "binary":
             kwargs["score"] = pred
             if dict(dataset.dtypes).get(pred) == "vector":
@@ -87,9 +109,14 @@ class SuiteEvaluator(Evaluator):
         used = {"metricName": self.objective_name(), "labelCol": self._get(self.labelCol), prediction: self._get(self.predictionCol)}
         if self._get(self.weightCol):
             used["weightCol"] = self._get(self.weightCol)
-        if family == "ranking":
-            used["k"] = self._get(self.k)
-        return used
+        own = {
+            "regression": [self.throughOrigin],
+            "binary": [self.numBins],
+            "multiclass": [self.beta, self.eps, self.probabilityCol, self.metricLabel, self.labelValues],
+            "multilabel": [self.metricLabel, self.labelValues],
+            "ranking": [self.k],
+        }[family]
+        return used | {param.name: self._get(param) for param in own if self.isDefined(param)}
 
     def _evaluate(self, dataset: DataFrame) -> float:
         suite = self.suite(dataset)

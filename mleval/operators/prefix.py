@@ -6,21 +6,11 @@ The obvious `sum().over(Window.partitionBy(group).orderBy(score))` sends every
 distinct score of a group to one task, so one model run holding a third of the
 data would run on a single core and may not fit in its memory.
 
-Instead each score is mapped to an order-preserving 64-bit key and the key is
-cut into three levels:
-
-* level 1: the top 20 bits  -> at most 2**20 buckets per group,
-* level 2: the next 22 bits -> at most 2**22 buckets per level-1 bucket,
-* level 3: the last 22 bits -> at most 2**22 distinct scores per level-2 bucket.
-
-Totals are prefix-summed level by level: small aggregated tables carry the
-offset of every bucket, and each window only ever orders the rows of one
-bucket. Every window partition is bounded by a constant, whatever the data
-size or skew, and all joins are on keys that split a hot group.
-
-When no group has more than `max_window_rows` distinct scores (checked with
-one small aggregation over the input), a single window per group already
-meets the same bound and is used instead: fewer stages, same guarantee.
+Instead the scores are dealt out by range of (group, score), so a large group
+spreads over many partitions, and every partition holds a stretch of
+consecutive scores. The totals of the stretches give the offset of each one;
+inside a stretch a window adds the scores up. Stretches get smaller with more
+shuffle partitions, whatever the data size or skew.
 """
 
 from __future__ import annotations
@@ -30,87 +20,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mleval.functions.columns import order_key
 from mleval.operators.joins import join_on
-
-_LEVEL1_SHIFT = 44
-_LEVEL2_SHIFT = 22
-# Largest window partition any plan here may create (rows of one group or bucket).
-MAX_WINDOW_ROWS = 1 << 22
+from mleval.operators.materialize import materialize
 
 
-def largest_group(df: DataFrame, by: Sequence[str]) -> int:
-    """Rows of the largest group (one small aggregation, collected)."""
-    if not by:
-        return df.count()
-    row = df.groupBy(*by).count().agg(F.max("count")).first()
-    return int(row[0] or 0)
-
-
-def running_totals_desc(
-    df: DataFrame,
-    by: Sequence[str],
-    score: str,
-    values: Sequence[str],
-    max_window_rows: int = MAX_WINDOW_ROWS,
-) -> DataFrame:
+def running_totals_desc(df: DataFrame, by: Sequence[str], score: str, values: Sequence[str]) -> DataFrame:
     """Add `cum_<v>` (sum of v over rows of the group with score >= this row's)
     and `tot_<v>` (sum of v over the group) for each value column.
 
     `df` must hold at most one row per (by, score); aggregate ties first.
-    Scores must not be null or NaN. `df` is read more than once, so pass a
-    materialised table.
+    Scores must not be null or NaN. The dealt rows are written once, because
+    the borders of the stretches come from a sample and must not change
+    between the branches that read them.
     """
-    by = list(by)
-    values = list(values)
-    if largest_group(df, by) <= max_window_rows:
-        w = Window.partitionBy(*by).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, 0)
-        wg = Window.partitionBy(*by)
-        return df.select(
-            *df.columns,
-            *[F.sum(v).over(w).alias(f"cum_{v}") for v in values],
-            *[F.sum(v).over(wg).alias(f"tot_{v}") for v in values],
-        )
-    return _leveled(df, by, score, values)
-
-
-def _leveled(df: DataFrame, by: list[str], score: str, values: list[str]) -> DataFrame:
-    keyed = (
-        df.withColumn("__u", order_key(score))
-        .withColumn("__b1", F.shiftright("__u", _LEVEL1_SHIFT))
-        .withColumn("__b2", F.shiftright("__u", _LEVEL2_SHIFT))
-    )
-    sums = [F.sum(v).alias(v) for v in values]
-
-    level2 = keyed.groupBy(*by, "__b1", "__b2").agg(*sums)
-    level1 = level2.groupBy(*by, "__b1").agg(*sums)
-
-    # Level 1: offsets of each top-level bucket within its group.
-    w1 = Window.partitionBy(*by).orderBy(F.col("__b1").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    wg = Window.partitionBy(*by)
-    level1 = level1.select(
+    by, values = list(by), list(values)
+    dealt = df.repartitionByRange(*by, F.col(score).desc()).withColumn("__stretch", F.spark_partition_id())
+    rows = materialize(dealt)
+
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("__stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = rows.groupBy(*by, "__stretch").agg(*[F.sum(v).alias(v) for v in values])
+    stretches = stretches.select(
         *by,
-        "__b1",
-        *[(F.sum(v).over(w1) - F.col(v)).alias(f"__o1_{v}") for v in values],
-        *[F.sum(v).over(wg).alias(f"tot_{v}") for v in values],
-    )
-
-    # Level 2: offsets of each second-level bucket within its group.
-    w2 = Window.partitionBy(*by, "__b1").orderBy(F.col("__b2").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    level2 = join_on(level2, level1, [*by, "__b1"]).select(
-        *by,
-        "__b1",
-        "__b2",
-        *[(F.col(f"__o1_{v}") + F.sum(v).over(w2) - F.col(v)).alias(f"__o2_{v}") for v in values],
-        *[F.col(f"tot_{v}") for v in values],
+        "__stretch",
+        *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"__before_{v}") for v in values],
+        *[F.sum(v).over(group).alias(f"tot_{v}") for v in values],
     )
 
-    # Level 3: running totals of the scores inside one second-level bucket.
-    w3 = Window.partitionBy(*by, "__b1", "__b2").orderBy(F.col("__u").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    out = join_on(keyed, level2, [*by, "__b1", "__b2"])
-    out = out.select(
+    inner = Window.partitionBy(*by, "__stretch").orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    return join_on(rows, stretches, [*by, "__stretch"]).select(
         *df.columns,
-        *[(F.col(f"__o2_{v}") + F.sum(v).over(w3)).alias(f"cum_{v}") for v in values],
+        *[(F.col(f"__before_{v}") + F.sum(v).over(inner)).alias(f"cum_{v}") for v in values],
         *[F.col(f"tot_{v}") for v in values],
     )
-    return out

@@ -11,11 +11,9 @@ label mean ybar = sum(w*y) / W:
   the denominator is sum(w y^2). A zero denominator gives -Infinity, or NaN
   when every error is 0 too.
 
-Unweighted, all five come from a single grouped aggregation: centred sums use
-Spark's numerically stable `var_pop`. Weighted centred sums need the weighted
-mean first, so a second pass joins the per-group means back; the per-group
-table is small and Spark's adaptive execution broadcasts it only once its
-measured size is below the broadcast threshold.
+All five come from a single grouped aggregation. Unweighted, centred sums use
+Spark's numerically stable `var_pop`; weighted ones are sums around a constant
+near the mean, which one small query over the labels finds first.
 """
 
 from __future__ import annotations
@@ -26,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mleval.functions.columns import NAN, NEG_INF
-from mleval.operators.joins import join_on
 
 # Metric names of the regression family, as Spark ML's evaluator names them.
 METRICS = ("rmse", "mse", "r2", "mae", "var")
@@ -80,35 +77,29 @@ def regression_metrics(
         )
 
     w = F.col(weight).cast("double")
-    if not by:
-        # One global group: its weighted mean is a single row, used as a literal.
-        total = df.agg(F.sum(w).alias("w"), F.sum(w * y).alias("wy")).first()
-        if not total["w"]:
-            return df.sparkSession.createDataFrame(
-                [], "rows BIGINT, weight_sum DOUBLE, rmse DOUBLE, mse DOUBLE, r2 DOUBLE, mae DOUBLE, var DOUBLE"
-            )
-        joined = df.withColumn("__ybar", F.lit(total["wy"] / total["w"])).withColumn("__w", F.lit(total["w"]))
-    else:
-        first = df.groupBy(*by).agg(
-            F.sum(w).alias("__w"),
-            F.sum(w * y).alias("__wy"),
-        )
-        first = first.filter(F.col("__w") > 0).withColumn("__ybar", F.col("__wy") / F.col("__w")).drop("__wy")
-        joined = join_on(df, first, by)
-    ybar = F.col("__ybar")
-    agg = joined.groupBy(*by).agg(
+    # Sums are taken around the overall mean label, which keeps their differences accurate.
+    centre = F.lit(float(df.agg(F.avg(y)).first()[0] or 0.0))
+    dy, dp = y - centre, p - centre
+    agg = df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.first("__w").alias("weight_sum"),
+        F.sum(w).alias("weight_sum"),
         F.sum(w * w).alias("__w2"),
         F.sum(w * (y - p) * (y - p)).alias("__sse"),
         F.sum(w * F.abs(y - p)).alias("__sae"),
-        F.sum(w * (y - ybar) * (y - ybar)).alias("__sst"),
-        F.sum(w * (p - ybar) * (p - ybar)).alias("__ssp"),
+        F.sum(w * dy).alias("__wy"),
+        F.sum(w * dy * dy).alias("__wyy"),
+        F.sum(w * dp).alias("__wp"),
+        F.sum(w * dp * dp).alias("__wpp"),
         F.sum(w * y * y).alias("__syy"),
-    )
+        F.min(F.when(w > 0, y)).alias("__low"),
+        F.max(F.when(w > 0, y)).alias("__high"),
+    ).filter(F.col("weight_sum") > 0)
     W = F.col("weight_sum")
     c = F.when(W - F.col("__w2") / W == 0, F.lit(NAN)).otherwise((W - 1.0) / (W - F.col("__w2") / W))
-    sst = F.col("__syy") if through_origin else c * F.col("__sst")
+    ybar = F.col("__wy") / W
+    spread = F.when(F.col("__low") == F.col("__high"), 0.0).otherwise(F.greatest(F.col("__wyy") - F.col("__wy") * ybar, F.lit(0.0)))
+    ssp = F.greatest(F.col("__wpp") - 2.0 * ybar * F.col("__wp") + W * ybar * ybar, F.lit(0.0))
+    sst = F.col("__syy") if through_origin else c * spread
     return agg.select(
         *by,
         "rows",
@@ -117,5 +108,5 @@ def regression_metrics(
         (F.col("__sse") / W).alias("mse"),
         _r2(F.col("__sse"), sst).alias("r2"),
         (F.col("__sae") / W).alias("mae"),
-        (F.col("__ssp") / W).alias("var"),
+        (ssp / W).alias("var"),
     )

@@ -1,8 +1,7 @@
 """Whole metric suites in one plan, returned as long rows.
 
 `evaluate` computes every metric of an evaluator family for every group in
-one pass over the scored rows (two for the weighted regression suite), and
-returns `(by..., key, metric, label, value)`: `label` is null except for
+one pass over the scored rows, and returns `(by..., key, metric, label, value)`: `label` is null except for
 per-label metrics, and `key` is `<prefix><metric>` or
 `<prefix><metric>:<label>` with the label written as a double. Ranking suites
 also carry a bare `k` row holding the cut-off.
@@ -88,14 +87,17 @@ def evaluate(
     eps: float = 1e-15,
     k: int = 10,
     labels: Sequence[float] | None = None,
+    num_bins: int = 0,
 ) -> DataFrame:
-    """Every metric of `family` per group, as long rows. Rows must be valid."""
+    """Every metric of `family` per group, as long rows. Rows must be valid.
+
+    `num_bins` above 0 approximates the binary areas from so many thresholds."""
     by = list(by)
     if family == "regression":
         wide = regression.regression_metrics(df, by, label, prediction, weight, through_origin)
         return _long(wide, by, regression.METRICS, prefix)
     if family == "binary":
-        wide = binary.binary_areas(df, by, label, score, weight)
+        wide = binary.binned_areas(df, by, label, score, num_bins, weight) if num_bins else binary.binary_areas(df, by, label, score, weight)
         wide = wide.withColumnRenamed("area_under_roc", "areaUnderROC").withColumnRenamed("area_under_pr", "areaUnderPR")
         return _long(wide, by, ("areaUnderROC", "areaUnderPR"), prefix)
     if family == "ranking":

@@ -81,9 +81,9 @@ def open_runs_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs whose current status is still running: start, last activity in
     any log, and number of metric points logged."""
     runs = _runs(spark, data_dir).filter(F.col("status") == "running")
-    metrics = read_table(spark, data_dir, "metric_log").distinct()
-    activity = metrics.groupBy("run_id").agg(F.count(F.lit(1)).alias("points"), F.max("logged_at").alias("__m"))
-    out = join_on(runs, activity, ["run_id"], "left")
+    metrics = read_table(spark, data_dir, "metric_log").join(runs.select("run_id"), "run_id", "left_semi")
+    activity = metrics.distinct().groupBy("run_id").agg(F.count(F.lit(1)).alias("points"), F.max("logged_at").alias("__m"))
+    out = runs.join(activity, "run_id", "left")
     return out.select(
         "run_id",
         "project",
@@ -182,8 +182,8 @@ def run_objective_scores(runs: DataFrame, metric_log: DataFrame, skip_nan: bool
     run_key = obj.groupBy("run_id").agg(F.max("key").alias("objective_key"))
     scores = latest_metric_value(obj, skip_nan=skip_nan)
     scores = scores.groupBy("run_id").agg(F.max(F.struct("logged_at", "value")).alias("__s"))
-    out = join_on(runs, run_key, ["run_id"], "left")
-    out = join_on(out, scores.select("run_id", F.col("__s.value").alias("score")), ["run_id"], "left")
+    out = runs.join(run_key, "run_id", "left")
+    out = out.join(scores.select("run_id", F.col("__s.value").alias("score")), "run_id", "left")
     return out
 
 
@@ -200,7 +200,7 @@ def candidate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("score").alias("mean"),
         F.stddev_pop("score").alias("std"),
     )
-    summary = join_on(summary, sweep_key, ["sweep_id"], "left")
+    summary = summary.join(sweep_key, "sweep_id", "left")
     key = F.coalesce("__key", "__sweep_key")
     metric = F.regexp_replace(key, "^eval/", "")
     return summary.select(
@@ -244,7 +244,7 @@ def best_tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("sweep_id")
         .agg(F.min("candidate").alias("tagged_candidate"))
     )
-    out = join_on(best, tagged, ["sweep_id"], "full")
+    out = best.join(tagged, "sweep_id", "full")
     agrees = F.coalesce(F.col("best_candidate") == F.col("tagged_candidate"), F.lit(False))
     return out.select("sweep_id", "best_candidate", "tagged_candidate", agrees.alias("agrees"))
 
@@ -262,12 +262,12 @@ def refit_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = candidate_summary(spark, data_dir)
     sweep_metric = summary.groupBy("sweep_id").agg(F.max("metric").alias("metric"))
     cv_mean = summary.select("sweep_id", "candidate", F.col("mean").alias("cv_mean"))
-    out = join_on(refit, sweep_metric, ["sweep_id"], "inner")
-    out = join_on(out, cv_mean, ["sweep_id", "candidate"], "left")
+    out = refit.join(sweep_metric, "sweep_id", "inner")
+    out = out.join(cv_mean, ["sweep_id", "candidate"], "left")
     metric_log = read_table(spark, data_dir, "metric_log").filter(F.col("key").startswith("train/"))
     train = latest_metric_value(metric_log, skip_nan=True).select("run_id", "key", F.col("value").alias("train_score"))
     out = out.withColumn("key", F.concat(F.lit("train/"), F.col("metric")))
-    out = join_on(out, train, ["run_id", "key"], "left")
+    out = out.join(train, ["run_id", "key"], "left")
     out = out.filter(F.col("train_score").isNotNull() & F.col("cv_mean").isNotNull())
     return out.select(
         "sweep_id", "run_id", "candidate", "metric", "train_score", "cv_mean", (F.col("train_score") - F.col("cv_mean")).alias("gap")
@@ -296,8 +296,8 @@ def sweep_completion_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("sweep_id")
         .agg(F.count(F.lit(1)).alias("refit_runs"))
     )
-    out = join_on(agg, finished_cells, ["sweep_id"], "left")
-    out = join_on(out, refits, ["sweep_id"], "left")
+    out = agg.join(finished_cells, "sweep_id", "left")
+    out = out.join(refits, "sweep_id", "left")
     complete = F.coalesce(F.col("__cells"), F.lit(0)) == F.col("candidates") * F.col("folds")
     return out.select(
         "sweep_id", "candidates", "folds", "runs", "finished", "failed", "crashed", "running",
@@ -318,7 +318,7 @@ def sweep_param_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     give several rows, runs without the key a null value."""
     cv = cv_runs(_runs(spark, data_dir)).select("run_id", "sweep_id", "candidate")
     reg = _run_param(read_table(spark, data_dir, "param_log"), F.col("key").endswith(".regParam"))
-    out = join_on(cv, reg, ["run_id"], "left")
+    out = cv.join(reg, "run_id", "left")
     return out.groupBy("sweep_id", "candidate", "value_json").agg(F.count(F.lit(1)).alias("runs"))
 
 
@@ -328,11 +328,11 @@ def sweep_varying_params(spark: SparkSession, data_dir: str) -> DataFrame:
     cv = cv_runs(_runs(spark, data_dir)).select("run_id", "sweep_id")
     params = latest_param_values(read_table(spark, data_dir, "param_log").filter(F.col("value_json").isNotNull()))
     sweep_size = cv.groupBy("sweep_id").agg(F.count(F.lit(1)).alias("__runs"))
-    per_key = join_on(cv, params.select("run_id", "key", "value_json"), ["run_id"], "inner")
+    per_key = cv.join(params.select("run_id", "key", "value_json"), "run_id")
     agg = per_key.groupBy("sweep_id", "key").agg(
         F.countDistinct("value_json").alias("values"), F.countDistinct("run_id").alias("__with")
     )
-    out = join_on(agg, sweep_size, ["sweep_id"], "inner")
+    out = agg.join(sweep_size, "sweep_id", "inner")
     out = out.withColumn("missing", F.col("__runs") - F.col("__with"))
     return out.filter((F.col("values") > 1) | (F.col("missing") > 0)).select("sweep_id", "key", "values", "missing")
 
@@ -344,8 +344,8 @@ def params_metrics_join(spark: SparkSession, data_dir: str) -> DataFrame:
     metric_log = read_table(spark, data_dir, "metric_log")
     scored = run_objective_scores(cv, metric_log, skip_nan=False)
     sweep_key = scored.groupBy("sweep_id").agg(F.max("objective_key").alias("__sweep_key"))
-    out = join_on(scored, sweep_key, ["sweep_id"], "left")
-    out = join_on(out, reg, ["run_id"], "left")
+    out = scored.join(sweep_key, "sweep_id", "left")
+    out = out.join(reg, "run_id", "left")
     metric = F.regexp_replace(F.coalesce("objective_key", "__sweep_key"), "^eval/", "")
     return out.select(
         "run_id", "sweep_id", "candidate", "fold",

@@ -395,7 +395,7 @@ def log_model(spark: SparkSession, store: TrackingStore, run_id: str, model, ver
         params += [
             (run_id, f"artifact.{artifact}.{path}.class", json.dumps(cls)),
             (run_id, f"artifact.{artifact}.{path}.uid", json.dumps(uid)),
-            (run_id, f"artifact.{artifact}.{path}.params", json.dumps(params_json)),
+            (run_id, f"artifact.{artifact}.{path}.params", params_json),
         ]
     store.log_params(spark.createDataFrame(params, "run_id STRING, key STRING, value_json STRING"), batch_id=batch)
     return spark.read.parquet(target)

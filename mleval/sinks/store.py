@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from mleval.functions.keys import parse_metric_key
+from mleval.operators.materialize import shared_root
 
 RUNS_SCHEMA = (
     "run_id STRING, project STRING, name STRING, sweep_id STRING, candidate INT, fold INT, "
@@ -54,21 +55,7 @@ def resolve_root(spark: SparkSession, root: str | None = None) -> str:
     configured = spark.conf.get("spark.mleval.trackingRoot", None)
     if configured:
         return configured.rstrip("/")
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    if shared:
-        return f"{shared.rstrip('/')}/mleval-tracking"
-    master = spark.conf.get("spark.master", "")
-    if master.startswith("local"):
-        # A single-machine session has no shared folder to name; keep its
-        # tracking tables in one fresh folder for the life of the session.
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="mleval-tracking-")
-        spark.conf.set("spark.mleval.trackingRoot", root)
-        return root
-    raise ValueError(
-        "No tracking root: pass one, or set spark.mleval.trackingRoot or spark.checkpoint.dir to a shared folder"
-    )
+    return f"{shared_root(spark)}/mleval-tracking"
 
 
 def new_batch_id() -> str:

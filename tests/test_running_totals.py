@@ -21,8 +21,8 @@ def brute(rows):
     return out
 
 
-@pytest.mark.parametrize("partitions,window_limit", [(1, 0), (7, 0), (3, 1 << 22)])
-def test_running_totals_match_brute_force(spark, partitions, window_limit):
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_running_totals_match_brute_force(spark, partitions):
     rng = random.Random(partitions)
     scores = set()
     rows = []
@@ -45,7 +45,7 @@ def test_running_totals_match_brute_force(spark, partitions, window_limit):
             scores.add((g, s))
             rows.append((g, s, float(rng.randrange(1, 5))))
     df = spark.createDataFrame(rows, "g string, score double, v double").repartition(partitions)
-    out = running_totals_desc(df, ["g"], "score", ["v"], max_window_rows=window_limit)
+    out = running_totals_desc(df, ["g"], "score", ["v"])
     got = {(r.g, r.score): (r.cum_v, r.tot_v) for r in out.collect()}
     expected = brute(rows)
     totals = {}
@@ -126,11 +126,10 @@ def test_binned_query_within_bound_on_tables(spark, sf001):
         assert binned[run].rows == e.rows
 
 
-@pytest.mark.parametrize("window_limit", [0, 1 << 22])
-def test_ungrouped_running_totals(spark, window_limit):
+def test_ungrouped_running_totals(spark):
     rows = [(float(s), float(v)) for s, v in [(0.3, 1), (0.9, 2), (-1.0, 3), (0.3 + 1e-12, 4), (5e8, 5)]]
     df = spark.createDataFrame(rows, "score double, v double")
-    got = {r.score: r.cum_v for r in running_totals_desc(df, [], "score", ["v"], max_window_rows=window_limit).collect()}
+    got = {r.score: r.cum_v for r in running_totals_desc(df, [], "score", ["v"]).collect()}
     assert got == {s: sum(v2 for s2, v2 in rows if s2 >= s) for s, _ in rows}
 
 

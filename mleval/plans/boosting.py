@@ -16,30 +16,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mleval.operators.boosting import curve_from_model, curve_from_records, curve_summary
-from mleval.plans.selection import derived_id, usable_rows
+from mleval.plans.selection import data_fingerprint, derived_id, usable_rows
 from mleval.sinks.store import TrackingStore, new_batch_id
 from mleval.sources.tables import read_table
 
 
 def boosting_curve_log(spark: SparkSession, data_dir: str, tracking_root: str | None = None) -> DataFrame:
     """One value per (run, split, metric, round) from replayed callback
-    histories, appended to the metrics table as step series `<split>/<metric>`."""
+    histories, appended to the metrics table as step series `<split>/<metric>`.
+    Logging the same records again replaces the series."""
     store = TrackingStore(spark, tracking_root)
-    curve = curve_from_records(read_table(spark, data_dir, "boost_log"))
+    records = read_table(spark, data_dir, "boost_log")
+    curve = curve_from_records(records)
     target = store.path("boosting_curves", f"batch={new_batch_id()}")
     curve.write.mode("overwrite").parquet(target)
     written = spark.read.parquet(target)
     store.log_metrics(
-        written.select("run_id", F.concat_ws("/", "split", "metric").alias("key"), "step", "value")
+        written.select("run_id", F.concat_ws("/", "split", "metric").alias("key"), "step", "value"),
+        batch_id=derived_id("boosting-curve", data_dir, data_fingerprint(records)),
     )
     return written
 
 
 def boosting_summary_log(spark: SparkSession, data_dir: str, tracking_root: str | None = None) -> DataFrame:
     """Rounds completed, last value, best round and best value per (run,
-    split, metric), recorded as summary metrics of each run."""
+    split, metric), recorded as summary metrics of each run. Logging the same
+    records again replaces them."""
     store = TrackingStore(spark, tracking_root)
-    summary = curve_summary(curve_from_records(read_table(spark, data_dir, "boost_log")))
+    records = read_table(spark, data_dir, "boost_log")
+    summary = curve_summary(curve_from_records(records))
     target = store.path("boosting_summaries", f"batch={new_batch_id()}")
     summary.write.mode("overwrite").parquet(target)
     written = spark.read.parquet(target)
@@ -51,7 +56,7 @@ def boosting_summary_log(spark: SparkSession, data_dir: str, tracking_root: str
     rounds = written.groupBy("run_id").agg(F.max("rounds").cast("double").alias("value")).select(
         "run_id", F.lit("num_boosted_rounds").alias("key"), "value"
     )
-    store.log_metrics(rows.unionByName(rounds))
+    store.log_metrics(rows.unionByName(rounds), batch_id=derived_id("boosting-summary", data_dir, data_fingerprint(records)))
     return written
 
 

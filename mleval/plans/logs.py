@@ -48,15 +48,16 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_registry_upsert(spark: SparkSession, data_dir: str, tracking_root: str | None = None) -> DataFrame:
     """Merge run_log into the runs table: one current row per run with its
-    latest state and first and last log times. The merged state is appended
-    as one batch; the runs view reduces all batches by the same rule, so an
-    older row never overwrites a newer state and re-merging changes nothing."""
+    latest state and first and last log times. States that the table lacks are
+    appended and its view reduces them by the same rule, so an older row never
+    overwrites a newer state and merging again adds nothing. Returns the merged
+    state of the runs in run_log."""
     store = TrackingStore(spark, tracking_root)
     current = _runs(spark, data_dir)
-    batch = new_batch_id()
-    store.log_runs(current.withColumn("logged_at", F.col("last_logged_at")), batch_id=batch)
-    written = spark.read.parquet(store.path("runs", f"batch={batch}"))
-    return written.withColumn("last_logged_at", F.col("logged_at")).select(*RUN_COLUMNS)
+    rows = store.run_rows(current.withColumn("logged_at", F.col("last_logged_at")))
+    store.append("runs", store.unseen("runs", rows))
+    merged = store.runs().join(current.select("run_id"), "run_id", "left_semi")
+    return merged.select(*RUN_COLUMNS)
 
 
 def runs_with_tag(spark: SparkSession, data_dir: str, tag: str = "baseline") -> DataFrame:
@@ -116,12 +117,7 @@ def parsed_metric_rows(metric_log: DataFrame) -> DataFrame:
 def ingest_metric_rows(store: TrackingStore, rows: DataFrame, batch_id: str | None = None) -> str:
     """Append rows (metric_log columns) that the metrics table does not hold
     yet; running again over rows already loaded adds nothing."""
-    keys = ["run_id", "key", "step", "value", "logged_at"]
-    incoming = rows.select(*keys).distinct()
-    # Only stored rows of the incoming runs can match: a semi-join on run_id
-    # shrinks the stored side before the wide anti-join.
-    existing = store.read("metrics").select(*keys).join(incoming.select("run_id").distinct(), "run_id", "left_semi")
-    fresh = join_on(incoming, existing.distinct(), keys, "left_anti")
+    fresh = store.unseen("metrics", rows.select("run_id", "key", "step", "value", "logged_at"))
     batch_id = batch_id or new_batch_id()
     target = store.path("metrics", f"batch={batch_id}")
     parsed_metric_rows(fresh).write.mode("overwrite").parquet(target)
@@ -138,13 +134,14 @@ def metric_history_ingest(spark: SparkSession, data_dir: str, tracking_root: str
 
 
 def param_config_upsert(spark: SparkSession, data_dir: str, tracking_root: str | None = None) -> DataFrame:
-    """Current configuration per run and param key, upserted into the params table."""
+    """Current configuration per run and param key, upserted into the params
+    table: only values that it lacks are added. Returns the merged values of
+    the runs in param_log."""
     store = TrackingStore(spark, tracking_root)
-    current = latest_param_values(read_table(spark, data_dir, "param_log"))
-    batch = new_batch_id()
-    target = store.path("params", f"batch={batch}")
-    current.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select("run_id", "key", "stage_class", "param", "value_json", "logged_at")
+    columns = ["run_id", "key", "stage_class", "param", "value_json", "logged_at"]
+    current = latest_param_values(read_table(spark, data_dir, "param_log")).select(*columns)
+    store.append("params", store.unseen("params", current))
+    return store.params().join(current.select("run_id", "key"), ["run_id", "key"], "left_semi").select(*columns)
 
 
 def run_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:

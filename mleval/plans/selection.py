@@ -357,7 +357,8 @@ def log_model(spark: SparkSession, store: TrackingStore, run_id: str, model, ver
     """Save `model` under the tracking root and record it as artifact
     `spark-pipeline-<run_id>` of type `model`: one row per file with size and
     sha256 (computed by a distributed binaryFile scan), and each stage's
-    class, uid and params as params of the run. Returns the file rows."""
+    class, uid and params as params of the run. `model` may also be the folder
+    of a saved PipelineModel, which stays where it is. Returns the file rows."""
     from pyspark.ml import PipelineModel
 
     artifact = f"spark-pipeline-{run_id}"
@@ -365,9 +366,12 @@ def log_model(spark: SparkSession, store: TrackingStore, run_id: str, model, ver
     if version is None:
         last = existing.agg(F.max("version")).first()[0]
         version = 0 if last is None else last + 1
-    uri = store.path("models", artifact, f"v{version}")
-    to_save = model if isinstance(model, PipelineModel) else PipelineModel(stages=[model])
-    to_save.write().overwrite().save(uri)
+    if isinstance(model, str):
+        uri, logged = model.rstrip("/"), PipelineModel.load(model)
+    else:
+        uri = store.path("models", artifact, f"v{version}")
+        logged = model if isinstance(model, PipelineModel) else PipelineModel(stages=[model])
+        logged.write().overwrite().save(uri)
     files = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(uri)
         .select(
@@ -376,7 +380,7 @@ def log_model(spark: SparkSession, store: TrackingStore, run_id: str, model, ver
             F.sha2(F.col("content"), 256).alias("sha256"),
         )
     )
-    base = F.regexp_replace(F.col("path"), r"^.*?/" + artifact + f"/v{version}/", "")
+    base = F.substring_index("path", uri.split(":")[-1].lstrip("/") + "/", -1)
     rows = files.select(
         F.lit(run_id).alias("run_id"),
         F.lit(artifact).alias("artifact"),
@@ -389,7 +393,7 @@ def log_model(spark: SparkSession, store: TrackingStore, run_id: str, model, ver
     )
     batch = new_batch_id()
     target = store.log_artifacts(rows, batch_id=batch)
-    meta = stage_metadata(to_save)
+    meta = stage_metadata(logged)
     params = []
     for path, cls, uid, params_json in meta:
         params += [

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from mleval.functions.keys import parse_metric_key
+from mleval.operators.joins import join_on
 from mleval.operators.materialize import shared_root
 
 RUNS_SCHEMA = (
@@ -100,6 +101,14 @@ class TrackingStore:
                 raise
             return self.spark.createDataFrame([], schema)
 
+    def unseen(self, table: str, rows: DataFrame) -> DataFrame:
+        """The rows that a table does not hold yet, each once. Appending them
+        makes a repeated load add nothing."""
+        rows = rows.distinct()
+        # only stored rows of the incoming runs can match, so the wide comparison reads no others
+        stored = self.read(table).select(*rows.columns).join(rows.select("run_id").distinct(), "run_id", "left_semi")
+        return join_on(rows, stored.distinct(), rows.columns, "left_anti")
+
     def append_many(self, writes: list[tuple[str, DataFrame]], batch_id: str | None = None) -> list[str]:
         """Write several independent batches at once: each is its own Spark
         job, submitted from its own driver thread so they run concurrently."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from mleval.operators.evaluator import SuiteEvaluator
@@ -48,3 +49,52 @@ def test_suite_evaluator_records_under_run(spark, tracking_root):
     assert abs(metrics["eval/rmse"] - value) < 1e-12 and {"eval/mae", "eval/r2", "eval/var", "eval/mse"} <= set(metrics)
     params = {r.key: r.value_json for r in store.params().collect()}
     assert params["RegressionEvaluator.metricName"] == '"rmse"'
+
+
+def test_suite_evaluator_records_the_settings_it_used(spark, tracking_root):
+    df = spark.createDataFrame([(1.0, 0.9, 2.0), (0.0, 0.2, 1.0), (1.0, 0.1, 1.0)], "y double, p double, w double")
+    SuiteEvaluator(
+        family="binary", labelCol="y", predictionCol="p", weightCol="w", numBins=100, runId="run-b", trackingRoot=tracking_root
+    ).evaluate(df)
+    SuiteEvaluator(
+        family="multiclass", labelCol="y", predictionCol="y", labelValues=[1.0, 5.0], beta=2.0, runId="run-c", trackingRoot=tracking_root
+    ).evaluate(df)
+    store = TrackingStore(spark, tracking_root)
+    params = {(r.run_id, r.key.split(".")[1]): r.value_json for r in store.params().collect()}
+    assert params["run-b", "labelCol"] == '"y"' and params["run-b", "weightCol"] == '"w"' and params["run-b", "numBins"] == "100"
+    assert params["run-c", "beta"] == "2.0" and params["run-c", "labelValues"] == "[1.0, 5.0]"
+    labels = {r.label for r in store.metrics(F.col("run_id") == "run-c").collect()}
+    assert labels == {None, 1.0, 5.0}
+
+
+def test_stopped_sweep_fits_only_the_missing_folds(spark, tracking_root):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+    from pyspark.ml.tuning import ParamGridBuilder
+
+    class Stops(LinearRegression):
+        """Fails after a given number of folds and counts those it fitted."""
+
+        fitted, limit = 0, 1
+
+        def fitMultiple(self, dataset, grid):
+            if Stops.fitted == Stops.limit:
+                raise RuntimeError("stopped")
+            Stops.fitted += 1
+            return super().fitMultiple(dataset, grid)
+
+    data = spark.createDataFrame([(i, float(i), 2.0 * i + i % 3) for i in range(60)], "row_id int, x double, label double")
+    data = VectorAssembler(inputCols=["x"], outputCol="features").transform(data)
+    estimator, store = Stops(solver="normal"), TrackingStore(spark, tracking_root)
+    grid = ParamGridBuilder().addGrid(estimator.regParam, [0.0, 100.0]).build()
+    sweep = lambda **more: models.cross_validate_estimator(
+        spark, data, estimator, grid, "regression", store, "sweep", "test", num_folds=3, seed=5, **more
+    )
+    with pytest.raises(RuntimeError):
+        sweep()
+    Stops.fitted, Stops.limit = 0, 9
+    result = sweep()
+    assert Stops.fitted == 2 and result.best_candidate == 0 and result.model.subModels is None
+    again = sweep(collect_sub_models=True)
+    assert Stops.fitted == 5 and [len(fold) for fold in again.model.subModels] == [2, 2, 2]
+    assert again.summary == result.summary

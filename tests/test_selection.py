@@ -106,8 +106,9 @@ def test_train_validation_split_for_any_estimator(spark, line_rows):
     from pyspark.ml.tuning import ParamGridBuilder
 
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.0, 1e6]).build()
-    suite, best = train_validation_split_estimator(spark, data, lr, grid, "regression", key="row_id")
-    assert best == 0
+    suite, model = train_validation_split_estimator(spark, data, lr, grid, "regression", key="row_id")
+    assert model.validationMetrics[0] < model.validationMetrics[1]
+    assert model.bestModel.getRegParam() == 0.0
     assert {r.candidate for r in suite.collect()} == {0, 1}
 
 

@@ -14,6 +14,8 @@ starts. Segments are ordered by document id across all files.
 from __future__ import annotations
 
 import os
+import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ from mleval.llm.words import text_slices
 
 RANK_BITS = 512
 SEGMENT_IDS = 1 << 20
+#: Punctuation between a letter or digit and white space.
+ENDING = re.compile(rb"[!#$%&*,.:;?|<>](?<=[A-Za-z0-9].)[!#$%&*,.:;?|<>]*(?=\s|$)")
 LEVELS = "array<struct<chunks:binary,continues:binary,ranks:binary>>"
 
 
@@ -62,6 +66,18 @@ def read_ids(levels: list[dict[str, bytes]], places: np.ndarray) -> np.ndarray:
     return out
 
 
+def split_text(text: bytes | None) -> list[bytes]:
+    """Words at white space, with the punctuation at their end as a word of its
+    own and ASCII letters in lower case, which leaves fewer distinct words.
+
+    Letters before a combining mark (its first byte is CC or CD) may form
+    another character in lower case, so such texts keep theirs."""
+    text = text or b""
+    if b"\xcc" not in text and b"\xcd" not in text:
+        text = text.lower()
+    return ENDING.sub(rb" \g<0>", text).split()
+
+
 def encode_words(tokenizer, words: list[bytes]) -> list[list[int]]:
     """Ids of each word. All words are encoded as one text, which is faster;
     the offsets of the tokens tell whose they are."""
@@ -74,25 +90,32 @@ def encode_words(tokenizer, words: list[bytes]) -> list[list[int]]:
     return [ids[a:b] for a, b in zip(borders[:-1], borders[1:])]
 
 
+@lru_cache(maxsize=1)
+def word_table(model: str) -> PieceTable:
+    """The words of a tokenizer. A Python worker keeps them for its next tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(model)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return PieceTable(lambda words: encode_words(tokenizer, words))
+
+
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
     """Encode every text with the `tokenizers` library, append `end_id`, and
     write all ids to `folder` in the order of the document ids.
 
-    `tokenizer_file` has to split texts at white space and drop it, so that
-    every distinct word is encoded once. Null and empty texts hold the end id
+    `tokenizer_file` has to ignore case, and to split texts at white space,
+    which it drops, and between letters and punctuation, so that every distinct
+    word is encoded once. Null and empty texts hold the end id
     only. Rows without id come first, rows with the same id follow in the
     order of their texts, and other columns are ignored."""
     with open(tokenizer_file, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary, which no data make larger
 
     def run(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, shard, segment = Tokenizer.from_str(model.value), TaskContext.get().partitionId(), 0
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        table = PieceTable(lambda words: encode_words(tokenizer, words))
+        table, shard, segment = word_table(model.value), TaskContext.get().partitionId(), 0
         names, sizes, waiting, total = [], [], [], 0
 
         def flush():
@@ -102,7 +125,7 @@ def write_token_files(
             return pa.RecordBatch.from_pylist([row], schema=layout)
 
         for batch in text_slices(batches):
-            texts = [(t or b"").split() for t in batch.column("text").cast(pa.binary()).to_pylist()]  # at ASCII white space
+            texts = [split_text(t) for t in batch.column("text").cast(pa.binary()).to_pylist()]
             ids, starts = table.encode_texts(texts)
             for name, a, b in zip(batch.column("doc_id").to_pylist(), starts[:-1], starts[1:]):
                 names.append(name)

@@ -182,3 +182,15 @@ def test_toxicity_on_held_out_rows(spark, empty):
         numbers, cosines = index.nearest(terms, dense[example][terms], 3)
         brute = sorted((-round(float(v @ dense[example]), 9), n) for n, v in dense.items() if v @ dense[example] > 0)[:3]
         assert numbers.tolist() == [n for _, n in brute] and np.allclose(cosines, [-c for c, _ in brute])
+
+
+def test_words_split_for_the_token_table_keep_their_ids():
+    from mleval.llm import token_files
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        model = file.read()
+    tokenizer, table = token_files.Tokenizer.from_str(model), token_files.word_table(model)
+    # made-up texts: combining marks, contractions, mixed and lone punctuation
+    for text in ["", "J̌. A", "it's... x'S. 'll!", "a.. b.,;c d.\n", "Hi!… ok. x. y.", "Á. İx 12. 3,4. ). ...", "STOP! #1 & co."]:
+        ids, _ = table.encode_texts([token_files.split_text(text.encode())])
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text

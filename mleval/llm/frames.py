@@ -2,39 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mleval.operators.materialize import checkpoint_dir
-
-
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new folder below `spark.checkpoint.dir` for tables of one run.
-
-    Only a local session may leave that setting out; it then gets a temporary
-    folder. The folder is removed when the application ends."""
-    root = checkpoint_dir(spark)
-    if root is None:
-        master = spark.sparkContext.master
-        if master != "local" and not master.startswith("local["):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="mleval-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    folder = f"{root}/{name}-{uuid.uuid4().hex}"
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return folder
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table that is read several times once, and read it back. This
-    cuts the lineage: a lost executor costs no recomputation."""
-    folder = shared_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+from mleval.operators.materialize import materialize as stored
+from mleval.operators.materialize import shared_folder
+
+__all__ = ["KEYS", "row_keys", "shared_folder", "stored"]
 
 
 def row_keys(id_col: str, text_col: str) -> list[Column]:

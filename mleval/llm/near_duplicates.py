@@ -23,8 +23,9 @@ from mleval.llm.components import connected_components
 from mleval.llm.frames import stored
 from mleval.llm.words import U, hash_words, mix, split_words, text_slices, window_hashes
 
-#: Shingles that one side of a comparison task holds at most, by expectation.
+#: Shingles and documents that one side of a comparison task holds at most, by expectation.
 BLOCK_SHINGLES = 400_000
+BLOCK_DOCUMENTS = 2_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -175,7 +176,8 @@ def near_duplicates(
     # compare the full sets within each clump, block by block
     sizes = nodes.groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
     members = clumps.join(sizes, "node")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    needed = F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)
+    blocks = members.groupBy("component").agg(F.ceil(needed).cast("int").alias("blocks"))
     members = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     members = members.select(F.col("node").alias("doc_id"), "component", "blocks", "block")
 

@@ -16,10 +16,13 @@ of the first r + 1 trees, evaluated with the regression suite per round.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mleval.operators.regression import regression_suite
+
 # Metrics where a larger value is better; every other boosting metric
 # (rmse, mae, logloss, error, ...) improves downwards.
 LARGER_IS_BETTER = ("auc", "aucpr", "map", "ndcg", "pre")
@@ -62,35 +65,25 @@ def curve_summary(curve: DataFrame, by: Sequence[str] = ("run_id", "split", "met
 def staged_predictions(model, df: DataFrame, features: str = "features", prefix: str = "__tree") -> DataFrame:
     """Add `staged`: array whose element r is the model's prediction after
     round r (weighted sum of the first r + 1 trees). Each tree is applied as a
-    Spark ML transform; the running sums are one array expression."""
-    out = df
-    names = []
-    for i, tree in enumerate(model.trees):
+    Spark ML transform and added to the sum of the trees before it."""
+    out, stages = df, []
+    for i, (tree, weight) in enumerate(zip(model.trees, model.treeWeights)):
         name = f"{prefix}{i}"
         out = tree.copy().setFeaturesCol(features).setPredictionCol(name).transform(out)
-        names.append(name)
-    weights = list(model.treeWeights)
-    running = []
-    acc = None
-    for w, name in zip(weights, names):
-        term = F.lit(float(w)) * F.col(name)
-        acc = term if acc is None else acc + term
-        running.append(acc)
-    return out.withColumn("staged", F.array(*running)).drop(*names)
+        own = F.lit(float(weight)) * F.col(name)
+        out = out.withColumn(name, F.col(stages[-1]) + own if stages else own)
+        stages.append(name)
+    return out.withColumn("staged", F.array(*stages)).drop(*stages)
 
 
 def curve_from_model(model, splits: dict[str, DataFrame], features: str = "features", label: str = "label") -> DataFrame:
     """Regression suite per (split, step) of a fitted GBT regressor:
-    (split, step, rows, rmse, mse, r2, mae, var)."""
-    from mleval.operators.regression import regression_metrics
-
-    parts = []
+    (split, step, rows, rmse, mse, r2, mae, var). All rounds of a split are
+    evaluated in one aggregation, which copies no rows."""
+    y = F.col(label).cast("double")
+    suites = F.array(*[regression_suite(y, F.col("staged")[i]) for i in range(len(model.treeWeights))])
+    curves = []
     for split, df in splits.items():
-        staged = staged_predictions(model, df, features)
-        long = staged.select(F.lit(split).alias("split"), F.col(label).cast("double").alias("label"), F.posexplode("staged").alias("step", "prediction"))
-        parts.append(long)
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    out = regression_metrics(rows.withColumn("step", F.col("step").cast("long")), ["split", "step"])
-    return out.drop("weight_sum")
+        steps = staged_predictions(model, df, features).agg(suites.alias("suites")).select(F.posexplode("suites").alias("step", "suite"))
+        curves.append(steps.select(F.lit(split).alias("split"), F.col("step").cast("long").alias("step"), "suite.*"))
+    return reduce(DataFrame.unionByName, curves).filter("rows > 0").drop("weight_sum")

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mleval.functions.columns import NAN, NEG_INF
@@ -37,6 +37,24 @@ def _r2(sse, sst):
     )
 
 
+def regression_suite(y: Column, p: Column, through_origin: bool = False) -> Column:
+    """Row count and unweighted metrics of one prediction column, as a struct
+    of aggregates. Many predictions can share one pass over the rows."""
+    rows = F.count(F.lit(1))
+    n = rows.cast("double")
+    sse = F.sum((y - p) * (y - p))
+    sst = F.sum(y * y) if through_origin else F.var_pop(y) * n
+    return F.struct(
+        rows.alias("rows"),
+        n.alias("weight_sum"),
+        F.sqrt(sse / n).alias("rmse"),
+        (sse / n).alias("mse"),
+        _r2(sse, sst).alias("r2"),
+        (F.sum(F.abs(y - p)) / n).alias("mae"),
+        (F.var_pop(p) + (F.avg(p) - F.avg(y)) ** 2).alias("var"),
+    )
+
+
 def regression_metrics(
     df: DataFrame,
     by: Sequence[str] = (),
@@ -53,28 +71,7 @@ def regression_metrics(
     y = F.col(label).cast("double")
     p = F.col(prediction).cast("double")
     if weight is None:
-        agg = df.groupBy(*by).agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum((y - p) * (y - p)).alias("__sse"),
-            F.sum(F.abs(y - p)).alias("__sae"),
-            F.avg(y).alias("__ybar"),
-            F.var_pop(y).alias("__vy"),
-            F.avg(p).alias("__pbar"),
-            F.var_pop(p).alias("__vp"),
-            F.sum(y * y).alias("__syy"),
-        )
-        n = F.col("rows").cast("double")
-        sst = F.col("__syy") if through_origin else F.col("__vy") * n
-        return agg.select(
-            *by,
-            "rows",
-            n.alias("weight_sum"),
-            F.sqrt(F.col("__sse") / n).alias("rmse"),
-            (F.col("__sse") / n).alias("mse"),
-            _r2(F.col("__sse"), sst).alias("r2"),
-            (F.col("__sae") / n).alias("mae"),
-            (F.col("__vp") + (F.col("__pbar") - F.col("__ybar")) ** 2).alias("var"),
-        )
+        return df.groupBy(*by).agg(regression_suite(y, p, through_origin).alias("__suite")).select(*by, "__suite.*")
 
     w = F.col(weight).cast("double")
     # Sums are taken around the overall mean label, which keeps their differences accurate.

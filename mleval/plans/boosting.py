@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mleval.operators.boosting import curve_from_model, curve_from_records, curve_summary
+from mleval.operators.materialize import materialize
 from mleval.plans.selection import data_fingerprint, derived_id, usable_rows
 from mleval.sinks.store import TrackingStore, new_batch_id
 from mleval.sources.tables import read_table
@@ -67,7 +68,7 @@ def boosting_summary_log(spark: SparkSession, data_dir: str, tracking_root: str
 
 def _gbt_parts(spark: SparkSession, data_dir: str, max_iter: int, holdout_fold: int = 0):
     raw = read_table(spark, data_dir, "train_rows")
-    rows = usable_rows(raw, columns=("row_id", "x", "z", "label", "fold"), require=("x", "z", "label"))
+    rows = materialize(usable_rows(raw, columns=("row_id", "x", "z", "label", "fold"), require=("x", "z", "label")))
     rows = VectorAssembler(inputCols=["x", "z"], outputCol="features").transform(rows)
     train = rows.filter(F.col("fold") != holdout_fold)
     valid = rows.filter(F.col("fold") == holdout_fold)

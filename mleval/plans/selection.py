@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 from mleval.functions.columns import hash_fold, hash_fraction
 from mleval.operators import regression
 from mleval.operators.joins import join_on
+from mleval.operators.materialize import materialize
 from mleval.operators.selection import (
     RidgeLineModel,
     RidgeLineRegression,
     check_folds,
     fold_lines,
     fold_moments,
-    score_with_lines,
+    holdout_suites,
 )
 from mleval.operators.suite import larger_is_better
 from mleval.sinks.store import TrackingStore, new_batch_id
@@ -166,15 +167,9 @@ def ridge_line_cross_validation(
     if pending:
         pending_folds = sorted({f for f, _ in pending})
         moments = fold_moments(rows.withColumn("__all", F.lit(0)), ["__all"], pending_folds, x, label).drop("__all")
-        lines = fold_lines(moments, [], reg_params)
-        keep = spark.createDataFrame(pending, "fold INT, candidate INT")
-        lines = join_on(lines, F.broadcast(keep), ["fold", "candidate"], "inner")
-        lines = lines.select("fold", "candidate", "reg_param", "slope", "intercept")
-        coef_rows = lines.collect()  # folds x candidates rows
-        coef_df = spark.createDataFrame(coef_rows, "fold INT, candidate INT, reg_param DOUBLE, slope DOUBLE, intercept DOUBLE")
-        scored = score_with_lines(rows, coef_df, [], x=x)
-        wide = regression.regression_metrics(scored, ["fold", "candidate"], label=label, prediction="prediction")
-        wide = join_on(wide, F.broadcast(ids), ["fold", "candidate"], "inner")
+        lines = fold_lines(moments, [], reg_params).select("fold", "candidate", "reg_param", "slope", "intercept")
+        coef_rows = [r for r in lines.collect() if (r["fold"], r["candidate"]) in pending]  # of folds x candidates rows
+        wide = join_on(holdout_suites(rows, coef_rows, x, label), F.broadcast(ids), ["fold", "candidate"], "inner")
 
         started_at = dt.datetime.now(dt.timezone.utc)
         params = []
@@ -291,7 +286,7 @@ def run_ridge_sweep(spark: SparkSession, data_dir: str, tracking_root: str | Non
 
     store = TrackingStore(spark, tracking_root)
     raw = read_table(spark, data_dir, "train_rows")
-    rows = usable_rows(raw)
+    rows = materialize(usable_rows(raw))  # the sweep reads them several times
     sweep = sweep_id_for(data_dir, rows, REG_PARAMS, FOLDS)
     # The quarantine write is an independent job: run it beside the sweep.
     with ThreadPoolExecutor(max_workers=1) as pool:
@@ -452,11 +447,10 @@ def train_validation_split_sweep(spark: SparkSession, data_dir: str, train_ratio
     rows = rows.withColumn("fold", F.when(hash_fraction("row_id") < train_ratio, F.lit(1)).otherwise(F.lit(0)))
     # "fold 0" is the validation part: lines fit on fold != 0 are the training lines.
     moments = fold_moments(rows.withColumn("__all", F.lit(0)), ["__all"], [0]).drop("__all")
-    lines = fold_lines(moments, [], REG_PARAMS)
-    scored = score_with_lines(rows, lines.select("fold", "candidate", "reg_param", "slope", "intercept"), [])
-    out = regression.regression_metrics(scored, ["candidate", "reg_param"])
+    lines = fold_lines(moments, [], REG_PARAMS).select("fold", "candidate", "slope", "intercept").collect()
     # One row per grid entry: collect them and mark the winner on the driver.
-    cands = out.select("candidate", "reg_param", F.col("rmse").alias("validation_rmse")).collect()
+    reg_param = F.element_at(F.array(*[F.lit(float(r)) for r in REG_PARAMS]), F.col("candidate") + 1)
+    cands = holdout_suites(rows, lines).select("candidate", reg_param.alias("reg_param"), F.col("rmse").alias("validation_rmse")).collect()
     usable = [r for r in cands if r.validation_rmse is not None and r.validation_rmse == r.validation_rmse]
     best = min(usable, key=lambda r: (r.validation_rmse, r.candidate)).candidate if usable else None
     return spark.createDataFrame(

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -26,39 +28,133 @@ RAW = {"script", "style", "textarea", "title"}
 #: Elements that do not end a line.
 INLINE = set("a abbr b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-#: Words in a class, id or role that mark such parts.
-MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|promo|sponsored|nav|navigation|navbar|menu|breadcrumbs?|sidebar|footer|"
-    r"cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|disqus|share|social|related)(?:$|[\s_-])",
-    re.I,
+#: Elements that end tags inside do not close, and those that hold list items of their own.
+SCOPE = {"table", "td", "th", "caption", "button", "object", "template"}
+SECTIONS = set("article aside blockquote details dl fieldset figure footer form header main menu nav ol section ul".split())
+#: What a start tag ends: elements, unless one of the second set lies between.
+PARAGRAPH, CELL, ROW = ({"p"}, SCOPE), {"td", "th", "caption"}, {"td", "th", "caption", "tr"}
+ENDS = {
+    **dict.fromkeys(SECTIONS | set("address center div figcaption h1 h2 h3 h4 h5 h6 hgroup hr p pre search summary table".split()), [PARAGRAPH]),
+    "li": [({"li"}, SCOPE | SECTIONS), PARAGRAPH],
+    **dict.fromkeys(("dt", "dd"), [({"dt", "dd"}, SCOPE | SECTIONS), PARAGRAPH]),
+    **dict.fromkeys(("td", "th"), [(CELL, {"table"})]),
+    "tr": [(ROW, {"table"})],
+    **dict.fromkeys(("tbody", "thead", "tfoot"), [(ROW | {"tbody", "thead", "tfoot"}, {"table"})]),
+}
+#: Words in a class, id or role that mark such parts. `has-sidebar` and the like tell of another element.
+MARK = r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:%s)(?:$|[\s_-])"
+SIDE_TEXT = re.compile(MARK % "ads?|adverts?|advertisement|promo|sponsored|comments?|disqus|related", re.I)
+#: Words that the frame around the main text may carry as well.
+SIDE_PART = re.compile(
+    MARK % "banner|nav|navigation|navbar|menu|breadcrumbs?|sidebar|footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social", re.I
 )
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
+class OpenElements:
+    """The elements around a place in a page. End tags may be missing: an
+    element also ends with its parent, or where a start tag ends it."""
+
+    def __init__(self):
+        self.stack: list[tuple[str, int, int]] = []  # name, side part and number of articles around its content
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def last(self, names: Iterable[str]) -> int:
+        """Place of the innermost open element with one of these names, or -1."""
+        return max((self.places[n][-1] for n in names if self.places[n]), default=-1)
+
+    def around(self) -> tuple[int, int]:
+        return self.stack[-1][1:] if self.stack else (-1, 0)
+
+    def start(self, name: str, part: int, articles: int) -> None:
+        self.places[name].append(len(self.stack))
+        self.stack.append((name, part, articles))
+
+    def cut(self, place: int) -> None:
+        while len(self.stack) > place:
+            self.places[self.stack.pop()[0]].pop()
+
+    def make_room(self, name: str) -> None:
+        """End what the start tag of `name` ends."""
+        for ended, border in ENDS.get(name, ()):
+            found = [self.places[n][-1] for n in ended if self.places[n]]
+            if found:
+                least = self.last(border)
+                self.cut(min((x for x in found if x > least), default=len(self.stack)))
+
+    def end(self, name: str) -> None:
+        """An end tag without a start tag in the same table cell, or for an
+        inline element in the same block, ends nothing."""
+        if not self.places[name]:
+            return
+        place = self.places[name][-1]
+        if place < len(self.stack) - 1:
+            if name not in SCOPE and place < self.last(SCOPE):
+                return
+            if name in INLINE and not all(n in INLINE for n, _, _ in self.stack[place:]):
+                return
+        self.cut(place)
+
+
+class SideParts:
+    """Elements that look like no main text, and which of them to leave out."""
+
+    def __init__(self):
+        self.parents: list[int] = []
+        self.firm: list[bool] = []  # left out even if most of the text is in it
+        self.articles: list[int] = []  # the part around each article
+
+    def add(self, parent: int, firm: bool) -> int:
+        self.parents.append(parent)
+        self.firm.append(firm)
+        return len(self.parents) - 1
+
+    def left_out(self, sizes: dict[int, int]) -> list[bool]:
+        """Whether to leave out the content of each part, given the length of
+        the text directly in it (-1: in none).
+
+        A part stays if it is only a frame: if it holds an article or most of
+        the text. Firm parts hold articles of their own, such as teasers and
+        readers' comments; they stay if all articles of the page are in some."""
+        count = len(self.parents)
+        in_firm, holds, total = [False] * count, [False] * count, [sizes.get(k, 0) for k in range(count)]
+        for k, parent in enumerate(self.parents):
+            in_firm[k] = self.firm[k] or (parent >= 0 and in_firm[parent])
+        for k in self.articles:
+            if k >= 0:
+                holds[k] = True
+        for k in reversed(range(count)):
+            if (parent := self.parents[k]) >= 0:
+                holds[parent] |= holds[k]
+                total[parent] += 0 if self.firm[k] else total[k]
+        free = any(k < 0 or not in_firm[k] for k in self.articles)
+        text = sizes.get(-1, 0) + sum(n for k, n in sizes.items() if k >= 0 and not in_firm[k])
+        out = []
+        for k, parent in enumerate(self.parents):
+            frame = (holds[k] and not free) if self.firm[k] else (holds[k] or 2 * total[k] > text)
+            out.append(not frame or (parent >= 0 and out[parent]))
+        return out
+
+
 def text_lines(page: str) -> tuple[list[str], list[int], list[bool]]:
-    """Lines of text, the weight of each (its length without links, 0 for a
-    part outside the main text), and whether it lies in an article."""
-    lines, weights, inside = [], [], []
-    parts: list[str] = []
-    linked = article = at = depth = 0
-    link, skipped = False, ""
+    """Lines of text, the weight of each (its length without links), and
+    whether it lies in an article. Parts outside the main text are left out."""
+    opened, parts = OpenElements(), SideParts()
+    pieces: list[tuple[str, int, bool]] = []  # text, side part around it, whether it is a link
+    blocks: list[tuple[int, bool]] = []  # end of each line among the pieces, and whether it lies in an article
+    sizes: Counter[int] = Counter()
+    at, link = 0, False
 
     def add(text: str) -> None:
-        nonlocal linked
-        if text and not skipped:
-            parts.append(text)
-            linked += len(text.strip()) if link else 0
+        if text:
+            part = opened.around()[0]
+            pieces.append((text, part, link))
+            sizes[part] += 0 if link else len(text.strip())
 
     def close_line() -> None:
-        nonlocal linked
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            lines.append(text)
-            weights.append(max(0, len(text) - 2 * linked))
-            inside.append(article > 0)
-        parts.clear()
-        linked = 0
+        if len(pieces) > (blocks[-1][0] if blocks else 0):
+            blocks.append((len(pieces), opened.around()[1] > 0))
 
     while tag := TAG.search(page, at):
         add(page[at : tag.start()])
@@ -70,27 +166,41 @@ def text_lines(page: str) -> tuple[list[str], list[int], list[bool]]:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-                skipped = skipped if depth else ""
-            continue
         if name == "br":
-            parts.append(" ")
+            add(" ")
         elif name == "a":
             link = not closing
         elif name not in INLINE:
             close_line()
-        if name in ("article", "main"):
-            article = max(0, article - 1) if closing else article + 1
-        if not closing and name not in VOID and name not in ("html", "body", "article", "main"):
+        if closing:
+            opened.end(name)
+            continue
+        opened.make_room(name)
+        if name in VOID:
+            continue
+        part, articles = opened.around()
+        if name not in ("html", "body", "main"):
             marks = " ".join("".join(m) for m in ATTRIBUTE.findall(tag[3]))
-            if name in OUTSIDE or (name == "header" and not article) or MARKS.search(marks):
-                skipped, depth = name, 1
-        elif name == "article" and not closing and MARKS.search(" ".join("".join(m) for m in ATTRIBUTE.findall(tag[3]))):
-            skipped, depth, article = name, 1, article - 1
+            firm = (name in OUTSIDE and name != "form") or (name == "header" and not articles) or bool(SIDE_TEXT.search(marks))
+            if firm or name == "form" or (name != "article" and SIDE_PART.search(marks)):
+                part = parts.add(part, firm)
+        if name in ("article", "main"):
+            parts.articles.append(part)
+            articles += 1
+        opened.start(name, part, articles)
     add(page[at:])
     close_line()
+
+    out, begin = parts.left_out(sizes), 0
+    lines, weights, inside = [], [], []
+    for end, in_article in blocks:
+        own = [(text, linked) for text, part, linked in pieces[begin:end] if part < 0 or not out[part]]
+        begin = end
+        text = " ".join(html.unescape("".join(t for t, _ in own)).split())
+        if text:
+            lines.append(text)
+            weights.append(max(0, len(text) - 2 * sum(len(t.strip()) for t, linked in own if linked)))
+            inside.append(in_article)
     return lines, weights, inside
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mleval.llm import bpe, toxicity
 from mleval.llm.decontamination import benchmark_overlaps
 from mleval.llm.line_dedup import drop_common_lines
-from mleval.llm.main_text import extract_main_text
+from mleval.llm.main_text import extract_main_text, main_lines, text_lines
 from mleval.llm.near_duplicates import near_duplicates
 from mleval.llm.quality import quality_rules
 from mleval.llm.repeated_passages import remove_repeated_passages
@@ -156,6 +156,23 @@ def test_main_text(spark):
     assert found == {1: "A & B\nFirst bold line.\nTo.", 2: "", 3: "", 4: ("words of the text " * 9).strip() + "\n" + ("more of them " * 9).strip()}
 
 
+def main_text(page: str) -> list[str]:
+    return main_lines(*text_lines(page))
+
+
+def test_marked_frames_and_unclosed_elements_keep_the_article():
+    story = "A made-up story that goes on for quite some time. " * 4
+    text = story.strip()
+    assert main_text(f'<body><div class="layout has-sidebar"><article><p>{story}</article></div>') == [text]
+    assert main_text(f'<form id="menu"><nav>Home</nav><main><p>{story}</main><div class="ad">Buy</div></form>') == [text]
+    assert main_text(f'<div class="page sidebar-left"><p>{story}<p>{story}</div>') == [text, text]
+    assert main_text(f'<article class="post social"><p class="notice">Note<p>{story}</article>') == [text]
+    assert main_text(f'<article><ul><li class="menu-item">Menu<li>{story}</ul>{story}</article>') == [text, text]
+    assert main_text(f'<article><section><p class="ad">Buy</section>{story}</article>') == [text]
+    # an article among the parts that follow the text is no main text
+    assert main_text(f'<article>{story}</article><div class="related"><article>Teaser</article></div>') == [text]
+
+
 def test_toxicity_on_held_out_rows(spark, empty):
     rng, rows = random.Random(3), []
     for i in range(600):

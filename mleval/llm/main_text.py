@@ -1,10 +1,10 @@
 """The main text of web pages by line-block distribution.
 
 Stripping the markup leaves one line of text per block element. Menus,
-adverts and the like are known by their element, their class or their links;
-their lines count as empty. The lengths of the lines are added up over a
-sliding window: the sums surge where the main text starts and dive where it
-ends. All text between these two points is kept.
+adverts and the like are known by their element or their class, and are left
+out. The lengths of the lines without their links are added up over a sliding
+window: the sums surge where a stretch of text starts and dive where it ends.
+The main text is the densest stretch and those that belong to it.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import html
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,8 @@ class OpenElements:
     def __init__(self):
         self.stack: list[tuple[str, int, int]] = []  # name, side part and number of articles around its content
         self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.blocks: list[tuple[int, int]] = []  # place and number of each open block
+        self.count = 0
 
     def last(self, names: Iterable[str]) -> int:
         """Place of the innermost open element with one of these names, or -1."""
@@ -67,13 +70,23 @@ class OpenElements:
     def around(self) -> tuple[int, int]:
         return self.stack[-1][1:] if self.stack else (-1, 0)
 
+    def blocks_around(self) -> tuple[int, int]:
+        """Numbers of the elements around the innermost block and around that one."""
+        numbers = [0, 0, *(n for _, n in self.blocks[-3:-1])]
+        return numbers[-1], numbers[-2]
+
     def start(self, name: str, part: int, articles: int) -> None:
+        if name not in INLINE and name not in ("html", "body"):
+            self.count += 1
+            self.blocks.append((len(self.stack), self.count))
         self.places[name].append(len(self.stack))
         self.stack.append((name, part, articles))
 
     def cut(self, place: int) -> None:
         while len(self.stack) > place:
             self.places[self.stack.pop()[0]].pop()
+        while self.blocks and self.blocks[-1][0] >= place:
+            self.blocks.pop()
 
     def make_room(self, name: str) -> None:
         """End what the start tag of `name` ends."""
@@ -137,12 +150,18 @@ class SideParts:
         return out
 
 
-def text_lines(page: str) -> tuple[list[str], list[int], list[bool]]:
-    """Lines of text, the weight of each (its length without links), and
-    whether it lies in an article. Parts outside the main text are left out."""
+class Line(NamedTuple):
+    text: str
+    weight: int  # length, less twice that of the links
+    inside: bool  # in an article
+    around: tuple[int, int]  # the elements around the block and around that one; 0 is the page
+
+
+def text_lines(page: str) -> list[Line]:
+    """The lines of text, without parts outside the main text."""
     opened, parts = OpenElements(), SideParts()
     pieces: list[tuple[str, int, bool]] = []  # text, side part around it, whether it is a link
-    blocks: list[tuple[int, bool]] = []  # end of each line among the pieces, and whether it lies in an article
+    blocks: list[tuple[int, bool, tuple[int, int]]] = []  # end of each line among the pieces, and what its `Line` says
     sizes: Counter[int] = Counter()
     at, link = 0, False
 
@@ -154,7 +173,7 @@ def text_lines(page: str) -> tuple[list[str], list[int], list[bool]]:
 
     def close_line() -> None:
         if len(pieces) > (blocks[-1][0] if blocks else 0):
-            blocks.append((len(pieces), opened.around()[1] > 0))
+            blocks.append((len(pieces), opened.around()[1] > 0, opened.blocks_around()))
 
     while tag := TAG.search(page, at):
         add(page[at : tag.start()])
@@ -192,39 +211,74 @@ def text_lines(page: str) -> tuple[list[str], list[int], list[bool]]:
     close_line()
 
     out, begin = parts.left_out(sizes), 0
-    lines, weights, inside = [], [], []
-    for end, in_article in blocks:
+    lines = []
+    for end, inside, around in blocks:
         own = [(text, linked) for text, part, linked in pieces[begin:end] if part < 0 or not out[part]]
         begin = end
         text = " ".join(html.unescape("".join(t for t, _ in own)).split())
         if text:
-            lines.append(text)
-            weights.append(max(0, len(text) - 2 * sum(len(t.strip()) for t, linked in own if linked)))
-            inside.append(in_article)
-    return lines, weights, inside
-
-
-def main_lines(lines: list[str], weights: list[int], inside: list[bool], window: int = 3, surge: int = 80) -> list[str]:
-    """The lines between the surge and the dive around the densest window.
-
-    A window counts as dense from `surge` characters on, or a quarter of the
-    densest one if that is less. In a page that marks its article, lines
-    outside it weigh nothing and any text inside is dense."""
-    if not lines:
-        return []
-    marked = np.array(inside)
-    weight = np.array([len(x) for x in lines]) * marked if marked.any() else np.array(weights)
-    sums = np.convolve(weight, np.ones(window, dtype=np.int64))[window - 1 :]  # of each line and those after it
-    before = np.convolve(weight, np.ones(window, dtype=np.int64))[: len(weight)]
-    least = 1 if marked.any() else max(1, min(surge, int(sums.max()) // 4))
-    dense = (sums >= least) | (before >= least)
-    peak = int(sums.argmax())
-    if not dense[peak]:
+            weight = max(0, len(text) - 2 * sum(len(t.strip()) for t, linked in own if linked))
+            lines.append(Line(text, weight, inside, around))
+    return lines
+
+
+def main_lines(lines: list[Line], window: int = 3, surge: int = 80) -> list[str]:
+    """The lines of the main text.
+
+    A page that marks its articles says itself what the main text is: all
+    lines in them. In other pages a window counts as dense from `surge`
+    characters on, or a quarter of the densest one if that is less. A stretch
+    of dense windows begins and ends with a line that is mostly no link. From
+    the densest stretch on, others are added if only lines like that lie
+    between, or if both have lines in the same element or in neighbouring ones.
+    Lists of links between two stretches stay if the text around them goes on
+    in the same element; otherwise they are menus. Short lines before and after
+    stay as well if they lie in the elements of the main text."""
+    if any(line.inside for line in lines):
+        return [line.text for line in lines if line.inside]
+    weight = np.array([line.weight for line in lines], dtype=np.int64)
+    if not weight.any():
         return []
-    sparse = np.flatnonzero(~dense)
-    first = int(sparse[sparse < peak].max()) + 1 if (sparse < peak).any() else 0
-    last = int(sparse[sparse > peak].min()) if (sparse > peak).any() else len(lines)
-    return [lines[i] for i in range(first, last) if weight[i] > 0]
+    sums = np.convolve(weight, np.ones(window, dtype=np.int64))
+    before, after = sums[: len(weight)], sums[window - 1 :]  # of each line and those before or after it
+    least = max(1, min(surge, int(sums.max()) // 4))
+    dense = np.flatnonzero(((after >= least) | (before >= least)) & (weight > 0))
+    # dense lines with nothing but dense windows between them are one stretch
+    sparse = np.cumsum((after < least) & (before < least))
+    stretches = np.split(dense, np.flatnonzero(np.diff(sparse[dense])) + 1)
+    peak = int(after.argmax())
+    main = next(i for i, own in enumerate(stretches) if own[-1] >= peak)
+
+    parents = [{lines[i].around[0] for i in own} for own in stretches]
+    wider = [{n for i in own for n in lines[i].around if n} | up for own, up in zip(stretches, parents)]
+    plain = [bool((weight[a[-1] : b[0]] > 0).all()) for a, b in zip(stretches, stretches[1:])]
+    first = last = main
+    known, grown = set(wider[main]), True
+    while grown:
+        low = next((i for i in range(first) if wider[i] & known), first)
+        high = next((i for i in range(len(stretches) - 1, last, -1) if wider[i] & known), last)
+        low -= low > 0 and plain[low - 1]
+        high += high < len(plain) and plain[high]
+        grown = (low, high) != (first, last)
+        for i in [*range(low, first), *range(last + 1, high + 1)]:
+            known |= wider[i]
+        first, last = low, high
+
+    # short lines before and after, such as the rest of a list, in the same elements
+    up = set().union(*parents[first : last + 1])
+    begin, end = int(stretches[first][0]), int(stretches[last][-1]) + 1
+    more = lambda i: lines[i].weight > 0 and not up.isdisjoint(lines[i].around)
+    head = next((i + 1 for i in reversed(range(begin)) if not more(i)), 0)
+    tail = next((i for i in range(end, len(lines)) if not more(i)), len(lines))
+
+    out = [line.text for line in lines[head:begin]]
+    for i in range(first, last + 1):
+        own = stretches[i]
+        out += [line.text for line in lines[own[0] : own[-1] + 1]]
+        if i < last:
+            goes_on = bool(parents[i] & parents[i + 1])
+            out += [line.text for line in lines[own[-1] + 1 : stretches[i + 1][0]] if goes_on or line.weight]
+    return out + [line.text for line in lines[end:tail]]
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
@@ -238,7 +292,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
     def run(batches):
         for batch in text_slices(batches, html_col):
-            texts = ["\n".join(main_lines(*text_lines(page or ""))) for page in batch.column(html_col).to_pylist()]
+            texts = ["\n".join(main_lines(text_lines(page or ""))) for page in batch.column(html_col).to_pylist()]
             kept = [batch.column(c) for c in others]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(texts, pa.string())], names=[*others, "text"])
 

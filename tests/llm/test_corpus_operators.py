@@ -157,7 +157,7 @@ def test_main_text(spark):
 
 
 def main_text(page: str) -> list[str]:
-    return main_lines(*text_lines(page))
+    return main_lines(text_lines(page))
 
 
 def test_marked_frames_and_unclosed_elements_keep_the_article():
@@ -173,6 +173,21 @@ def test_marked_frames_and_unclosed_elements_keep_the_article():
     assert main_text(f'<article>{story}</article><div class="related"><article>Teaser</article></div>') == [text]
 
 
+def test_text_on_both_sides_of_short_blocks_and_links_is_kept():
+    story = "A made-up story that goes on for quite some time. " * 4
+    text, short, links = story.strip(), [f"Item {i}" for i in range(7)], [f"Link {i}" for i in range(7)]
+    items = "<ul>" + "".join(f"<li>{x}" for x in short) + "</ul>"
+    menu = "<ul>" + "".join(f"<li><a href=x>{x}</a>" for x in links) + "</ul>"
+    assert main_text(f"<body><p>{story}</p>{items}<p>{story}</p>{items}<p>{story}</p>") == [text, *short, text, *short, text]
+    assert main_text(f"<body>{menu}<div><p>{story}</p>{menu}<p>{story}</p></div>{menu}") == [text, *links, text]
+    assert main_text(f"<div><p>{story}</p><p><a href=x>All of it is a link</a></p><p>{story}</p></div>") == [text, "All of it is a link", text]
+    assert main_text(f"<div><p>{story}</p>{items}</div>{menu}") == [text, *short]
+    # sections side by side belong together, the menu between them does not
+    assert main_text(f"<div><section><p>{story}</p></section>{menu}<section><p>{story}</p></section></div>") == [text, text]
+    # all articles of a page count
+    assert main_text(f"<article>{story}</article>{items}<article>{story}</article>") == [text, text]
+
+
 def test_toxicity_on_held_out_rows(spark, empty):
     rng, rows = random.Random(3), []
     for i in range(600):

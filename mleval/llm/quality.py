@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from mleval.llm.frames import KEYS, row_keys, stored
 from mleval.llm.words import U, byte_class, covered, hash_words, mix, split_words, text_slices, window_hashes
 
 SYMBOLS = b"#*$%&|<>"
+RESULTS = ["base_failed", "boilerplate_words", "kept"]
 FEATURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -26,15 +28,16 @@ def _measure(repeat_window: int):
     symbol[list(SYMBOLS)] = True
     newline = byte_class(b"\n")
 
-    def document(words: np.ndarray, lines: np.ndarray, keys: np.ndarray, sizes: np.ndarray) -> tuple:
+    def document(words: np.ndarray, lines: np.ndarray, keys: np.ndarray, sizes: np.ndarray, numbers: np.ndarray) -> tuple:
         repeated = 0
         if len(words) > repeat_window:
             runs = window_hashes(words, repeat_window)
             _, group, count = np.unique(runs, return_inverse=True, return_counts=True)
             if len(count) < len(runs):
                 repeated = int(covered(np.flatnonzero(count[group] > 1), repeat_window, len(words)).sum())
-        distinct, group = np.unique(keys, return_inverse=True)
-        return len(words), len(lines) - len(np.unique(lines)), repeated, distinct, np.bincount(group, sizes, len(distinct)).astype(np.int64)
+        distinct, group, count = np.unique(keys, return_inverse=True, return_counts=True)
+        places = np.split(numbers[np.argsort(group, kind="stable")], np.cumsum(count)[:-1]) if len(keys) else []
+        return len(words), len(lines) - len(np.unique(lines)), repeated, distinct, np.bincount(group, sizes, len(distinct)).astype(np.int64), places
 
     def run(batches):
         for batch in text_slices(batches):
@@ -54,17 +57,23 @@ def _measure(repeat_window: int):
             keys = np.add.reduceat(part, starts) if len(line) else part
             sizes = np.diff(np.append(starts, len(line)))
             of_text = np.searchsorted(with_words, lines.first)
+            # a line's number is that of the line feeds before it in its text
+            feeds = np.concatenate([[0], np.cumsum(words.data[:-8] == 10)])
+            size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            before = feeds[np.concatenate([[0], np.cumsum(size, dtype=np.int64)])]
+            number = feeds[lines.begin[with_words]]
             rows = []
             for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
                 own = slice(of_text[i], of_text[i + 1])
-                n, dup, repeated, distinct, count = document(hashes[a:b], exact[with_words[own]], keys[own], sizes[own])
+                n, dup, repeated, distinct, count, places = document(hashes[a:b], exact[with_words[own]], keys[own], sizes[own], number[own] - before[i])
                 chars = int((char[words.end[a:b]] - char[words.begin[a:b]]).sum())
                 signs = int((sign[words.end[a:b]] - sign[words.begin[a:b]]).sum())
-                rows.append((n, chars, signs, dup, repeated, distinct.view(np.int64), count))
+                rows.append((n, chars, signs, dup, repeated, distinct.view(np.int64), count, places))
             columns = [pa.array([r[k] for r in rows], pa.int64()) for k in range(5)]
             lists = [pa.array([r[k] for r in rows], pa.list_(pa.int64())) for k in (5, 6)]
+            lists.append(pa.array([r[7] for r in rows], pa.list_(pa.list_(pa.int32()))))
             kept = [batch.column(c) for c in ("doc_id", "host", *KEYS)]
-            yield pa.RecordBatch.from_arrays([*kept, *columns, *lists], names=["doc_id", "host", *KEYS, *FEATURES, "line_keys", "line_words"])
+            yield pa.RecordBatch.from_arrays([*kept, *columns, *lists], names=["doc_id", "host", *KEYS, *FEATURES, "line_keys", "line_words", "line_places"])
 
     return run
 
@@ -80,7 +89,8 @@ def quality_rules(
     min_line_texts: int = 20,
     line_share_percent: int = 10,
 ) -> DataFrame:
-    """Measure every document and decide whether to keep it.
+    """Measure every document, remove its boilerplate lines, and decide whether
+    to keep it.
 
     A line is boilerplate if at least `min_line_texts` different texts of its
     host hold it and these are more than `line_share_percent` of the host's
@@ -89,7 +99,9 @@ def quality_rules(
     line keeps it, so that one of a group of near copies always stays. Lines
     are equal if their words are, with A-Z lower-cased.
 
-    Returns one row per input row: the id; `n_words`, `word_chars` (code
+    Returns all columns of `docs`, with the text without its boilerplate lines,
+    and those that follow, which replace columns of the same name. They
+    describe the text as it was: `n_words`, `word_chars` (code
     points in words), `n_symbols` (#*$%&|<>), `n_dup_lines` (lines with a word
     that equal an earlier line), `n_repeat_words` (words in runs of
     `repeat_window` words found twice or more); `base_failed` (fewer than
@@ -98,15 +110,11 @@ def quality_rules(
     words are no boilerplate). Null and blank texts have no words and fail.
     Rows without a host form one host, repeated rows get equal results, and an
     empty table gives an empty result."""
-    columns = docs.select(
-        F.col(id_col).alias("doc_id"),
-        F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
-        *row_keys(id_col, text_col),
-        F.col(text_col).alias("text"),
-    )
+    place = [*row_keys(id_col, text_col), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host")]
+    columns = docs.select(F.col(id_col).alias("doc_id"), *place, F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"doc_id {kind}, host string, key1 long, key2 long, " + ", ".join(f"{c} long" for c in FEATURES)
-    measured = stored(columns.mapInArrow(_measure(repeat_window), schema + ", line_keys array<long>, line_words array<long>"), "measured")
+    measured = stored(columns.mapInArrow(_measure(repeat_window), schema + ", line_keys array<long>, line_words array<long>, line_places array<array<int>>"), "measured")
 
     # texts with equal lines are copies
     texts = measured.filter("n_words > 0").groupBy("host", "line_keys", "line_words").agg(F.min("doc_id").alias("owner"))
@@ -116,12 +124,24 @@ def quality_rules(
     common = lines.join(hosts, "host").filter(F.col("holders") * 100 > F.col("texts") * line_share_percent)
 
     row = [*KEYS, "host"]
-    held = measured.select("doc_id", *row, "line_keys", "line_words").distinct()
-    held = held.select("doc_id", *row, F.explode(F.arrays_zip("line_keys", "line_words")).alias("own"))
-    held = held.select("doc_id", *row, F.col("own.line_keys").alias("line"), F.col("own.line_words").alias("words"))
+    held = measured.select("doc_id", *row, F.arrays_zip("line_keys", "line_words", "line_places").alias("own")).distinct()
+    held = held.select("doc_id", *row, F.explode("own").alias("own"))
+    held = held.select("doc_id", *row, F.col("own.line_keys").alias("line"), F.col("own.line_words").alias("words"), F.col("own.line_places").alias("places"))
     boilerplate = held.join(common.select("host", "line", "origin"), ["host", "line"]).filter(~F.col("doc_id").eqNullSafe(F.col("origin")))
-    removed = boilerplate.groupBy(*row).agg(F.sum("words").alias("boilerplate_words"))
+    removed = boilerplate.groupBy(*row).agg(F.sum("words").alias("boilerplate_words"), F.flatten(F.collect_list("places")).alias("removed"))
+    facts = measured.select(*row, *FEATURES).distinct().join(removed, row, "left").withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
+
+    names = [c for c in docs.columns if c not in (*FEATURES, *RESULTS)]
+    judged = docs.select(F.struct(*names).alias("row"), *place).join(facts, row)
+    text = F.col("row")[text_col]
+    rest = F.filter(F.split(text, "\n", -1), lambda line, number: ~F.array_contains("removed", number))
+    cleaned = F.when(F.col("removed").isNull(), text).otherwise(F.array_join(rest, "\n"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    result = measured.join(removed, row, "left").withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
     kept = ~failed & (F.col("n_words") - F.col("boilerplate_words") >= min_words)
-    return result.select(F.col("doc_id").alias(id_col), *FEATURES, failed.alias("base_failed"), "boilerplate_words", kept.alias("kept"))
+    return judged.select(
+        *[(cleaned if c == text_col else F.col("row")[c]).alias(c) for c in names],
+        *FEATURES,
+        failed.alias("base_failed"),
+        "boilerplate_words",
+        kept.alias("kept"),
+    )

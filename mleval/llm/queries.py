@@ -54,10 +54,10 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality features of every document and whether to keep it; the host of
-    a document is its source."""
+    """Quality features of every document, whether to keep it, and a digest of
+    its text without boilerplate lines; the host of a document is its source."""
     judged = quality_rules(read_table(spark, data_dir, "documents"))
-    return judged.select("doc_id", *FEATURES, "base_failed", "kept", "boilerplate_words")
+    return judged.select("doc_id", *FEATURES, "base_failed", "kept", "boilerplate_words", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

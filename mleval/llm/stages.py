@@ -27,8 +27,8 @@ def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    return _only(docs, quality_rules(docs).filter("kept"))
+    """Documents that the quality rules keep, without their boilerplate lines."""
+    return quality_rules(docs).filter("kept").select(docs.columns)
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mleval.llm import bpe, toxicity
+from mleval.llm import bpe, stages, toxicity
 from mleval.llm.decontamination import benchmark_overlaps
 from mleval.llm.line_dedup import drop_common_lines
 from mleval.llm.main_text import extract_main_text, main_lines, text_lines
@@ -103,6 +103,19 @@ def test_quality_rules(spark, docs, empty):
     assert [r["doc_id"] for r in quality_rules(pages).filter("kept").collect()] == [0]
 
 
+def test_boilerplate_lines_are_removed_from_the_text(spark, docs):
+    story = lambda i: " ".join(f"word{i}x{k}" for k in range(25))
+    rows = [(i, f"\n{story(i)}é\n\n Read MORE \n{story(-i - 1)}\nread more", "h", "en") for i in range(30)]
+    pages = spark.createDataFrame([*rows, rows[3]], "doc_id long, text string, source string, lang string").repartition(3)
+    found = quality_rules(pages)
+    assert found.count() == 31 and found.columns[:4] == pages.columns
+    expected = {i: text if i == 0 else f"\n{story(i)}é\n\n{story(-i - 1)}" for i, text, _, _ in rows}
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == expected
+    kept = stages.good_documents(spark, pages, "")
+    assert kept.columns == pages.columns and {r["doc_id"]: r["text"] for r in kept.collect()} == expected
+    assert {i: r["text"] for i, r in by_id(quality_rules(docs)).items()} == texts()  # nothing to remove
+
+
 def test_secret_ledger(spark, tmp_path):
     rows = [("a", 'é password = "abcdefgh1" x'), ("b", "AKIA" + "Z" * 12), ("c", "0f" * 16), ("d", None), ("e", "token=short"), (None, "0f" * 16)]
     ledger = str(tmp_path / "ledger")

@@ -132,7 +132,7 @@ def near_duplicates(
     text_col: str = "text",
     shingle: int = 5,
     threshold_percent: int = 80,
-    collections: int = 11,
+    collections: int = 14,
     half_rows: int = 3,
 ) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at
@@ -140,8 +140,10 @@ def near_duplicates(
 
     Returns one row per input row: the id, `n_shingles`, `component_id` (the
     smallest id in the group, the document's own if it is alone) and `kept`
-    (true for that document). Ids are whole numbers. At a similarity of 0.85 a
-    link is missed with a probability under one in ten thousand.
+    (true for that document). Ids are whole numbers. At a similarity of 0.8 a
+    link is missed with a probability under one in ten thousand, about
+    2 * (1 - 0.8 ** half_rows) ** collections; higher similarities need fewer
+    collections, lower ones more.
 
     Words are runs of non-space characters with A-Z lower-cased. Null, empty
     and blank texts have no shingles and are alone. Repeated rows are equal

@@ -28,7 +28,7 @@ from mleval.sources.tables import read_table
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word
     shingles; the document with the smallest id of each group is kept."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, threshold_percent=85)
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, threshold_percent=85, collections=11)
 
 
 def common_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ All texts, labels and credentials here are made up for the tests."""
 
 from __future__ import annotations
 
+import inspect
 import os
 import random
 import re
@@ -17,7 +18,7 @@ from mleval.llm import bpe, stages, toxicity
 from mleval.llm.decontamination import benchmark_overlaps
 from mleval.llm.line_dedup import drop_common_lines
 from mleval.llm.main_text import extract_main_text, main_lines, text_lines
-from mleval.llm.near_duplicates import near_duplicates
+from mleval.llm.near_duplicates import half_keys, near_duplicates
 from mleval.llm.quality import quality_rules
 from mleval.llm.repeated_passages import remove_repeated_passages
 from mleval.llm.secrets import scan_versions
@@ -83,6 +84,16 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_default_tables_find_pairs_at_the_default_threshold():
+    pairs, default = 30_000, {k: p.default for k, p in inspect.signature(near_duplicates).parameters.items()}
+    items = np.random.default_rng(5).integers(0, 2**63, (pairs, 50), dtype=np.uint64)
+    count = default["collections"]
+    # 40 of 50 items are shared, a similarity of 0.8
+    a, b = (half_keys(list(items[:, own]), count, default["half_rows"]) for own in (slice(0, 45), [*range(40), *range(45, 50)]))
+    met = (a[:, :count] == b[:, :count]).any(axis=1) & (a[:, count:] == b[:, count:]).any(axis=1)
+    assert (~met).sum() <= pairs / 3_000
+
+
 def test_decontamination(spark, docs, empty):
     passage = " ".join(texts()[4].split()[15:40])
     items = spark.createDataFrame([("long", passage), ("short", "One"), ("none", None), (None, "zzz zzz")], "item_id string, text string")

@@ -58,10 +58,16 @@ def read_ids(levels: list[dict[str, bytes]], places: np.ndarray) -> np.ndarray:
         if not len(places):
             break
         # rank: the directory, then the bits since its last entry
-        counts = np.concatenate([[0], np.cumsum(np.bitwise_count(bits), dtype=np.int64)])
-        start = places // RANK_BITS
+        start, size = places // RANK_BITS, RANK_BITS // 8
         partial = bits[places >> 3] & ((1 << (places & 7)) - 1).astype(np.uint8)
-        inner = counts[places >> 3] - counts[start * (RANK_BITS // 8)] + np.bitwise_count(partial)
+        inner = np.bitwise_count(partial).astype(np.int64)
+        if len(places) * size < len(bits):
+            at = start[:, None] * size + np.arange(size)
+            since = np.bitwise_count(bits[np.minimum(at, len(bits) - 1)])
+            inner += np.where(at < (places >> 3)[:, None], since, 0).sum(axis=1, dtype=np.int64)
+        else:  # so many places that counting all bits once is less work
+            counts = np.concatenate([[0], np.cumsum(np.bitwise_count(bits), dtype=np.int64)])
+            inner += counts[places >> 3] - counts[start * size]
         places = np.frombuffer(level["ranks"], dtype="<u4")[start].astype(np.int64) + inner
     return out
 
@@ -145,11 +151,15 @@ def write_token_files(
     texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(run, schema).write.parquet(folder)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, doc_ids: list | None = None) -> DataFrame:
     """Every document of the files: `doc_id`, `start` (ids of all documents
     before it), `n_tokens` and `token_ids` (binary, little-endian unsigned
-    32-bit integers)."""
+    32-bit integers).
+
+    With `doc_ids`, only the documents with these ids (null is none) are
+    decoded, from the segments that hold them."""
     files = spark.read.parquet(folder)
+    wanted = None if doc_ids is None else set(doc_ids) - {None}
     sizes = files.select("shard", "segment", "ids")
     shards = sizes.groupBy("shard").agg(F.sum("ids").alias("all"))  # one row per file
     before = lambda column, window: F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -160,11 +170,18 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                inner = np.cumsum([0, *row["sizes"]])
-                ids = read_ids(row["levels"], np.arange(inner[-1]))
+                names, sizes = row["doc_ids"], np.array(row["sizes"], dtype=np.int64)
+                starts = np.cumsum(sizes) - sizes
+                if wanted is not None:
+                    own = [i for i, name in enumerate(names) if name in wanted]
+                    names, sizes, starts = [names[i] for i in own], sizes[own], starts[own]
+                inner = np.concatenate([[0], np.cumsum(sizes)])
+                ids = read_ids(row["levels"], np.arange(inner[-1]) + np.repeat(starts - inner[:-1], sizes))
                 tokens = [ids[a:b].astype("<u4").tobytes() for a, b in zip(inner[:-1], inner[1:])]
-                columns = [pa.array(row["doc_ids"], batch.schema.field("doc_ids").type.value_type), pa.array(row["first"] + inner[:-1]), pa.array(row["sizes"], pa.int64())]
+                columns = [pa.array(names, batch.schema.field("doc_ids").type.value_type), pa.array(row["first"] + starts), pa.array(sizes)]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(tokens, pa.binary())], names=["doc_id", "start", "n_tokens", "token_ids"])
 
     kind = files.schema["doc_ids"].dataType.elementType.simpleString()
+    if wanted is not None:
+        files = files.filter(F.arrays_overlap("doc_ids", F.array(*map(F.lit, wanted)).cast(f"array<{kind}>")))
     return files.join(starts, ["shard", "segment"]).mapInArrow(run, f"doc_id {kind}, start long, n_tokens long, token_ids binary")

@@ -160,6 +160,7 @@ def test_token_files(spark, docs, tmp_path):
     places = np.random.default_rng(2).permutation(5_000)
     assert (read_ids(pack(ids), places) == ids[places]).all()
     assert len(read_ids(pack(ids[:0]), places[:0])) == 0
+    assert all(read_ids(pack(ids), places[i : i + 3]).tolist() == ids[places[i : i + 3]].tolist() for i in range(0, 5_000, 50))
 
     file, start = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 0
     write_token_files(docs, str(tmp_path / "ids"), file, end_id=2)
@@ -168,6 +169,8 @@ def test_token_files(spark, docs, tmp_path):
         expected = library.encode(text or "", add_special_tokens=False).ids + [2]
         assert np.frombuffer(found[i]["token_ids"], "<u4").tolist() == expected and found[i]["start"] == start
         start += len(expected)
+    some = by_id(read_token_files(spark, str(tmp_path / "ids"), [5, 1, 99]))
+    assert some == {i: found[i] for i in (1, 5)} and read_token_files(spark, str(tmp_path / "ids"), []).count() == 0
 
 
 def test_main_text(spark):

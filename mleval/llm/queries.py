@@ -12,8 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mleval.llm import bpe, toxicity
+from mleval.llm import bpe, language_model, toxicity
+from mleval.llm.centroids import cluster_vectors
 from mleval.llm.decontamination import benchmark_overlaps
+from mleval.llm.divergence import source_divergence
 from mleval.llm.frames import shared_folder
 from mleval.llm.line_dedup import drop_common_lines
 from mleval.llm.main_text import extract_main_text
@@ -121,3 +123,26 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     and a digest of the remaining words."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding and its squared distance to the centroid,
+    which is named by a digest."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    components = F.concat_ws(",", F.col("centroid").cast("array<string>"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(components.cast("binary"), 256).alias("centroid_sha256"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every source of a language is from the others in its use of
+    words, and the terms most typical of it."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a neural language model learnt
+    from six sevenths of them; the hash of the id sets the rest aside."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    scored = language_model.score(docs, language_model.fit(docs.filter(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), *language_model.RESULTS)

@@ -9,7 +9,8 @@ score >= t.
   threshold to (1, 1).
 * areaUnderPR: trapezoid area over (recall, precision) starting at
   (0, precision at the first threshold), without interpolation; it is not
-  average precision.
+  average precision. Scores whose rows all weigh 0 are thresholds too, and
+  precision is 1 down to the first row with weight.
 
 A group with only positives scores 1 on both areas, one with only negatives 0.
 
@@ -42,9 +43,6 @@ def score_counts(
     rows per distinct score. A row is positive when label > 0.5."""
     w = F.lit(1.0) if weight is None else F.col(weight).cast("double")
     positive = F.col(label) > 0.5
-    if weight is not None:
-        # zero-weight rows add nothing and must not become thresholds
-        df = df.filter(w > 0)
     return df.groupBy(*by, F.col(score).alias("score")).agg(
         F.sum(F.when(positive, w).otherwise(0.0)).alias("pos"),
         F.sum(F.when(positive, 0.0).otherwise(w)).alias("neg"),
@@ -69,9 +67,9 @@ def _roc_term():
 def _pr_term():
     # d(recall) * (precision + precision_prev) / 2, with the previous point's
     # precision equal to this one's at the first threshold.
-    prec = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
+    prec = ratio(F.col("cum_pos"), F.col("cum_pos") + F.col("cum_neg"), 1.0)
     prev_total = (F.col("cum_pos") - F.col("pos")) + (F.col("cum_neg") - F.col("neg"))
-    prev_prec = F.when(prev_total <= 0, prec).otherwise((F.col("cum_pos") - F.col("pos")) / prev_total)
+    prev_prec = F.when(F.col("cum_n") <= F.col("n"), prec).when(prev_total <= 0, 1.0).otherwise((F.col("cum_pos") - F.col("pos")) / prev_total)
     return F.when(F.col("pos") == 0, F.lit(0.0)).otherwise(F.col("pos") * (prec + prev_prec) / 2.0)
 
 
@@ -170,4 +168,5 @@ def binned_areas(
     w = Window.partitionBy(*by).orderBy("__bin")
     bins = bins.withColumn("pos", F.col("cum_pos") - F.coalesce(F.lag("cum_pos").over(w), F.lit(0.0)))
     bins = bins.withColumn("neg", F.col("cum_neg") - F.coalesce(F.lag("cum_neg").over(w), F.lit(0.0)))
+    bins = bins.withColumn("n", F.col("cum_n") - F.coalesce(F.lag("cum_n").over(w), F.lit(0)))
     return areas_from_curve(bins, by)

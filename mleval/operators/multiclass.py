@@ -86,6 +86,9 @@ def confusion(
 def class_stats(cm: DataFrame, by: Sequence[str], beta: float = 1.0) -> DataFrame:
     """Per (group, true class): n, tp, fp, the group total and the per-class rates.
 
+    A class counts if it is the label of any row. Where all its rows weigh 0,
+    its recall is 0/0, NaN, and so are the averages that it enters.
+
     Each confusion-matrix cell (l, p, w) is exploded into a record for its
     true class l (n += w, tp += w when l = p, plus its log-loss sums) and one
     for its predicted class p (predicted += w), so a single aggregation gives
@@ -126,10 +129,10 @@ def class_stats(cm: DataFrame, by: Sequence[str], beta: float = 1.0) -> DataFram
         F.sum("support_rows").over(group).alias("group_rows"),
         F.sum("loss_sum").over(group).alias("group_loss"),
         F.sum("loss_weight").over(group).alias("group_loss_weight"),
-    ).filter(F.col("n") > 0)
+    ).filter(F.col("support_rows") > 0)
     stats = stats.withColumn("fp", F.col("predicted") - F.col("tp")).withColumn("fp_rows", F.col("predicted_rows") - F.col("tp_rows"))
     precision = ratio(F.col("tp"), F.col("tp") + F.col("fp"), 0.0)
-    recall = F.col("tp") / F.col("n")
+    recall = ratio(F.col("tp"), F.col("n"), NAN)
     stats = stats.withColumn("precision", precision).withColumn("recall", recall)
     stats = stats.withColumn("fpr", ratio(F.col("fp"), F.col("total") - F.col("n"), NAN))
     b2 = beta * beta
@@ -165,10 +168,10 @@ def multiclass_metrics(
     cm = confusion(df, by, label, prediction, probability, weight, eps)
     # The per-class table feeds both outputs, so it is materialised once.
     stats = materialize(class_stats(cm, by, beta))
-    share = F.col("n") / F.col("total")
+    share = ratio(F.col("n"), F.col("total"), NAN)
     overall = stats.groupBy(*by).agg(
         F.sum(share * F.col("f1")).alias("f1"),
-        (F.sum("tp") / F.first("total")).alias("accuracy"),
+        ratio(F.sum("tp"), F.first("total"), NAN).alias("accuracy"),
         F.sum(share * F.col("precision")).alias("weightedPrecision"),
         F.sum(share * F.col("recall")).alias("weightedRecall"),
         F.sum(share * F.col("fpr")).alias("weightedFalsePositiveRate"),

@@ -79,8 +79,10 @@ def multilabel_metrics(
     """Returns (overall, per_label) for valid rows (both arrays non-null).
 
     One pass: every row is exploded into one row record (its example-based
-    terms) plus one record per predicted element (tp or fp) and per true
-    element (fn, occurrence), and a single grouped aggregation sums them. The
+    terms) plus one record per tag it holds, and a single grouped aggregation
+    sums them. A tag that a row holds a times in its label and b times in its
+    prediction counts min(a, b) times as true positive, and the surplus on
+    either side as false negatives or false positives. The
     aggregated table (groups x tags) is materialised and both outputs are
     derived from it."""
     by = list(by)
@@ -107,17 +109,12 @@ def multilabel_metrics(
         y, p, i, zero, zero, zero, zero,
     )
 
-    def pred_record(e):
-        hit = F.array_contains(lab, e)
-        return record(1, e, zero, dzero, dzero, dzero, dzero, dzero, zero, zero, zero,
-                      F.when(hit, one).otherwise(zero), F.when(hit, zero).otherwise(one), zero, zero)
+    def tag_record(e):
+        times = lambda tags: F.size(F.filter(tags, lambda x: x == e)).cast("long")
+        tp = F.least(times(lab), times(pred))
+        return record(1, e, zero, dzero, dzero, dzero, dzero, dzero, zero, zero, zero, tp, times(pred) - tp, times(lab) - tp, times(lab))
 
-    def true_record(e):
-        missed = ~F.array_contains(pred, e)
-        return record(1, e, zero, dzero, dzero, dzero, dzero, dzero, zero, zero, zero,
-                      zero, zero, F.when(missed, one).otherwise(zero), one)
-
-    records = F.concat(F.array(row_record), F.transform(pred, pred_record), F.transform(lab, true_record))
+    records = F.concat(F.array(row_record), F.transform(F.array_union(lab, pred), tag_record))
     exploded = df.select(*by, F.explode(records).alias("__r")).select(*by, "__r.*")
     sums = ["rows", "subset", "acc", "prec", "rec", "f1", "y", "p", "i", "tp", "fp", "fn", "occ"]
     agg = exploded.groupBy(*by, "kind", "cls").agg(*[F.sum(c).alias(c) for c in sums])

@@ -197,13 +197,13 @@ def binary_auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binary_auc_weighted(spark: SparkSession, data_dir: str, tracking_root: str | None = None) -> DataFrame:
     """Weighted exact areas per run: positives and negatives sum weights;
-    negative weights are quarantined, null weights count as 1, zero-weight
-    rows add nothing."""
+    negative weights are quarantined and null weights count as 1. A row of
+    weight 0 only adds its score to the thresholds."""
     spec = SCORED_TABLES["bin_scores"]
     raw = read_table(spark, data_dir, "bin_scores")
     TrackingStore(spark, tracking_root).quarantine(negative_weight_rows(raw, spec))
     rows = valid_rows(raw, spec, ["run_id", "label", "score", "weight"], non_negative_weight=True)
-    rows = rows.withColumn("weight", weight_or_one()).filter(F.col("weight") > 0)
+    rows = rows.withColumn("weight", weight_or_one())
     out = binary.binary_areas(rows, ["run_id"], weight="weight")
     return out.filter(F.col("weight_sum") > 0).select("run_id", "weight_sum", "area_under_roc", "area_under_pr")
 

@@ -30,10 +30,11 @@ from mleval.operators.materialize import materialize
 from mleval.operators.selection import (
     RidgeLineModel,
     RidgeLineRegression,
-    check_folds,
+    fold_counts,
     fold_lines,
     fold_moments,
     holdout_suites,
+    require_all_folds,
 )
 from mleval.operators.suite import larger_is_better
 from mleval.sinks.store import TrackingStore, new_batch_id
@@ -497,11 +498,15 @@ def kfold_assignment_hashed(spark: SparkSession, data_dir: str, k: int = 3) -> D
 
 
 def fold_column_validation(spark: SparkSession, data_dir: str, tracking_root: str | None = None, k: int = 3) -> DataFrame:
-    """Row counts per value of the user fold column (distinct row_ids), which
-    values are valid, and a failure naming any empty fold of 0..k-1. Rows
-    with a null or out-of-range fold are quarantined."""
+    """Row counts per value of the user fold column (distinct row_ids) and which
+    values are valid. Rows with a null or out-of-range fold are quarantined,
+    and the report is appended to the `fold_reports` table. Then the job fails,
+    naming them, if any of the folds 0..k-1 are empty."""
     raw = read_table(spark, data_dir, "train_rows")
     bad = raw.filter(~F.coalesce(F.col("fold").between(0, k - 1), F.lit(False)))
     bad = bad.dropDuplicates(["row_id"]).withColumn("reasons", F.array(F.lit("fold_outside_range"))).withColumn("source_table", F.lit("train_rows"))
-    TrackingStore(spark, tracking_root).quarantine(bad)
-    return check_folds(raw, "row_id", "fold", k).select("fold", "rows", "valid")
+    store = TrackingStore(spark, tracking_root)
+    store.quarantine(bad)
+    report = spark.read.parquet(store.append("fold_reports", fold_counts(raw, "row_id", "fold", k).select("fold", "rows", "valid")))
+    require_all_folds(report, "fold", k)
+    return report

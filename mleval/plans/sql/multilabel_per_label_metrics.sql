@@ -1,12 +1,18 @@
 -- Per-tag tp, fp, fn, precision, recall and F1 per run, over true tags.
 WITH v AS (SELECT DISTINCT row_id, run_id, label, prediction FROM ml_scores WHERE label IS NOT NULL AND prediction IS NOT NULL),
-lt AS (SELECT run_id, unnest(label) AS l, prediction FROM v),
-pt AS (SELECT run_id, unnest(prediction) AS l, label FROM v),
-fnc AS (SELECT run_id, l, count(*) FILTER (WHERE NOT list_contains(prediction, l)) AS fn FROM lt GROUP BY run_id, l),
-tpc AS (SELECT run_id, l, count(*) FILTER (WHERE list_contains(label, l)) AS tp, count(*) FILTER (WHERE NOT list_contains(label, l)) AS fp FROM pt GROUP BY run_id, l),
+tags AS (
+    SELECT run_id, unnest(list_distinct(list_concat(label, prediction))) AS l, label, prediction FROM v
+),
+times AS (
+    SELECT run_id, l, len(list_filter(label, lambda x: x = l)) AS a, len(list_filter(prediction, lambda x: x = l)) AS b FROM tags
+),
+tag AS (
+    SELECT run_id, l, sum(least(a, b))::BIGINT AS tp, sum(b - least(a, b))::BIGINT AS fp, sum(a - least(a, b))::BIGINT AS fn
+    FROM times GROUP BY run_id, l HAVING sum(a) > 0
+),
 per AS (
-    SELECT fnc.run_id, fnc.l AS label, coalesce(tp, 0) AS tp, coalesce(fp, 0) AS fp, fn
-    FROM fnc LEFT JOIN tpc ON tpc.run_id = fnc.run_id AND tpc.l = fnc.l
+    SELECT run_id, l AS label, tp, fp, fn
+    FROM tag
 ),
 r AS (
     SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fp) END AS precision, tp::DOUBLE / (tp + fn) AS recall FROM per

@@ -6,11 +6,17 @@ rw AS (
                lambda e: least(len(list_filter(label, lambda x: x = e)), len(list_filter(prediction, lambda x: x = e))))), 0) AS i
     FROM v
 ),
-lt AS (SELECT run_id, unnest(label) AS l, prediction FROM v),
-pt AS (SELECT run_id, unnest(prediction) AS l, label FROM v),
-fnc AS (SELECT run_id, l, count(*) FILTER (WHERE NOT list_contains(prediction, l)) AS fn FROM lt GROUP BY run_id, l),
-tpc AS (SELECT run_id, l, count(*) FILTER (WHERE list_contains(label, l)) AS tp, count(*) FILTER (WHERE NOT list_contains(label, l)) AS fp FROM pt GROUP BY run_id, l),
-nl AS (SELECT run_id, count(*) AS nlabels FROM fnc GROUP BY run_id),
+tags AS (
+    SELECT run_id, unnest(list_distinct(list_concat(label, prediction))) AS l, label, prediction FROM v
+),
+times AS (
+    SELECT run_id, l, len(list_filter(label, lambda x: x = l)) AS a, len(list_filter(prediction, lambda x: x = l)) AS b FROM tags
+),
+tag AS (
+    SELECT run_id, l, sum(least(a, b))::BIGINT AS tp, sum(b - least(a, b))::BIGINT AS fp, sum(a - least(a, b))::BIGINT AS fn
+    FROM times GROUP BY run_id, l HAVING sum(a) > 0
+),
+nl AS (SELECT run_id, count(*) AS nlabels FROM tag GROUP BY run_id),
 overall AS (
     SELECT rw.run_id,
            avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS subsetAccuracy,
@@ -27,10 +33,10 @@ overall AS (
     FROM rw LEFT JOIN nl ON rw.run_id = nl.run_id GROUP BY rw.run_id
 ),
 per AS (
-    SELECT fnc.run_id, fnc.l AS label,
-           CASE WHEN coalesce(tp, 0) + coalesce(fp, 0) = 0 THEN 0.0 ELSE coalesce(tp, 0)::DOUBLE / (coalesce(tp, 0) + coalesce(fp, 0)) END AS precisionByLabel,
-           coalesce(tp, 0)::DOUBLE / (coalesce(tp, 0) + fn) AS recallByLabel
-    FROM fnc LEFT JOIN tpc ON tpc.run_id = fnc.run_id AND tpc.l = fnc.l
+    SELECT run_id, l AS label,
+           CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fp) END AS precisionByLabel,
+           tp::DOUBLE / (tp + fn) AS recallByLabel
+    FROM tag
 ),
 perf AS (
     SELECT *, CASE WHEN precisionByLabel + recallByLabel = 0 THEN 0.0

@@ -160,6 +160,12 @@ def test_multilabel_repeats_count_as_multiset(spark):
     assert approx(r.accuracy, 0.5) and approx(r.precision, 0.666667) and approx(r.recall, 0.666667) and r.hammingLoss == 1
 
 
+def test_multilabel_repeats_per_label(spark):
+    df = spark.createDataFrame([([1.0, 2.0, 2.0], [1.0, 1.0, 2.0, 3.0]), ([1.0], [])], "label array<double>, prediction array<double>")
+    tags = {r.label: (r.tp, r.fp, r.fn) for r in multilabel.multilabel_metrics(df)[1].collect()}
+    assert tags == {1.0: (1, 1, 1), 2.0: (1, 0, 1)}  # tag 3 is no true tag
+
+
 def test_multilabel_empty_arrays(spark):
     df = spark.createDataFrame([([], [])], "label array<double>, prediction array<double>")
     r = one(multilabel.multilabel_metrics(df)[0])
@@ -206,14 +212,31 @@ def test_suite_keys_and_cutoff_row(rank):
     assert [r.value for r in long if r.key == "k"] == [3.0]
 
 
-def test_zero_weights_add_nothing(binr, spark):
-    zero = spark.createDataFrame([(1.0, 0.95, 0.0, 1), (0.0, 0.05, 0.0, 1)], "label double, score double, w double, g int")
+def test_weight_zero_below_the_first_weight_adds_nothing(binr, spark):
+    zero = spark.createDataFrame([(1.0, 0.45, 0.0, 1), (0.0, 0.05, 0.0, 1)], "label double, score double, w double, g int")
     base = binr.select("label", "score", "w", "g")
     a = one(binary.binary_areas(base.unionByName(zero), ["g"], weight="w"))
     b = one(binary.binary_areas(base, ["g"], weight="w"))
     assert approx(a.area_under_roc, b.area_under_roc, 1e-12) and approx(a.area_under_pr, b.area_under_pr, 1e-12)
 
 
+def test_weight_zero_on_top_is_a_threshold(spark):
+    rows = [("a", 0.0, 0.9, 0.0), ("a", 1.0, 0.5, 1.0), ("a", 0.0, 0.5, 1.0), ("b", 1.0, 0.5, 1.0), ("b", 0.0, 0.5, 1.0)]
+    df = spark.createDataFrame(rows, "g string, label double, score double, w double")
+    areas = {r.g: r.area_under_pr for r in binary.binary_areas(df, ["g"], weight="w").collect()}
+    # from (0, 1) to (1, 1/2), and from (0, 1/2) to (1, 1/2)
+    assert areas == {"a": 0.75, "b": 0.5}
+
+
+def test_class_without_weight_makes_averages_nan(spark):
+    df = spark.createDataFrame([(0.0, 0.0, 2.0), (1.0, 0.0, 0.0)], "label double, prediction double, w double")
+    overall, per_class = multiclass.multiclass_metrics(df, weight="w")
+    r = one(overall)
+    assert r.accuracy == 1 and r.weightedPrecision == 1 and all(math.isnan(r[m]) for m in ("f1", "weightedFMeasure", "weightedRecall", "weightedTruePositiveRate"))
+    empty = one(per_class.filter("label = 1"))
+    assert empty.precisionByLabel == 0 and math.isnan(empty.recallByLabel) and math.isnan(empty.fMeasureByLabel)
+
+
 def test_log_loss_ignores_out_of_range_class(spark):
     df = spark.createDataFrame([(0.0, 0.0, [0.9, 0.1]), (3e10, 0.0, [0.5, 0.5])], "label double, prediction double, probability array<double>")
     r = one(multiclass.multiclass_metrics(df, probability="probability")[0])

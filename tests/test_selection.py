@@ -140,3 +140,12 @@ def test_sweep_on_changed_data_gets_new_scores(spark, tmp_path):
 
     first, again, changed = sweep(2.0), sweep(2.0), sweep(50.0)
     assert first == again and first[0] != changed[0] and first[1] != changed[1]
+
+
+def test_fold_report_is_stored_before_the_job_fails(spark, tmp_path):
+    rows = [(1, 0, 1.0), (2, 2, 1.0), (2, 2, 1.0), (3, None, 1.0), (4, 7, 1.0)]
+    spark.createDataFrame(rows, "row_id long, fold int, x double").write.parquet(f"{tmp_path}/train_rows.parquet")
+    with pytest.raises(ValueError, match=r"\[1\]"):
+        selection.fold_column_validation(spark, str(tmp_path), f"{tmp_path}/tracking")
+    report = TrackingStore(spark, f"{tmp_path}/tracking").read("fold_reports")
+    assert {r["fold"]: (r["rows"], r["valid"]) for r in report.collect()} == {0: (1, True), 1: (0, True), 2: (1, True), None: (1, False), 7: (1, False)}

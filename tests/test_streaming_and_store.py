@@ -4,10 +4,11 @@ files; tracking tables round-trip and merge idempotently."""
 from __future__ import annotations
 
 import datetime as dt
-import os
 import math
+import os
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,6 +142,7 @@ class _Conf:
 class _Session:
     def __init__(self, values):
         self.conf = _Conf(values)
+        self.sparkContext = SimpleNamespace(master=values.get("spark.master", "yarn"), getCheckpointDir=lambda: None)
 
 
 def test_tracking_root_resolution():
@@ -151,7 +153,8 @@ def test_tracking_root_resolution():
     assert resolve_root(_Session({"spark.checkpoint.dir": "hdfs:///ck/"})) == "hdfs:///ck/mleval-tracking"
     local = _Session({"spark.master": "local[2]"})
     first = resolve_root(local)
-    assert os.path.isdir(first) and resolve_root(local) == first  # one folder per session
+    # one folder per session; the first write makes the tracking folder in it
+    assert os.path.isdir(os.path.dirname(first)) and resolve_root(local) == first
     with pytest.raises(ValueError):
         resolve_root(_Session({"spark.master": "yarn"}))
 

@@ -53,3 +53,19 @@ def running_totals_desc(df: DataFrame, by: Sequence[str], score: str, values: Se
         *[(F.col(f"__before_{v}") + F.sum(v).over(inner)).alias(f"cum_{v}") for v in values],
         *[F.col(f"tot_{v}") for v in values],
     )
+
+
+def latest_before(events: DataFrame, marked: DataFrame, by: Sequence[str], at: str) -> DataFrame:
+    """Join every event with the last marked row of its group that is strictly
+    earlier: an as-of join, with null columns where there is none.
+
+    `marked` has one row per (by, at), and its other columns are added. Earlier
+    marked rows are counted with running totals, so that the pair is found by an
+    equal number, and a group with most of the events spreads over many tasks."""
+    by = list(by)
+    times = events.select(*by, at, F.lit(0).cast("long").alias("__marks"))
+    times = times.unionByName(marked.select(*by, at, F.lit(1).cast("long").alias("__marks")))
+    times = running_totals_desc(times.groupBy(*by, at).agg(F.max("__marks").alias("__marks")), by, at, ["__marks"])
+    times = times.select(*by, at, "__marks", (F.col("tot___marks") - F.col("cum___marks")).alias("__earlier"))
+    numbered = join_on(marked, times.filter("__marks = 1").drop("__marks"), [*by, at]).withColumn("__earlier", F.col("__earlier") + 1)
+    return join_on(join_on(events, times.drop("__marks"), [*by, at]), numbered.drop(at), [*by, "__earlier"], "left").drop("__earlier")

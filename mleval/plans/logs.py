@@ -27,6 +27,9 @@ from mleval.operators.latest import (
     latest_run_state,
     metrics_wide,
 )
+from mleval.operators.materialize import materialize
+from mleval.operators.prefix import latest_before
+from mleval.operators.suite import larger_is_better
 from mleval.sinks.store import TrackingStore, new_batch_id
 from mleval.sources.tables import read_table
 
@@ -383,3 +386,29 @@ def artifact_manifest_build(spark: SparkSession, data_dir: str, tracking_root: s
     target = store.path("artifact_manifest", f"batch={new_batch_id()}")
     manifest.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# ---------------------------------------------------------------------------
+# Baselines
+# ---------------------------------------------------------------------------
+
+def baseline_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the objective of every finished run with the baseline in force:
+    the run tagged `baseline` of the same project, upper or lower case and outer
+    white space aside, that started last before it. `worse` tells whether the
+    metric moved in the wrong direction; a run without a baseline has nulls."""
+    project = F.lower(F.regexp_replace("project", r"^\s+|\s+$", ""))
+    runs = _runs(spark, data_dir).filter("status = 'finished'")
+    runs = runs.select("run_id", project.alias("project"), F.col("first_logged_at").alias("started_at"), has_tag(F.col("tags"), "baseline").alias("is_baseline"))
+    scores = latest_metric_value(read_table(spark, data_dir, "metric_log"), list(OBJECTIVE_KEYS), skip_nan=True)
+    scores = scores.select("run_id", F.substring_index("key", "/", -1).alias("metric"), F.col("value").alias("score"))
+    scored = materialize(scores.join(runs, "run_id"), "scored-runs")
+
+    place = ["project", "metric"]
+    first = F.min(F.struct("run_id", "score"))  # of baselines that started together
+    baselines = scored.filter("is_baseline").groupBy(*place, "started_at").agg(first.alias("b"))
+    baselines = baselines.select(*place, "started_at", F.col("b.run_id").alias("baseline_run_id"), F.col("b.score").alias("baseline_score"))
+    compared = latest_before(scored, baselines, place, "started_at").withColumn("change", F.col("score") - F.col("baseline_score"))
+    smaller = [key.split("/")[1] for key in OBJECTIVE_KEYS if not larger_is_better(key.split("/")[1])]
+    worse = F.when(F.col("metric").isin(*smaller), F.col("change") > 0).otherwise(F.col("change") < 0)
+    return compared.select("run_id", "metric", "score", "baseline_run_id", "baseline_score", "change", worse.alias("worse"))

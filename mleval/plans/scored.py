@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mleval.functions.columns import utc_day
-from mleval.operators import binary, multiclass, multilabel, ranking, regression
+from mleval.operators import binary, calibration, multiclass, multilabel, ranking, regression
+from mleval.operators.joins import join_on
 from mleval.operators.labels import discover_labels
+from mleval.operators.materialize import materialize
 from mleval.operators.multilabel import multiset_intersection_size
 from mleval.operators.suite import (
     DEFAULT_OBJECTIVE,
@@ -243,6 +245,27 @@ def pr_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return binary.pr_points(valid_binary_rows(spark, data_dir), ["run_id"])
 
 
+def score_calibration_map(spark: SparkSession, data_dir: str, tracking_root: str | None = None) -> DataFrame:
+    """Probability for every score of each run in bin_scores: the share of
+    positives that the run's calibration map gives it, which never falls as the
+    score rises. The maps are saved in the `calibration_maps` table;
+    `saved_calibration` finds them again for scores to come."""
+    rows = valid_binary_rows(spark, data_dir)
+    positives = F.count_if(F.col("label") > 0.5).alias("positives")
+    counts = materialize(rows.groupBy("run_id", "score").agg(F.count("*").alias("rows"), positives), "score-counts")
+    steps = calibration.fit_calibration(counts, ["run_id"])
+    saved = TrackingStore(spark, tracking_root).append("calibration_maps", steps.withColumn("fitted_at", F.current_timestamp()))
+    return calibration.calibrate(counts, spark.read.parquet(saved), ["run_id"]).select("run_id", "score", "rows", "positives", "calibrated")
+
+
+def saved_calibration(store: TrackingStore) -> DataFrame:
+    """Steps of the latest calibration map of every run, for
+    `operators.calibration.calibrate`."""
+    steps = store.read("calibration_maps")
+    latest = steps.groupBy("run_id").agg(F.max("fitted_at").alias("fitted_at"))
+    return join_on(steps, latest, ["run_id", "fitted_at"]).drop("fitted_at")
+
+
 # ---------------------------------------------------------------------------
 # Multiclass views
 # ---------------------------------------------------------------------------

@@ -9,6 +9,9 @@ under each run, and the evaluator settings as run params.
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +19,12 @@ from mleval.functions.columns import utc_day
 from mleval.operators import binary, calibration, multiclass, multilabel, ranking, regression
 from mleval.operators.joins import join_on
 from mleval.operators.labels import discover_labels
+from mleval.operators.latest import latest_metric_value
 from mleval.operators.materialize import materialize
 from mleval.operators.multilabel import multiset_intersection_size
 from mleval.operators.suite import (
     DEFAULT_OBJECTIVE,
+    EVALUATOR_CLASS,
     evaluate,
     evaluator_settings,
     larger_is_better,
@@ -427,3 +432,75 @@ def scored_rows_audit(spark: SparkSession, data_dir: str, tracking_root: str | N
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.filter(F.col("rows") > 0)
+
+
+# ---------------------------------------------------------------------------
+# Records of evaluations
+# ---------------------------------------------------------------------------
+
+def record_evaluation(store: TrackingStore, rows: DataFrame, family: str, prefix: str, settings: dict, **options) -> DataFrame:
+    """Evaluate every run in `rows` and return its record as the tracking tables
+    hold it: a row per metric with its `value`, and one per evaluator setting
+    with its JSON text as `setting`.
+
+    `options` go to `evaluate`, `settings` name what the evaluator was set to."""
+    batch = new_batch_id()
+    suite = evaluate(rows, family, ["run_id"], prefix, **options)
+    metrics = rows.sparkSession.read.parquet(store.log_metrics(suite.select("run_id", "key", "value"), batch_id=batch))
+    given = [(f"{EVALUATOR_CLASS[family]}.{name}", json.dumps(value)) for name, value in settings.items()]
+    params = rows.sparkSession.read.parquet(store.log_params(settings_rows(metrics.select("run_id").distinct(), given), batch_id=batch))
+    return metrics.select("run_id", "key", "value", F.lit(None).cast("string").alias("setting")).unionByName(
+        params.select("run_id", "key", F.lit(None).cast("double").alias("value"), F.col("value_json").alias("setting"))
+    )
+
+
+def configured_evaluation_record(spark: SparkSession, data_dir: str, tracking_root: str | None = None) -> DataFrame:
+    """Evaluate every run of mc_scores with a recall-shy F-measure over weighted
+    rows and four listed classes, and return its record, settings included. The
+    objective is the row `holdout/weightedFMeasure`. Rows with a negative weight
+    are quarantined, and a null weight counts as 1."""
+    spec, raw, store = SCORED_TABLES["mc_scores"], read_table(spark, data_dir, "mc_scores"), TrackingStore(spark, tracking_root)
+    store.quarantine(negative_weight_rows(raw, spec))
+    rows = valid_rows(raw, spec, ["run_id", "label", "prediction", "probability", "weight"], non_negative_weight=True)
+    options = {"weight": "weight", "probability": "probability", "beta": 0.5, "eps": 0.001}
+    settings = {
+        "labelCol": "label", "predictionCol": "prediction", "probabilityCol": options["probability"], "weightCol": options["weight"],
+        "beta": options["beta"], "eps": options["eps"], "metricName": "weightedFMeasure",
+    }
+    return record_evaluation(store, rows.withColumn("weight", weight_or_one()), "multiclass", "holdout/", settings, labels=[0.0, 1.0, 2.0, 9.0], **options)
+
+
+def compare_with_logged(recomputed: DataFrame, metric_log: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Put the latest logged `eval/` value beside each recomputed one.
+
+    `recomputed` has run_id, metric and recomputed. Adds `logged`, `difference`
+    and `agrees`: both NaN, the same infinity, or apart by at most `tolerance`
+    times the value (times 1 for small ones). All three are null where nothing
+    was logged."""
+    logged = latest_metric_value(metric_log.filter(F.col("value").isNotNull() & F.col("key").startswith("eval/")))
+    logged = logged.select("run_id", F.expr("substr(key, 6)").alias("metric"), F.col("value").alias("logged"))
+    ours, theirs = F.col("recomputed"), F.col("logged")
+    finite = lambda c: ~F.isnan(c) & (F.abs(c) < float("inf"))
+    close = finite(ours) & finite(theirs) & (F.abs(theirs - ours) <= tolerance * F.greatest(F.lit(1.0), F.abs(ours)))
+    # equal holds for two NaN and for equal infinities
+    return recomputed.join(logged, ["run_id", "metric"], "left").select(
+        *recomputed.columns, "logged", (theirs - ours).alias("difference"), F.when(theirs.isNotNull(), (theirs == ours) | close).alias("agrees")
+    )
+
+
+def logged_metric_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute the whole-run metrics of every run from its scored rows, for all
+    five families, and tell where the values that clients logged differ."""
+    rows = {
+        "regression": valid_regression_rows(spark, data_dir),
+        "binary": valid_binary_rows(spark, data_dir),
+        "multiclass": valid_multiclass_rows(spark, data_dir, ["probability"]),
+        "multilabel": valid_multilabel_rows(spark, data_dir),
+        "ranking": valid_ranking_rows(spark, data_dir),
+    }
+    suites = [
+        evaluate(valid, family, **({"probability": "probability"} if family == "multiclass" else {})).select(F.lit(family).alias("family"), "run_id", "metric", "label", F.col("value").alias("recomputed"))
+        for family, valid in rows.items()
+    ]
+    whole = reduce(DataFrame.unionByName, suites).filter("label IS NULL AND metric <> 'k' AND recomputed IS NOT NULL").drop("label")
+    return compare_with_logged(whole, read_table(spark, data_dir, "metric_log"))

@@ -18,8 +18,10 @@ import datetime as dt
 import hashlib
 import json
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml.tuning import CrossValidatorModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.tuning import CrossValidatorModel, TrainValidationSplitModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -332,8 +334,6 @@ def cv_best_model_scoring(spark: SparkSession, data_dir: str, tracking_root: str
 def stage_metadata(model) -> list[tuple[str, str, str, str]]:
     """(stage_path, stage_class, stage_uid, params as JSON) of every stage,
     nested pipelines expanded."""
-    from pyspark.ml import PipelineModel
-
     out = []
 
     def walk(stage, path):
@@ -349,14 +349,46 @@ def stage_metadata(model) -> list[tuple[str, str, str, str]]:
     return out
 
 
+def _model_files(spark: SparkSession, run_id: str, version: int, uri: str) -> DataFrame:
+    """One row per file of a saved model, with size and checksum."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(uri)
+    return files.select(
+        F.lit(run_id).alias("run_id"),
+        F.lit(f"spark-pipeline-{run_id}").alias("artifact"),
+        F.lit("model").alias("type"),
+        F.lit(version).alias("version"),
+        F.lit(uri).alias("uri"),
+        F.substring_index("path", uri.split(":")[-1].lstrip("/") + "/", -1).alias("rel_path"),
+        F.col("length").alias("size"),
+        F.sha2("content", 256).alias("sha256"),
+    )
+
+
+def log_models(spark: SparkSession, store: TrackingStore, models: dict) -> None:
+    """Save the first model of each of some runs ({run_id: model}) and record
+    their files in one batch. A model left by a stopped job is replaced."""
+    parts = []
+    for run_id, model in models.items():
+        uri = store.path("models", f"spark-pipeline-{run_id}", "v0")
+        pipeline = model if isinstance(model, PipelineModel) else PipelineModel(stages=[model])
+        pipeline.write().overwrite().save(uri)
+        parts.append(_model_files(spark, run_id, 0, uri))
+    store.log_artifacts(reduce(DataFrame.unionByName, parts))
+
+
+def logged_model_folders(store: TrackingStore, run_ids: list[str]) -> dict[str, str]:
+    """Folder of the latest model of each run that has one."""
+    rows = store.read("artifacts").filter(F.col("run_id").isin(run_ids) & (F.col("type") == "model"))
+    latest = rows.groupBy("run_id").agg(F.max(F.struct("version", "uri")).alias("v"))
+    return {r["run_id"]: r["v"]["uri"] for r in latest.collect()}
+
+
 def log_model(spark: SparkSession, store: TrackingStore, run_id: str, model, version: int | None = None) -> DataFrame:
     """Save `model` under the tracking root and record it as artifact
     `spark-pipeline-<run_id>` of type `model`: one row per file with size and
     sha256 (computed by a distributed binaryFile scan), and each stage's
     class, uid and params as params of the run. `model` may also be the folder
     of a saved PipelineModel, which stays where it is. Returns the file rows."""
-    from pyspark.ml import PipelineModel
-
     artifact = f"spark-pipeline-{run_id}"
     existing = store.read("artifacts").filter((F.col("run_id") == run_id) & (F.col("artifact") == artifact))
     if version is None:
@@ -368,27 +400,8 @@ def log_model(spark: SparkSession, store: TrackingStore, run_id: str, model, ver
         uri = store.path("models", artifact, f"v{version}")
         logged = model if isinstance(model, PipelineModel) else PipelineModel(stages=[model])
         logged.write().overwrite().save(uri)
-    files = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(uri)
-        .select(
-            F.col("path"),
-            F.col("length").alias("size"),
-            F.sha2(F.col("content"), 256).alias("sha256"),
-        )
-    )
-    base = F.substring_index("path", uri.split(":")[-1].lstrip("/") + "/", -1)
-    rows = files.select(
-        F.lit(run_id).alias("run_id"),
-        F.lit(artifact).alias("artifact"),
-        F.lit("model").alias("type"),
-        F.lit(version).alias("version"),
-        F.lit(uri).alias("uri"),
-        base.alias("rel_path"),
-        "size",
-        "sha256",
-    )
     batch = new_batch_id()
-    target = store.log_artifacts(rows, batch_id=batch)
+    target = store.log_artifacts(_model_files(spark, run_id, version, uri), batch_id=batch)
     meta = stage_metadata(logged)
     params = []
     for path, cls, uid, params_json in meta:
@@ -403,8 +416,6 @@ def log_model(spark: SparkSession, store: TrackingStore, run_id: str, model, ver
 
 def load_model(store: TrackingStore, run_id: str, version: int | None = None):
     """Load the logged model of a run (latest version by default)."""
-    from pyspark.ml import PipelineModel
-
     artifact = f"spark-pipeline-{run_id}"
     rows = store.read("artifacts").filter((F.col("run_id") == run_id) & (F.col("artifact") == artifact))
     if version is not None:
@@ -460,6 +471,68 @@ def train_validation_split_sweep(spark: SparkSession, data_dir: str, train_ratio
     )
 
 
+def ridge_line_holdout(
+    spark: SparkSession,
+    rows: DataFrame,
+    store: TrackingStore,
+    sweep_id: str,
+    reg_params=REG_PARAMS,
+    train_ratio: float = 0.75,
+    project: str = "ridge-line-holdout",
+) -> TrainValidationSplitModel:
+    """Select a ridge line by a single hold-out and refit it on all rows.
+
+    `rows` has row_id, x and label, none null. Rows whose md5 fraction of row_id
+    is below `train_ratio` fit a line for each of `reg_params`, and the others
+    score it. Every candidate is a finished run with its params and its suite
+    under `eval/`; the one with the smallest rmse (the first among equals) is
+    refitted in a run tagged `best`, with its suite under `train/`. The returned
+    model scores new rows and has the candidates' validation scores."""
+    held = F.when(hash_fraction("row_id") < train_ratio, 1).otherwise(0)
+    split = materialize(rows.select("row_id", "x", "label", held.alias("fold")))  # lines of fold 0 are fitted on the rest
+    moments = fold_moments(split.withColumn("__all", F.lit(0)), ["__all"], [0]).drop("__all")
+    lines = fold_lines(moments, [], reg_params).select("candidate", "fold", "reg_param", "slope", "intercept").collect()
+    scores = {r["candidate"]: r for r in holdout_suites(split, lines).collect()}
+    rmse = [scores[c]["rmse"] if c in scores else None for c in range(len(reg_params))]
+    usable = [c for c, v in enumerate(rmse) if v is not None and v == v]
+    if not usable:
+        raise ValueError("no candidate has a validation score; the table needs rows with x and label on both sides of the split")
+    best = min(usable, key=lambda c: (rmse[c], c))
+    model = RidgeLineRegression(regParam=float(reg_params[best])).fit(split)
+    fitted = regression.regression_metrics(model.transform(split)).first()
+
+    runs, params, metrics = [], [], []
+    results = [(line["candidate"], "eval/", RidgeLineModel(regParam=line["reg_param"], slope=line["slope"], intercept=line["intercept"]), scores.get(line["candidate"])) for line in lines]
+    for candidate, prefix, line, suite in [*results, (best, "train/", model, fitted)]:
+        refit = prefix == "train/"
+        run_id = derived_id(sweep_id, "refit" if refit else candidate)
+        name = f"RidgeLineRegression-{'best' if refit else f'c{candidate}'}"
+        runs.append((run_id, project, name, sweep_id, candidate, None, ["best"] if refit else [], None, "finished"))
+        params += _model_params(run_id, line)
+        metrics += [(run_id, f"{prefix}{m}", suite[m] if suite else None) for m in SUITE]
+    store.append_many(
+        [
+            ("params", store.param_rows(spark.createDataFrame(params, "run_id STRING, key STRING, value_json STRING"))),
+            ("metrics", store.metric_rows(spark.createDataFrame(metrics, "run_id STRING, key STRING, value DOUBLE"))),
+        ]
+    )
+    store.log_runs(spark.createDataFrame(runs, RUN_SCHEMA))
+    return TrainValidationSplitModel(model, [v if v is not None else float("nan") for v in rmse])
+
+
+def missing_label_imputation(spark: SparkSession, data_dir: str, tracking_root: str | None = None) -> DataFrame:
+    """Label of every row_id of train_rows: its own, or else what a ridge line
+    selected by a single hold-out says about its x. NaN counts as missing, and a
+    row that lacks both stays without a label."""
+    number = lambda c: F.when(~F.isnan(c), F.col(c)).alias(c)
+    rows = materialize(read_table(spark, data_dir, "train_rows").select("row_id", number("x"), number("label")).dropDuplicates(["row_id"]))
+    sweep_id = "sw-" + derived_id("imputation", data_dir, data_fingerprint(rows), REG_PARAMS)
+    model = ridge_line_holdout(spark, rows.dropna(), TrackingStore(spark, tracking_root), sweep_id)
+    label = F.coalesce("label", "prediction")
+    imputed = F.col("label").isNull() & F.col("prediction").isNotNull()
+    return model.transform(rows).select("row_id", label.alias("label"), imputed.alias("imputed"))
+
+
 def cross_validation_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-fold ridge cross-validation run separately for every category
     value (exact text, null its own group) in one grouped aggregation: hold-out

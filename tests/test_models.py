@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from mleval.operators.evaluator import SuiteEvaluator
@@ -98,3 +100,41 @@ def test_stopped_sweep_fits_only_the_missing_folds(spark, tracking_root):
     again = sweep(collect_sub_models=True)
     assert Stops.fitted == 5 and [len(fold) for fold in again.model.subModels] == [2, 2, 2]
     assert again.summary == result.summary
+
+
+def ridge(rows: list[tuple], penalty: float) -> np.ndarray:
+    """Intercept and two coefficients from the normal equations."""
+    data = np.array([(r["x"], r["z"], r["label"]) for r in rows])
+    features, label = data[:, :2], data[:, 2]
+    centred = features - features.mean(axis=0)
+    moments = centred.T @ centred / len(data) + np.diag(penalty / label.std() * features.var(axis=0))
+    slopes = np.linalg.solve(moments, centred.T @ (label - label.mean()) / len(data))
+    return np.array([label.mean() - slopes @ features.mean(axis=0), *slopes])
+
+
+def test_out_of_fold_predictions_come_from_other_folds(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(8)
+    x, z = rng.uniform(0, 50, 400), rng.uniform(-5, 5, 400)
+    rows = [(i, float(x[i]), float(z[i]), float(900 + 40 * x[i] - 30 * z[i] + rng.normal(0, 300)), 0) for i in range(400)]
+    rows += [rows[5], (500, None, 1.0, 1.0, 0), (501, 1.0, 1.0, None, 0)]
+    spark.createDataFrame(rows, "row_id long, x double, z double, label double, fold int").write.parquet(f"{tmp_path}/train_rows.parquet")
+    root = f"{tmp_path}/tracking"
+    found = {r["row_id"]: r for r in models.out_of_fold_predictions(spark, str(tmp_path), root).collect()}
+    assert sorted(found) == list(range(400))
+    usable = [{"x": r[1], "z": r[2], "label": r[3], "fold": found[r[0]]["fold"], "row_id": r[0]} for r in rows[:400]]
+    errors = {}
+    for candidate, penalty in enumerate((0.0, 1000.0, 10000.0)):
+        lines = [ridge([r for r in usable if r["fold"] != f], penalty) for f in range(3)]
+        guess = {r["row_id"]: lines[r["fold"]] @ [1, r["x"], r["z"]] for r in usable}
+        rmse = [np.mean([(guess[r["row_id"]] - r["label"]) ** 2 for r in usable if r["fold"] == f]) ** 0.5 for f in range(3)]
+        errors[candidate] = (np.mean(rmse), guess)
+    best = min(errors, key=lambda c: errors[c][0])
+    assert all(r["candidate"] == best and np.isclose(r["prediction"], errors[best][1][i], rtol=1e-6) for i, r in found.items())
+
+    # a second call finds every fold finished, loads its models and fits only the winner
+    fits = []
+    original = LinearRegression.fitMultiple
+    monkeypatch.setattr(LinearRegression, "fitMultiple", lambda self, *a: fits.append(1) or original(self, *a))
+    again = {r["row_id"]: r["prediction"] for r in models.out_of_fold_predictions(spark, str(tmp_path), root).collect()}
+    assert not fits and again == {i: r["prediction"] for i, r in found.items()}
+    assert TrackingStore(spark, root).runs_with_tag("best").count() == 1

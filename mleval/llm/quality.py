@@ -72,8 +72,7 @@ def _measure(repeat_window: int):
             columns = [pa.array([r[k] for r in rows], pa.int64()) for k in range(5)]
             lists = [pa.array([r[k] for r in rows], pa.list_(pa.int64())) for k in (5, 6)]
             lists.append(pa.array([r[7] for r in rows], pa.list_(pa.list_(pa.int32()))))
-            kept = [batch.column(c) for c in ("doc_id", "host", *KEYS)]
-            yield pa.RecordBatch.from_arrays([*kept, *columns, *lists], names=["doc_id", "host", *KEYS, *FEATURES, "line_keys", "line_words", "line_places"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns, *lists], names=[*batch.schema.names, *FEATURES, "line_keys", "line_words", "line_places"])
 
     return run
 
@@ -111,10 +110,12 @@ def quality_rules(
     Rows without a host form one host, repeated rows get equal results, and an
     empty table gives an empty result."""
     place = [*row_keys(id_col, text_col), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host")]
-    columns = docs.select(F.col(id_col).alias("doc_id"), *place, F.col(text_col).alias("text"))
-    kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"doc_id {kind}, host string, key1 long, key2 long, " + ", ".join(f"{c} long" for c in FEATURES)
-    measured = stored(columns.mapInArrow(_measure(repeat_window), schema + ", line_keys array<long>, line_words array<long>, line_places array<array<int>>"), "measured")
+    names = [c for c in docs.columns if c not in (*FEATURES, *RESULTS)]
+    others = F.struct(F.lit(0).alias("any"), *[c for c in names if c != text_col]).alias("row")
+    columns = docs.select(F.col(id_col).alias("doc_id"), *place, others, F.col(text_col).cast("string").alias("text"))
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns.schema) + ", " + ", ".join(f"{c} long" for c in FEATURES)
+    # the texts are written along, so that they need no shuffle to meet what is found out about them
+    measured = stored(columns.mapInArrow(_measure(repeat_window), kinds + ", line_keys array<long>, line_words array<long>, line_places array<array<int>>"), "measured")
 
     # texts with equal lines are copies
     texts = measured.filter("n_words > 0").groupBy("host", "line_keys", "line_words").agg(F.min("doc_id").alias("owner"))
@@ -129,11 +130,10 @@ def quality_rules(
     held = held.select("doc_id", *row, F.col("own.line_keys").alias("line"), F.col("own.line_words").alias("words"), F.col("own.line_places").alias("places"))
     boilerplate = held.join(common.select("host", "line", "origin"), ["host", "line"]).filter(~F.col("doc_id").eqNullSafe(F.col("origin")))
     removed = boilerplate.groupBy(*row).agg(F.sum("words").alias("boilerplate_words"), F.flatten(F.collect_list("places")).alias("removed"))
-    facts = measured.select(*row, *FEATURES).distinct().join(removed, row, "left").withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
-
-    names = [c for c in docs.columns if c not in (*FEATURES, *RESULTS)]
-    judged = docs.select(F.struct(*names).alias("row"), *place).join(facts, row)
-    text = F.col("row")[text_col]
+    # once written, the size of this table is known, and Spark broadcasts it if it is small
+    judged = measured.drop("line_keys", "line_words", "line_places").join(stored(removed, "boilerplate"), row, "left")
+    judged = judged.withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
+    text = F.col("text")
     rest = F.filter(F.split(text, "\n", -1), lambda line, number: ~F.array_contains("removed", number))
     cleaned = F.when(F.col("removed").isNull(), text).otherwise(F.array_join(rest, "\n"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))

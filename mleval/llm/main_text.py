@@ -44,12 +44,17 @@ ENDS = {
 }
 #: Words in a class, id or role that mark such parts. `has-sidebar` and the like tell of another element.
 MARK = r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:%s)(?:$|[\s_-])"
-SIDE_TEXT = re.compile(MARK % "ads?|adverts?|advertisement|promo|sponsored|comments?|disqus|related", re.I)
+SIDE_TEXT = re.compile(MARK % "ads?|adverts?|advertisement|promo|sponsored|comments?|disqus", re.I)
+#: A list of teasers, or a section of the article.
+RELATED = re.compile(MARK % "related", re.I)
 #: Words that the frame around the main text may carry as well.
 SIDE_PART = re.compile(
     MARK % "banner|nav|navigation|navbar|menu|breadcrumbs?|sidebar|footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social", re.I
 )
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+HREF = re.compile(r"\bhref\s*=", re.I)
+#: Text of this length, links aside, makes a part of an article that only its class or id calls a side part stay.
+PROSE = 200
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
@@ -116,11 +121,13 @@ class SideParts:
     def __init__(self):
         self.parents: list[int] = []
         self.firm: list[bool] = []  # left out even if most of the text is in it
+        self.doubtful: list[bool] = []  # inside an article and marked by a word that may mean something else
         self.articles: list[int] = []  # the part around each article
 
-    def add(self, parent: int, firm: bool) -> int:
+    def add(self, parent: int, firm: bool, doubtful: bool) -> int:
         self.parents.append(parent)
         self.firm.append(firm)
+        self.doubtful.append(doubtful)
         return len(self.parents) - 1
 
     def left_out(self, sizes: dict[int, int]) -> list[bool]:
@@ -128,7 +135,7 @@ class SideParts:
         the text directly in it (-1: in none).
 
         A part stays if it is only a frame: if it holds an article or most of
-        the text. Firm parts hold articles of their own, such as teasers and
+        the text. A doubtful one stays if it holds prose. Firm parts hold articles of their own, such as teasers and
         readers' comments; they stay if all articles of the page are in some."""
         count = len(self.parents)
         in_firm, holds, total = [False] * count, [False] * count, [sizes.get(k, 0) for k in range(count)]
@@ -146,6 +153,7 @@ class SideParts:
         out = []
         for k, parent in enumerate(self.parents):
             frame = (holds[k] and not free) if self.firm[k] else (holds[k] or 2 * total[k] > text)
+            frame |= self.doubtful[k] and total[k] >= PROSE
             out.append(not frame or (parent >= 0 and out[parent]))
         return out
 
@@ -168,8 +176,9 @@ def text_lines(page: str) -> list[Line]:
     def add(text: str) -> None:
         if text:
             part = opened.around()[0]
-            pieces.append((text, part, link))
-            sizes[part] += 0 if link else len(text.strip())
+            linked = link and bool(opened.places["a"])  # a link also ends with the element around it
+            pieces.append((text, part, linked))
+            sizes[part] += 0 if linked else len(text.strip())
 
     def close_line() -> None:
         if len(pieces) > (blocks[-1][0] if blocks else 0):
@@ -188,7 +197,7 @@ def text_lines(page: str) -> list[Line]:
         if name == "br":
             add(" ")
         elif name == "a":
-            link = not closing
+            link = not closing and bool(HREF.search(tag[3]))
         elif name not in INLINE:
             close_line()
         if closing:
@@ -200,9 +209,11 @@ def text_lines(page: str) -> list[Line]:
         part, articles = opened.around()
         if name not in ("html", "body", "main"):
             marks = " ".join("".join(m) for m in ATTRIBUTE.findall(tag[3]))
-            firm = (name in OUTSIDE and name != "form") or (name == "header" and not articles) or bool(SIDE_TEXT.search(marks))
-            if firm or name == "form" or (name != "article" and SIDE_PART.search(marks)):
-                part = parts.add(part, firm)
+            named = (name in OUTSIDE and name != "form") or (name == "header" and not articles)
+            related = bool(RELATED.search(marks))
+            firm = named or bool(SIDE_TEXT.search(marks)) or (related and not articles)
+            if firm or related or name == "form" or (name != "article" and SIDE_PART.search(marks)):
+                part = parts.add(part, firm, articles > 0 and not firm and name != "form")
         if name in ("article", "main"):
             parts.articles.append(part)
             articles += 1

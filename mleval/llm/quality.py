@@ -134,8 +134,10 @@ def quality_rules(
     judged = measured.drop("line_keys", "line_words", "line_places").join(stored(removed, "boilerplate"), row, "left")
     judged = judged.withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
     text = F.col("text")
-    rest = F.filter(F.split(text, "\n", -1), lambda line, number: ~F.array_contains("removed", number))
-    cleaned = F.when(F.col("removed").isNull(), text).otherwise(F.array_join(rest, "\n"))
+    stay = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
+    # within `transform` the text is split once, and each line is found by its number
+    rest = F.transform(F.array(F.split(text, "\n", -1)), lambda lines: F.array_join(F.transform(stay(lines), lambda number: F.get(lines, number)), "\n"))
+    cleaned = F.when(F.col("removed").isNull(), text).otherwise(rest[0])
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     kept = ~failed & (F.col("n_words") - F.col("boilerplate_words") >= min_words)
     return judged.select(

@@ -12,14 +12,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest reachable node of every node that has an edge.
 
     `edges` has columns `a` and `b`; the result has `node` and `component`.
-    Each round replaces every node by its smallest neighbour, which shrinks
-    the graph until no edge is left. The number of rounds grows with the
-    logarithm of the longest path; no neighbourhood is ever collected."""
+    Each round replaces every node by the first of itself and its neighbours in
+    an order that is random and new each time, which shrinks the graph until no
+    edge is left. So the number of rounds grows with the logarithm of the
+    longest path, however its nodes are numbered, and no neighbourhood is ever
+    collected."""
     edges = stored(edges.filter("a <> b").select("a", "b").distinct(), "edges")
-    labels = None
+    labels, number = None, 0
     while not edges.isEmpty():
+        number += 1
+        place = lambda node: F.struct(F.xxhash64(F.lit(number), F.col(node)).alias("place"), F.col(node).alias("node"))
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        nearest = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("next")), "nearest")
+        nearest = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min(place("a")), F.min(place("b")))["node"].alias("next")), "nearest")
         if labels is None:
             labels = nearest.select("node", F.col("next").alias("component"))
         else:
@@ -31,4 +35,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = stored(moved.filter("a <> b").distinct(), "edges")
     if labels is None:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return labels
+    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
+    return labels.join(smallest, "component").select("node", F.col("smallest").alias("component"))

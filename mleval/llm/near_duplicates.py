@@ -102,16 +102,17 @@ def _spanning_links(threshold_percent: int):
         column = np.cumsum(new) - 1
         shared = np.bincount(column)[column] > 1  # a shingle of one document can't be in an intersection
         owner, column = owner[shared], column[shared]
-        common = np.zeros((len(nodes), len(nodes)), dtype=np.float32)
+        common = np.zeros((len(nodes), len(nodes)), dtype=np.int32)
         at = 0
         while at < len(column):  # 1,024 shingles at a time, as a matrix of zeros and ones
             upto = int(np.searchsorted(column, column[at] + 1024))
             part = np.zeros((len(nodes), 1024), dtype=np.float32)
             part[owner[at:upto], column[at:upto] - column[at]] = 1
-            common += part @ part.T
+            np.add(common, part @ part.T, out=common, casting="unsafe")
             at = upto
-        sizes = sizes[order].astype(np.float32)
-        linked = 100 * common >= threshold_percent * (sizes[:, None] + sizes[None, :] - common)
+        sizes = sizes[order].astype(np.int64)
+        # whole numbers: 100 * common >= threshold * (size + other size - common)
+        linked = np.stack([(100 + threshold_percent) * row.astype(np.int64) >= threshold_percent * (size + sizes) for row, size in zip(common, sizes)])
         np.fill_diagonal(linked, True)
         label = np.arange(len(nodes))
         while True:  # smallest reachable document of each

@@ -14,8 +14,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mleval.llm import bpe, stages, toxicity
+from mleval.llm import bpe, components, stages, toxicity
 from mleval.llm.decontamination import benchmark_overlaps
+from mleval.llm.frames import stored
 from mleval.llm.line_dedup import drop_common_lines
 from mleval.llm.main_text import extract_main_text, main_lines, text_lines
 from mleval.llm.near_duplicates import half_keys, near_duplicates
@@ -200,6 +201,28 @@ def test_marked_frames_and_unclosed_elements_keep_the_article():
     assert main_text(f'<article>{story}</article><div class="related"><article>Teaser</article></div>') == [text]
 
 
+def test_words_in_a_class_do_not_remove_prose_from_an_article():
+    story = "A made-up story that goes on for quite some time. " * 6
+    text = story.strip()
+    assert main_text(f'<article><p>{story}<p>{story}</p><section id="related-work"><p>{story}</section></article>') == [text] * 3
+    assert main_text(f'<article><p>{story}</p><div class="related"><a href=x>{story}</a></div><div class="comments">{story}</div></article>') == [text]
+
+
+def test_anchors_without_target_are_no_links():
+    story = "A made-up story that goes on for quite some time. " * 4
+    assert main_text(f"<body><a name=top><p>{story}</p><p>{story}</p></body>") == [story.strip()] * 2
+    assert main_text(f"<body><div><a href=x>Home</div><p>{story}</p></body>")[-1] == story.strip()
+
+
+def test_chains_need_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(components, "stored", lambda df, name: rounds.append(name) or stored(df, name))
+    edges = spark.range(1000).selectExpr("id a", "id + 1 b").union(spark.createDataFrame([(5000, 4000), (4000, 4000)], "a long, b long"))
+    found = {r["node"]: r["component"] for r in components.connected_components(edges).collect()}
+    assert found == {**dict.fromkeys(range(1001), 0), 4000: 4000, 5000: 4000}
+    assert rounds.count("nearest") < 20
+
+
 def test_text_on_both_sides_of_short_blocks_and_links_is_kept():
     story = "A made-up story that goes on for quite some time. " * 4
     text, short, links = story.strip(), [f"Item {i}" for i in range(7)], [f"Link {i}" for i in range(7)]

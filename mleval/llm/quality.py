@@ -19,64 +19,74 @@ from mleval.llm.words import U, byte_class, covered, hash_words, mix, split_word
 
 SYMBOLS = b"#*$%&|<>"
 RESULTS = ["base_failed", "boilerplate_words", "kept"]
+#: Lines are runs of anything but line feeds.
+NO_FEED = byte_class(b"\n")
 FEATURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def _measure(repeat_window: int):
-    """Features of each document and the lines that hold words."""
+    """Features of each document, added to its columns."""
     symbol = np.zeros(256, dtype=bool)
     symbol[list(SYMBOLS)] = True
-    newline = byte_class(b"\n")
-
-    def document(words: np.ndarray, lines: np.ndarray, keys: np.ndarray, sizes: np.ndarray, numbers: np.ndarray) -> tuple:
-        repeated = 0
-        if len(words) > repeat_window:
-            runs = window_hashes(words, repeat_window)
-            _, group, count = np.unique(runs, return_inverse=True, return_counts=True)
-            if len(count) < len(runs):
-                repeated = int(covered(np.flatnonzero(count[group] > 1), repeat_window, len(words)).sum())
-        distinct, group, count = np.unique(keys, return_inverse=True, return_counts=True)
-        places = np.split(numbers[np.argsort(group, kind="stable")], np.cumsum(count)[:-1]) if len(keys) else []
-        return len(words), len(lines) - len(np.unique(lines)), repeated, distinct, np.bincount(group, sizes, len(distinct)).astype(np.int64), places
+
+    def repeated(words: np.ndarray) -> int:
+        if len(words) <= repeat_window:
+            return 0
+        runs = window_hashes(words, repeat_window)
+        _, group, count = np.unique(runs, return_inverse=True, return_counts=True)
+        return int(covered(np.flatnonzero(count[group] > 1), repeat_window, len(words)).sum()) if len(count) < len(runs) else 0
 
     def run(batches):
         for batch in text_slices(batches):
-            words = split_words(batch.column("text"))
-            lower = split_words(batch.column("text"), lower=True)
-            lines = split_words(batch.column("text"), newline)
+            words, lines = split_words(batch.column("text")), split_words(batch.column("text"), NO_FEED)
             hashes, exact = hash_words(words), hash_words(lines)
             # characters are the bytes that do not continue one
             char = np.concatenate([[0], np.cumsum((words.data[:-8] & 0xC0) != 0x80)])
             sign = np.concatenate([[0], np.cumsum(symbol[words.data[:-8]])])
-            # a line's key is the sequence of its lower-cased words
-            line = np.searchsorted(lines.begin, words.begin, side="right") - 1
-            place = np.arange(len(line)) - np.searchsorted(line, line)
-            part = mix(hash_words(lower) + place.astype(U) * U(0x9FB21C651E98DF25))
-            with_words = np.unique(line)
-            starts = np.searchsorted(line, with_words)
-            keys = np.add.reduceat(part, starts) if len(line) else part
-            sizes = np.diff(np.append(starts, len(line)))
+            with_words = np.unique(np.searchsorted(lines.begin, words.begin, side="right") - 1)
             of_text = np.searchsorted(with_words, lines.first)
-            # a line's number is that of the line feeds before it in its text
-            feeds = np.concatenate([[0], np.cumsum(words.data[:-8] == 10)])
-            size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-            before = feeds[np.concatenate([[0], np.cumsum(size, dtype=np.int64)])]
-            number = feeds[lines.begin[with_words]]
             rows = []
             for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
-                own = slice(of_text[i], of_text[i + 1])
-                n, dup, repeated, distinct, count, places = document(hashes[a:b], exact[with_words[own]], keys[own], sizes[own], number[own] - before[i])
-                chars = int((char[words.end[a:b]] - char[words.begin[a:b]]).sum())
-                signs = int((sign[words.end[a:b]] - sign[words.begin[a:b]]).sum())
-                rows.append((n, chars, signs, dup, repeated, distinct.view(np.int64), count, places))
-            columns = [pa.array([r[k] for r in rows], pa.int64()) for k in range(5)]
-            lists = [pa.array([r[k] for r in rows], pa.list_(pa.int64())) for k in (5, 6)]
-            lists.append(pa.array([r[7] for r in rows], pa.list_(pa.list_(pa.int32()))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns, *lists], names=[*batch.schema.names, *FEATURES, "line_keys", "line_words", "line_places"])
+                own = exact[with_words[of_text[i] : of_text[i + 1]]]
+                chars, signs = (int((x[words.end[a:b]] - x[words.begin[a:b]]).sum()) for x in (char, sign))
+                rows.append((b - a, chars, signs, len(own) - len(np.unique(own)), repeated(hashes[a:b])))
+            features = [pa.array([r[k] for r in rows], pa.int64()) for k in range(len(FEATURES))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *features], names=[*batch.schema.names, *FEATURES])
 
     return run
 
 
+def _lines(batches):
+    """The distinct lines with words of each document: their keys, the words in
+    them, and their places."""
+    for batch in text_slices(batches):
+        lower, lines = split_words(batch.column("text"), lower=True), split_words(batch.column("text"), NO_FEED)
+        # a line's key is the sequence of its lower-cased words
+        line = np.searchsorted(lines.begin, lower.begin, side="right") - 1
+        place = np.arange(len(line)) - np.searchsorted(line, line)
+        part = mix(hash_words(lower) + place.astype(U) * U(0x9FB21C651E98DF25))
+        with_words = np.unique(line)
+        starts = np.searchsorted(line, with_words)
+        keys = np.add.reduceat(part, starts) if len(line) else part
+        sizes = np.diff(np.append(starts, len(line)))
+        of_text = np.searchsorted(with_words, lines.first)
+        # a line's number is that of the line feeds before it in its text
+        feeds = np.concatenate([[0], np.cumsum(lower.data[:-8] == 10)])
+        size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        before = feeds[np.concatenate([[0], np.cumsum(size, dtype=np.int64)])]
+        number = feeds[lines.begin[with_words]]
+        rows = []
+        for i in range(batch.num_rows):
+            own = slice(of_text[i], of_text[i + 1])
+            distinct, group, count = np.unique(keys[own], return_inverse=True, return_counts=True)
+            places = np.split((number[own] - before[i])[np.argsort(group, kind="stable")], np.cumsum(count)[:-1]) if len(group) else []
+            rows.append((distinct.view(np.int64), np.bincount(group, sizes[own], len(distinct)).astype(np.int64), places))
+        kinds = (pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.list_(pa.int32())))
+        lists = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)]
+        kept = [batch.column(c) for c in ("doc_id", "host", *KEYS)]
+        yield pa.RecordBatch.from_arrays([*kept, *lists], names=["doc_id", "host", *KEYS, "line_keys", "line_words", "line_places"])
+
+
 def quality_rules(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -110,28 +120,31 @@ def quality_rules(
     Rows without a host form one host, repeated rows get equal results, and an
     empty table gives an empty result."""
     place = [*row_keys(id_col, text_col), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host")]
-    names = [c for c in docs.columns if c not in (*FEATURES, *RESULTS)]
-    others = F.struct(F.lit(0).alias("any"), *[c for c in names if c != text_col]).alias("row")
-    columns = docs.select(F.col(id_col).alias("doc_id"), *place, others, F.col(text_col).cast("string").alias("text"))
-    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns.schema) + ", " + ", ".join(f"{c} long" for c in FEATURES)
-    # the texts are written along, so that they need no shuffle to meet what is found out about them
-    measured = stored(columns.mapInArrow(_measure(repeat_window), kinds + ", line_keys array<long>, line_words array<long>, line_places array<array<int>>"), "measured")
+    columns = docs.select(F.col(id_col).alias("doc_id"), *place, F.col(text_col).cast("string").alias("text"))
+    kind = docs.schema[id_col].dataType.simpleString()
+    lines = f"doc_id {kind}, host string, key1 long, key2 long, line_keys array<long>, line_words array<long>, line_places array<array<int>>"
+    held = stored(columns.mapInArrow(_lines, lines), "lines")
 
     # texts with equal lines are copies
-    texts = measured.filter("n_words > 0").groupBy("host", "line_keys", "line_words").agg(F.min("doc_id").alias("owner"))
+    texts = held.filter("size(line_keys) > 0").groupBy("host", "line_keys", "line_words").agg(F.min("doc_id").alias("owner"))
     hosts = texts.groupBy("host").agg(F.count("*").alias("texts"))
     lines = texts.select("host", "owner", F.explode("line_keys").alias("line")).groupBy("host", "line")
     lines = lines.agg(F.count("*").alias("holders"), F.min("owner").alias("origin")).filter(F.col("holders") >= min_line_texts)
     common = lines.join(hosts, "host").filter(F.col("holders") * 100 > F.col("texts") * line_share_percent)
 
     row = [*KEYS, "host"]
-    held = measured.select("doc_id", *row, F.arrays_zip("line_keys", "line_words", "line_places").alias("own")).distinct()
+    held = held.select("doc_id", *row, F.arrays_zip("line_keys", "line_words", "line_places").alias("own")).distinct()
     held = held.select("doc_id", *row, F.explode("own").alias("own"))
     held = held.select("doc_id", *row, F.col("own.line_keys").alias("line"), F.col("own.line_words").alias("words"), F.col("own.line_places").alias("places"))
     boilerplate = held.join(common.select("host", "line", "origin"), ["host", "line"]).filter(~F.col("doc_id").eqNullSafe(F.col("origin")))
     removed = boilerplate.groupBy(*row).agg(F.sum("words").alias("boilerplate_words"), F.flatten(F.collect_list("places")).alias("removed"))
-    # once written, the size of this table is known, and Spark broadcasts it if it is small
-    judged = measured.drop("line_keys", "line_words", "line_places").join(stored(removed, "boilerplate"), row, "left")
+    # Once written, the size of this table is known. Spark broadcasts it if it is small, and the texts, read again, need no shuffle.
+    removed = stored(removed, "boilerplate")
+    names = [c for c in docs.columns if c not in (*FEATURES, *RESULTS)]
+    others = F.struct(F.lit(0).alias("any"), *[c for c in names if c != text_col]).alias("row")
+    texts = docs.select(*place, others, F.col(text_col).cast("string").alias("text"))
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in texts.schema) + ", " + ", ".join(f"{c} long" for c in FEATURES)
+    judged = texts.mapInArrow(_measure(repeat_window), kinds).join(removed, row, "left")
     judged = judged.withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
     text = F.col("text")
     stay = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))

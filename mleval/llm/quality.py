@@ -21,11 +21,15 @@ SYMBOLS = b"#*$%&|<>"
 RESULTS = ["base_failed", "boilerplate_words", "kept"]
 #: Lines are runs of anything but line feeds.
 NO_FEED = byte_class(b"\n")
+#: So many common lines are sent to every task; more are joined with the documents.
+SENT_LINES = 1 << 18
 FEATURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def _measure(repeat_window: int):
-    """Features of each document, added to its columns."""
+def _measure(repeat_window: int, common: dict | None):
+    """Features of each document, added to its columns. Given the common lines of
+    each host (sorted keys and the documents that keep them), also the words and
+    the places of the lines that the document loses, null if it loses none."""
     symbol = np.zeros(256, dtype=bool)
     symbol[list(SYMBOLS)] = True
 
@@ -51,7 +55,24 @@ def _measure(repeat_window: int):
                 chars, signs = (int((x[words.end[a:b]] - x[words.begin[a:b]]).sum()) for x in (char, sign))
                 rows.append((b - a, chars, signs, len(own) - len(np.unique(own)), repeated(hashes[a:b])))
             features = [pa.array([r[k] for r in rows], pa.int64()) for k in range(len(FEATURES))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *features], names=[*batch.schema.names, *FEATURES])
+            names = [*batch.schema.names, *FEATURES]
+            if common is not None:
+                features += lost_lines(batch)
+                names += ["boilerplate_words", "removed"]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *features], names=names)
+
+    def lost_lines(batch: pa.RecordBatch) -> list[pa.Array]:
+        found = []
+        held = next(_lines([batch]))
+        none = np.zeros(0, dtype=np.int64), []
+        for doc_id, host, keys, words, places in zip(*(held.column(c) for c in ("doc_id", "host", "line_keys", "line_words", "line_places"))):
+            lines, keepers = common.get(host.as_py(), none)
+            own = keys.values.to_numpy()
+            at = np.searchsorted(lines, own)
+            shared = np.flatnonzero(at < len(lines))
+            lost = [i for i in shared[lines[at[shared]] == own[shared]] if keepers[at[i]] != doc_id.as_py()]
+            found.append((int(words.values.to_numpy()[lost].sum()), [n for i in lost for n in places[int(i)].as_py()]) if lost else (None, None))
+        return [pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.list_(pa.int32()))]
 
     return run
 
@@ -87,6 +108,16 @@ def _lines(batches):
         yield pa.RecordBatch.from_arrays([*kept, *lists], names=["doc_id", "host", *KEYS, "line_keys", "line_words", "line_places"])
 
 
+def _removed_lines(held: DataFrame, common: DataFrame) -> DataFrame:
+    """Words and places of the common lines that each document loses."""
+    row = [*KEYS, "host"]
+    held = held.select("doc_id", *row, F.arrays_zip("line_keys", "line_words", "line_places").alias("own")).distinct()
+    held = held.select("doc_id", *row, F.explode("own").alias("own"))
+    held = held.select("doc_id", *row, F.col("own.line_keys").alias("line"), F.col("own.line_words").alias("words"), F.col("own.line_places").alias("places"))
+    lost = held.join(common, ["host", "line"]).filter(~F.col("doc_id").eqNullSafe(F.col("origin")))
+    return lost.groupBy(*row).agg(F.sum("words").alias("boilerplate_words"), F.flatten(F.collect_list("places")).alias("removed"))
+
+
 def quality_rules(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -131,20 +162,24 @@ def quality_rules(
     lines = texts.select("host", "owner", F.explode("line_keys").alias("line")).groupBy("host", "line")
     lines = lines.agg(F.count("*").alias("holders"), F.min("owner").alias("origin")).filter(F.col("holders") >= min_line_texts)
     common = lines.join(hosts, "host").filter(F.col("holders") * 100 > F.col("texts") * line_share_percent)
+    common = stored(common.select("host", "line", "origin"), "common-lines")
 
     row = [*KEYS, "host"]
-    held = held.select("doc_id", *row, F.arrays_zip("line_keys", "line_words", "line_places").alias("own")).distinct()
-    held = held.select("doc_id", *row, F.explode("own").alias("own"))
-    held = held.select("doc_id", *row, F.col("own.line_keys").alias("line"), F.col("own.line_words").alias("words"), F.col("own.line_places").alias("places"))
-    boilerplate = held.join(common.select("host", "line", "origin"), ["host", "line"]).filter(~F.col("doc_id").eqNullSafe(F.col("origin")))
-    removed = boilerplate.groupBy(*row).agg(F.sum("words").alias("boilerplate_words"), F.flatten(F.collect_list("places")).alias("removed"))
-    # Once written, the size of this table is known. Spark broadcasts it if it is small, and the texts, read again, need no shuffle.
-    removed = stored(removed, "boilerplate")
     names = [c for c in docs.columns if c not in (*FEATURES, *RESULTS)]
     others = F.struct(F.lit(0).alias("any"), *[c for c in names if c != text_col]).alias("row")
-    texts = docs.select(*place, others, F.col(text_col).cast("string").alias("text"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), *place, others, F.col(text_col).cast("string").alias("text"))
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in texts.schema) + ", " + ", ".join(f"{c} long" for c in FEATURES)
-    judged = texts.mapInArrow(_measure(repeat_window), kinds).join(removed, row, "left")
+    if common.count() <= SENT_LINES:
+        # the texts are read again and stay where they are
+        sent = {}
+        for r in common.orderBy("host", "line").collect():
+            own = sent.setdefault(r["host"], ([], []))
+            own[0].append(r["line"])
+            own[1].append(r["origin"])
+        sent = {host: (np.array(keys, dtype=np.int64), keepers) for host, (keys, keepers) in sent.items()}
+        judged = texts.mapInArrow(_measure(repeat_window, sent), kinds + ", boilerplate_words long, removed array<int>")
+    else:
+        judged = texts.mapInArrow(_measure(repeat_window, None), kinds).join(_removed_lines(held, common), row, "left")
     judged = judged.withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
     text = F.col("text")
     stay = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))

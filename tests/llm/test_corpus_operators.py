@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mleval.llm import bpe, components, stages, toxicity
+from mleval.llm import bpe, components, quality, stages, toxicity
 from mleval.llm.decontamination import benchmark_overlaps
 from mleval.llm.frames import stored
 from mleval.llm.line_dedup import drop_common_lines
@@ -105,7 +105,9 @@ def test_decontamination(spark, docs, empty):
     assert not any(r["contaminated"] for r in benchmark_overlaps(docs, items.limit(0)).collect())
 
 
-def test_quality_rules(spark, docs, empty):
+@pytest.mark.parametrize("sent_lines", [quality.SENT_LINES, -1])
+def test_quality_rules(spark, docs, empty, monkeypatch, sent_lines):
+    monkeypatch.setattr(quality, "SENT_LINES", sent_lines)  # common lines are sent to the tasks, or joined
     found = by_id(quality_rules(docs))
     assert found[11]["n_repeat_words"] == 300 and not found[11]["kept"] and found[1]["kept"] and not found[8]["kept"]
     assert found[12]["word_chars"] == 5000 and quality_rules(empty).count() == 0

@@ -30,6 +30,7 @@ from pyspark.sql.utils import AnalysisException
 from mleval.functions.keys import parse_metric_key
 from mleval.operators.joins import join_on
 from mleval.operators.materialize import shared_root
+from mleval.sinks import compaction
 
 RUNS_SCHEMA = (
     "run_id STRING, project STRING, name STRING, sweep_id STRING, candidate INT, fold INT, "
@@ -73,6 +74,7 @@ class TrackingStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = resolve_root(spark, root)
+        self.written: dict[str, set[str]] = {}  # batches of this store object by table
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -87,14 +89,24 @@ class TrackingStore:
             # min/max statistics let run_id filters skip row groups.
             df = df.sortWithinPartitions("run_id")
         df.write.mode("overwrite").parquet(target)
+        self.written.setdefault(table, set()).add(f"batch={batch_id}")
         return target
 
+    def compact(self, table: str) -> int:
+        """Bring a table of many small batches into few files while others write
+        and read; batches that this object wrote are removed then. Returns the
+        number of files."""
+        return compaction.compact(self.spark, self.path(table), self.written.setdefault(table, set()))
+
     def read(self, table: str) -> DataFrame:
         """All rows of a table (empty with its schema when nothing was written)."""
         schema = SCHEMAS.get(table)
         try:
-            reader = self.spark.read.option("basePath", self.path(table))
-            df = reader.parquet(self.path(table, "batch=*"))
+            folders = compaction.current_folders(self.spark, self.path(table))
+            if folders is None:
+                df = self.spark.read.option("basePath", self.path(table)).parquet(self.path(table, "batch=*"))
+            else:
+                df = self.spark.read.parquet(*folders)
             return df.drop("batch") if schema is None else df.select(*[c.strip().split(" ")[0] for c in schema.split(", ") if c])
         except AnalysisException:
             if schema is None:

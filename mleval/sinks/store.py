@@ -98,6 +98,13 @@ class TrackingStore:
         number of files."""
         return compaction.compact(self.spark, self.path(table), self.written.setdefault(table, set()))
 
+    def footprint(self, table: str) -> DataFrame:
+        """What a table holds of each run: rows, first and last log time, and the
+        number of data files that a reader of the table opens."""
+        rows = self.read(table)
+        held = rows.groupBy("run_id").agg(F.count("*").alias("rows"), F.min("logged_at").alias("first_logged_at"), F.max("logged_at").alias("last_logged_at"))
+        return held.select(F.lit(table).alias("table"), "*", F.lit(len(rows.inputFiles())).cast("long").alias("files"))
+
     def read(self, table: str) -> DataFrame:
         """All rows of a table (empty with its schema when nothing was written)."""
         schema = SCHEMAS.get(table)

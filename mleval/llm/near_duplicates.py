@@ -6,10 +6,13 @@ A document is the set of its distinct word shingles. Two collections of
 the left collection and half key j of the right one. Thus 2 * collections *
 half_rows minhashes serve tables that would need the square of that number.
 
-Documents that meet in a table are only candidates. Candidates are gathered
-into clumps, and all pairs of a clump are then compared on their full sets.
-Clumps are cut into blocks of bounded size, one task per pair of blocks, and
-a task returns a spanning forest of its links rather than the links.
+Documents that meet in a table are only candidates, which are compared on
+their full sets in two passes. The first compares every document with the
+smallest one that it meets, which finds most groups in linear work. The second
+takes the tables that still hold several groups, and compares their members
+across the groups; copies that are linked already are not compared again.
+Members are cut into blocks of bounded size, one task per pair of blocks, and a
+task returns a spanning forest of its links rather than the links.
 """
 
 from __future__ import annotations
@@ -127,6 +130,44 @@ def _spanning_links(threshold_percent: int):
     return run
 
 
+PLACES = "array<struct<clump:bigint,own:int,others:int,blocks:int>>"
+
+
+def _with_sets(shingle: int):
+    def run(batches):
+        for batch in text_slices(batches):
+            sets = shingle_sets(batch.column("text"), shingle)
+            offsets = np.cumsum([0, *map(len, sets)])
+            flat = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("places"), lists], names=["node", "places", "shingles"])
+
+    return run
+
+
+def _links(texts: DataFrame, members: DataFrame, shingle: int, threshold_percent: int) -> DataFrame:
+    """Links (a, b) that connect the similar members of each clump.
+
+    `members` has (clump, node, main, n_shingles). Main members are compared with
+    the others, and the others with each other, so the work grows with the
+    number of the others times that of all."""
+    needed = lambda side: F.ceil(
+        F.greatest(F.sum(F.when(side, F.col("n_shingles"))) / BLOCK_SHINGLES, F.count_if(side) / BLOCK_DOCUMENTS)
+    ).cast("int")
+    cut = members.groupBy("clump").agg(needed(~F.col("main")).alias("others"), needed(F.col("main")).alias("mains"))
+    spread = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
+    own = F.when(F.col("main"), F.col("others") + spread("mains")).otherwise(spread("others"))
+    place = F.struct("clump", own.alias("own"), "others", (F.col("others") + F.col("mains")).alias("blocks"))
+    # a node is in as many clumps as it has tables at most
+    places = members.join(cut, "clump").groupBy(F.col("node").alias("doc_id")).agg(F.collect_list(place).alias("places"))
+    sets = texts.join(places, "doc_id").mapInArrow(_with_sets(shingle), f"node long, places {PLACES}, shingles array<long>")
+    sets = sets.select("node", "shingles", F.explode("places").alias("place")).select("node", "shingles", "place.*")
+    facing = F.when(F.col("own") < F.col("others"), F.col("blocks")).otherwise(F.col("others"))
+    pairs = sets.select("*", F.explode(F.sequence(F.lit(0), facing - 1)).alias("other")).filter("own <> other")
+    pairs = pairs.select("node", "clump", "shingles", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    return pairs.groupBy("clump", "i", "j").applyInArrow(_spanning_links(threshold_percent), "a long, b long")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -172,33 +213,26 @@ def near_duplicates(
     met = halves.join(shared, "half").groupBy("node").agg(F.collect_list(left).alias("left"), F.collect_list(right).alias("right"))
     tables = met.select("node", F.explode("left").alias("l"), "right").select("node", "l", F.explode("right").alias("r"))
     tables = stored(tables.select("node", F.xxhash64("l", "r").alias("table_key")), "tables")
-    first = tables.groupBy("table_key").agg(F.min("node").alias("b"), F.count("*").alias("n")).filter("n > 1")
-    candidates = tables.join(first, "table_key").select(F.col("node").alias("a"), "b")
-    clumps = connected_components(candidates)
-
-    # compare the full sets within each clump, block by block
     sizes = nodes.groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
-    members = clumps.join(sizes, "node")
-    needed = F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)
-    blocks = members.groupBy("component").agg(F.ceil(needed).cast("int").alias("blocks"))
-    members = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    members = members.select(F.col("node").alias("doc_id"), "component", "blocks", "block")
-
-    def with_sets(batches):
-        for batch in text_slices(batches):
-            sets = shingle_sets(batch.column("text"), shingle)
-            offsets = np.cumsum([0, *map(len, sets)])
-            flat = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
-            rest = [batch.column(c) for c in ("doc_id", "component", "blocks", "block")]
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([*rest, lists], names=["node", "component", "blocks", "block", "shingles"])
 
-    sets = texts.join(members, "doc_id").mapInArrow(with_sets, "node long, component long, blocks int, block int, shingles array<long>")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    pairs = sets.select("node", "component", "block", "shingles", other).select(
-        "node", "component", "shingles", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
+    # every document against the smallest one that it meets
+    first = tables.groupBy("table_key").agg(F.min("node").alias("clump"), F.count("*").alias("n")).filter("n > 1")
+    stars = tables.join(first, "table_key").groupBy("node").agg(F.min("clump").alias("clump")).filter("node <> clump")
+    stars = stored(stars.select("node", "clump", F.lit(True).alias("main")), "stars")
+    centres = stars.select(F.col("clump").alias("node"), "clump", F.lit(False).alias("main")).distinct()
+    found = connected_components(_links(texts, stars.unionByName(centres).join(sizes, "node"), shingle, threshold_percent))
+
+    # tables that hold several groups: all others against the largest group and each other
+    grouped = tables.join(found, "node", "left").select("table_key", "node", F.coalesce("component", "node").alias("group"))
+    counts = grouped.groupBy("table_key", "group").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
+    mixed = counts.groupBy("table_key").agg(
+        F.max(F.struct("n", "group"))["group"].alias("largest"), F.count("*").alias("groups"), F.sum("n").alias("n"), F.bit_xor("members").alias("members")
     )
-    links = pairs.groupBy("component", "i", "j").applyInArrow(_spanning_links(threshold_percent), "a long, b long")
+    # tables with the same members are compared once
+    mixed = mixed.filter("groups > 1").groupBy("n", "members").agg(F.min(F.struct("table_key", "largest")).alias("table")).select("table.*")
+    across = grouped.join(mixed, "table_key").select("node", F.col("table_key").alias("clump"), (F.col("group") == F.col("largest")).alias("main"))
+    links = _links(texts, stored(across.join(sizes, "node"), "across"), shingle, threshold_percent)
+    links = links.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
     groups = connected_components(links).withColumnRenamed("component", "group_id")
 
     named = nodes.join(groups, "node", "left").groupBy(*same).agg(F.min(F.coalesce("group_id", "node")).alias("component_id"))

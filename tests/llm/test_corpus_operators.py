@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mleval.llm import bpe, components, quality, stages, toxicity
+from mleval.llm import bpe, components, near_duplicates as similar, quality, stages, toxicity
 from mleval.llm.decontamination import benchmark_overlaps
 from mleval.llm.frames import stored
 from mleval.llm.line_dedup import drop_common_lines
@@ -85,6 +85,34 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("block", [2_000, 5])
+def test_groups_within_one_template_match_brute_force(spark, monkeypatch, block):
+    """Texts of one template that are alike to every degree, so that tables hold
+    members of several groups, next to a large group of near copies."""
+    monkeypatch.setattr(similar, "BLOCK_DOCUMENTS", block)
+    rng = random.Random(5)
+    template = [f"w{i}" for i in range(400)]
+    rows = []
+    for doc in range(90):
+        words = list(template)
+        if doc % 3:  # own endings of different lengths, shared by neighbours
+            at = 400 - 10 * (doc % 23)
+            words[at:] = [f"v{doc % 23}-{i}" for i in range(400 - at)]
+        words[rng.randrange(380)] = f"x{doc}"
+        rows.append((doc, " ".join(words)))
+    sets = {doc: {tuple(text.split()[i : i + 3]) for i in range(398)} for doc, text in rows}
+    component = {doc: doc for doc in sets}
+    for a in sets:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((component[a], component[b]))
+                component = {doc: low if c == high else c for doc, c in component.items()}
+    rng.shuffle(rows)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=3, threshold_percent=85, collections=11)
+    assert len(set(component.values())) > 5
+    assert {r.doc_id: r.component_id for r in found.collect()} == component
+
+
 def test_default_tables_find_pairs_at_the_default_threshold():
     pairs, default = 30_000, {k: p.default for k, p in inspect.signature(near_duplicates).parameters.items()}
     items = np.random.default_rng(5).integers(0, 2**63, (pairs, 50), dtype=np.uint64)

@@ -13,6 +13,7 @@ words share is worked out once.
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ from mleval.llm.words import text_slices
 #: Contractions, then letters, digits or other signs with an optional space before, then white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 
+#: Pairs of tokens that an encoder remembers.
+MOST_PAIRS = 1 << 18
+
 
 def byte_letters() -> dict[str, int]:
     """The letters that stand for bytes in vocabulary files: printable Latin-1
@@ -48,6 +52,12 @@ class Vocabulary:
         self.ranks = {(as_bytes(a), as_bytes(b)): rank for rank, (a, b) in enumerate(pairs)}
         self.tokens = {i: t for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
         self.longest = max(map(len, self.ids))
+        self.made = {token: (-1, b"", b"") for token in self.ids if len(token) == 1}
+        self.made |= {a + b: (rank, a, b) for (a, b), rank in self.ranks.items()}
+        #: Every token has one merge, and its parts are made by earlier ones.
+        self.ordered = len(self.made) == 256 + len(self.ranks) and all(
+            self.made.get(part, (rank,))[0] < rank for rank, *parts in self.made.values() if rank >= 0 for part in parts
+        )
 
     def merge(self, text: bytes) -> list[bytes]:
         """Apply the merges to a short text one by one, lowest rank first."""
@@ -59,13 +69,34 @@ class Vocabulary:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
+    def stay_apart(self, left: bytes, right: bytes) -> bool:
+        """Whether two tokens that are encoded as themselves remain two tokens
+        side by side.
+
+        Takes back their merges, the last one first. At each step the parts
+        that touch must not have had an earlier merge with each other; of equal
+        merges, the left one comes first."""
+        if not self.ordered:
+            return self.merge(left + right) == [left, right]
+        before = len(self.ranks)
+        while self.ranks.get((left, right), before) >= before:
+            (rank, _, tail), (other, head, _) = self.made[left], self.made[right]
+            if rank > other:
+                before, left = rank, tail
+            elif other >= 0:
+                before, right = other + 1, head
+            else:
+                return True
+        return False
+
 
 class TrieEncoder:
     """Encodes lists of distinct words."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.fits: dict[tuple[bytes, bytes], bool] = {}
+        self.whole: dict[bytes, bool] = {}  # tokens that are encoded as themselves
+        self.apart = lru_cache(MOST_PAIRS)(vocabulary.stay_apart)
 
     def __call__(self, words: list[str]) -> list[list[int]]:
         special, ids = self.vocabulary.special, self.vocabulary.ids
@@ -92,11 +123,10 @@ class TrieEncoder:
         for start in range(max(0, end - self.vocabulary.longest), end):
             token = word[start:end]
             if token in self.vocabulary.ids:
-                pair = (last[start], token)
-                fits = self.fits.get(pair)
-                if fits is None:
-                    fits = self.fits[pair] = self.vocabulary.merge(pair[0] + token) == [t for t in pair if t]
-                if fits:
+                whole = self.whole.get(token)
+                if whole is None:
+                    whole = self.whole[token] = self.vocabulary.merge(token) == [token]
+                if whole and (not start or self.apart(last[start], token)):
                     return token
         raise ValueError(f"the vocabulary has no token for byte {word[end - 1]}")
 
@@ -109,6 +139,19 @@ def split_pieces(text: str, pattern: regex.Pattern, special: list[str]) -> list[
     return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else pattern.findall(part))]
 
 
+@lru_cache(maxsize=1)
+def vocabulary_of(model: str) -> Vocabulary:
+    """The vocabulary of a file's content. A Python worker keeps it for its
+    next tasks."""
+    return Vocabulary(model)
+
+
+@lru_cache(maxsize=1)
+def piece_table(model: str) -> PieceTable:
+    """The words of a vocabulary, kept likewise."""
+    return PieceTable(TrieEncoder(vocabulary_of(model)))
+
+
 def _vocabulary(spark: SparkSession, path: str):
     with open(path, encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())  # a vocabulary, which no data make larger
@@ -126,8 +169,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> Data
     data = _vocabulary(docs.sparkSession, tokenizer_file)
 
     def run(batches):
-        vocabulary = Vocabulary(data.value)
-        table, pattern, special = PieceTable(TrieEncoder(vocabulary)), regex.compile(PATTERN), list(vocabulary.special)
+        table, pattern, special = piece_table(data.value), regex.compile(PATTERN), list(vocabulary_of(data.value).special)
         for batch in text_slices(batches, text_col):
             texts = [split_pieces(t or "", pattern, special) for t in batch.column(text_col).to_pylist()]
             ids, starts = table.encode_texts(texts)
@@ -148,7 +190,7 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "token_ids")
     data = _vocabulary(encoded.sparkSession, tokenizer_file)
 
     def run(batches):
-        tokens = Vocabulary(data.value).tokens
+        tokens = vocabulary_of(data.value).tokens
         for batch in text_slices(batches, ids_col):
             ids = [np.frombuffer(x or b"", dtype="<u4").tolist() for x in batch.column(ids_col).to_pylist()]
             texts = [b"".join(map(tokens.__getitem__, x)).decode("utf-8", "replace") for x in ids]

@@ -8,7 +8,7 @@ from itertools import chain
 import numpy as np
 
 #: Distinct pieces that a worker remembers; the table starts anew beyond.
-MOST_PIECES = 400_000
+MOST_PIECES = 800_000
 
 
 class PieceTable(dict):

@@ -184,6 +184,18 @@ def test_bpe_equals_the_tokenizers_library(docs):
     assert {r["n_tokens"] for r in bpe.encode(docs, file).filter("doc_id in (7, 8)").collect()} == {0}
 
 
+def test_neighbouring_tokens_merge_as_their_text_does():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        model = file.read()
+    vocabulary, rng = bpe.vocabulary_of(model), random.Random(5)
+    assert vocabulary.ordered and bpe.piece_table(model) is bpe.piece_table(model)
+    tokens = [t for t in rng.sample(sorted(vocabulary.ids), 2000) + [b"a", b"aa", b"e", b"ee", b"--", b"----"] if vocabulary.merge(t) == [t]]
+    pairs = [(a, a) for a in tokens] + [(rng.choice(tokens), rng.choice(tokens)) for _ in range(3000)] + [pair for pair in vocabulary.ranks if rng.random() < 0.02]
+    pairs += [(t[:i], t[i:]) for t in tokens for i in range(1, len(t)) if vocabulary.merge(t[:i]) == [t[:i]] and vocabulary.merge(t[i:]) == [t[i:]]]
+    expected = [vocabulary.merge(a + b) == [a, b] for a, b in pairs]
+    assert [vocabulary.stay_apart(a, b) for a, b in pairs] == expected and 0 < sum(expected) < len(pairs)
+
+
 def test_token_files(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 

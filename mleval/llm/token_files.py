@@ -84,16 +84,13 @@ def split_text(text: bytes | None) -> list[bytes]:
     return ENDING.sub(rb" \g<0>", text).split()
 
 
-def encode_words(tokenizer, words: list[bytes]) -> list[list[int]]:
-    """Ids of each word. All words are encoded as one text, which is faster;
-    the offsets of the tokens tell whose they are."""
-    texts = [w.decode() for w in words]
-    encoding = tokenizer.encode(" ".join(texts), add_special_tokens=False)
-    begin = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    places = np.array(encoding.offsets, dtype=np.int64).reshape(-1, 2)[:, 0]
-    borders = np.searchsorted(places, begin)
+def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[list[int]]:
+    """Ids of each word. All words are encoded as one text, which is faster; a
+    line feed, which no word holds, is a token of its own behind each."""
+    [encoding] = tokenizer.encode_batch_fast([b"".join(w + b"\n" for w in words).decode()], add_special_tokens=False)
     ids = encoding.ids
-    return [ids[a:b] for a, b in zip(borders[:-1], borders[1:])]
+    ends = np.flatnonzero(np.array(ids) == tokenizer.token_to_id("\n")).tolist()
+    return [ids[a:b] for a, b in zip([0, *(end + 1 for end in ends)], ends)]
 
 
 @lru_cache(maxsize=1)
@@ -103,6 +100,7 @@ def word_table(model: str) -> PieceTable:
     tokenizer = Tokenizer.from_str(model)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.add_special_tokens(["\n"])
     return PieceTable(lambda words: encode_words(tokenizer, words))
 
 

@@ -28,7 +28,10 @@ from mleval.llm.words import text_slices
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 
 #: Pairs of tokens that an encoder remembers.
-MOST_PAIRS = 1 << 18
+MOST_PAIRS = 1 << 17
+#: Words that it remembers. Most words of a corpus are rare, and idle workers
+#: keep their memory while Spark runs other work.
+MOST_WORDS = 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -95,13 +98,15 @@ class TrieEncoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.whole: dict[bytes, bool] = {}  # tokens that are encoded as themselves
-        self.apart = lru_cache(MOST_PAIRS)(vocabulary.stay_apart)
+        self.whole: dict[int, bool] = {}  # tokens that are encoded as themselves
+        names = vocabulary.tokens
+        #: Of two tokens, given as one number, which takes less memory than their texts.
+        self.apart = lru_cache(MOST_PAIRS)(lambda pair: vocabulary.stay_apart(names[pair >> 32], names[pair & 0xFFFFFFFF]))
 
     def __call__(self, words: list[str]) -> list[list[int]]:
-        special, ids = self.vocabulary.special, self.vocabulary.ids
+        special, names = self.vocabulary.special, self.vocabulary.tokens
         encoded: dict[str, list[int]] = {w: [special[w]] for w in words if w in special}
-        path, last = b"", [b""]  # last token of each prefix of the path
+        path, last = b"", [-1]  # last token of each prefix of the path
         for word, name in sorted((w.encode(), w) for w in words if w not in special):
             shared = 0
             for a, b in zip(path, word):
@@ -109,26 +114,29 @@ class TrieEncoder:
                     break
                 shared += 1
             del last[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                last.append(self.last_token(word, end, last))
+            self.extend(last, word)
             path, end, tokens = word, len(word), []
             while end:
-                tokens.append(ids[last[end]])
-                end -= len(last[end])
+                tokens.append(last[end])
+                end -= len(names[last[end]])
             encoded[name] = tokens[::-1]
         return [encoded[w] for w in words]
 
-    def last_token(self, word: bytes, end: int, last: list[bytes]) -> bytes:
-        """The one token that ends here and fits the last token before it."""
-        for start in range(max(0, end - self.vocabulary.longest), end):
-            token = word[start:end]
-            if token in self.vocabulary.ids:
-                whole = self.whole.get(token)
-                if whole is None:
-                    whole = self.whole[token] = self.vocabulary.merge(token) == [token]
-                if whole and (not start or self.apart(last[start], token)):
-                    return token
-        raise ValueError(f"the vocabulary has no token for byte {word[end - 1]}")
+    def extend(self, last: list[int], word: bytes) -> None:
+        """Append the last token of each longer prefix of the word: the one
+        that ends there and fits the last token before it."""
+        find, longest, whole, apart = self.vocabulary.ids.get, self.vocabulary.longest, self.whole, self.apart
+        for end in range(len(last), len(word) + 1):
+            for start in range(max(0, end - longest), end):
+                token = find(word[start:end])
+                if token is not None:
+                    if token not in whole:
+                        whole[token] = self.vocabulary.merge(word[start:end]) == [word[start:end]]
+                    if whole[token] and (not start or apart(last[start] << 32 | token)):
+                        last.append(token)
+                        break
+            else:
+                raise ValueError(f"the vocabulary has no token for byte {word[end - 1]}")
 
 
 def split_pieces(text: str, pattern: regex.Pattern, special: list[str]) -> list[str]:
@@ -149,7 +157,7 @@ def vocabulary_of(model: str) -> Vocabulary:
 @lru_cache(maxsize=1)
 def piece_table(model: str) -> PieceTable:
     """The words of a vocabulary, kept likewise."""
-    return PieceTable(TrieEncoder(vocabulary_of(model)))
+    return PieceTable(TrieEncoder(vocabulary_of(model)), MOST_WORDS)
 
 
 def _vocabulary(spark: SparkSession, path: str):

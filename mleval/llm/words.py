@@ -17,8 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 U = np.uint64
-#: Text bytes handled at once; bounds the memory of a Python worker.
-SLICE_BYTES = 1 << 21
+#: Text bytes handled at once; bounds the memory of a Python worker, which takes
+#: up to fifty times as much for the arrays of a slice.
+SLICE_BYTES = 1 << 19
 #: Words longer than this are hashed one by one.
 LONG_WORD = 1024
 

@@ -318,3 +318,17 @@ def test_words_split_for_the_token_table_keep_their_ids():
     for text in ["", "J̌. A", "it's... x'S. 'll!", "a.. b.,;c d.\n", "Hi!… ok. x. y.", "Á. İx 12. 3,4. ). ...", "STOP! #1 & co."]:
         ids, _ = table.encode_texts([token_files.split_text(text.encode())])
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_word_tables_forget_rare_words_only():
+    from mleval.llm.pieces import PieceTable
+
+    encoded = []
+    table = PieceTable(lambda words: encoded.extend(words) or [[len(w)] * len(w) for w in words], most=50)
+    for i in range(30):
+        rare = [f"rare{i}-{j}" for j in range(20)]
+        ids, starts = table.encode_texts([["a", "the", *rare], [], ["the"]])
+        assert ids.tolist() == [n for w in ["a", "the", *rare, "the"] for n in [len(w)] * len(w)]
+        assert starts.tolist() == [0, len(ids) - 3, len(ids) - 3, len(ids)]
+        assert len(table) <= 50 + 20
+    assert encoded.count("a") == encoded.count("the") == 1 and len(encoded) == 602
